@@ -1,0 +1,41 @@
+"""Comparing a query's result with what its SQL statement gives in DuckDB."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from epilake.feeds import FEEDS_BY_NAME
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The statement's result over the archive in ``data_dir``."""
+    with duckdb.connect() as connection:
+        for name in [*FEEDS_BY_NAME, "landed_files"]:
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Equal names, types and rows, in any row order. Doubles may differ in their last digits."""
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
+        assert left.is_null().equals(right.is_null()), f"the nulls in {name} differ"
+        if pa.types.is_floating(left.type):
+            np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            assert left.equals(right), f"the values in {name} differ"
+
+
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
