@@ -76,11 +76,11 @@ def merge(
     if repeats is Repeats.FAIL:
         pairs = _refuse_ambiguous(pairs, rule)
     unmatched = source.where(keyed).join(target, list(rule.keys), "left_anti")
-    added = unmatched.unionByName(source.where(~keyed)).withColumn(ACTION, F.lit(INSERTED))
+    added = unmatched.unionByName(source.where(~keyed)).select(*rule.inserted(target.columns))
     return (
         _resolve(pairs, target.columns, rule)
         .unionByName(target.where(~keyed).withColumn(ACTION, F.lit(KEPT)))
-        .unionByName(added, allowMissingColumns=True)
+        .unionByName(added.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
     )
 
 

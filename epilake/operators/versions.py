@@ -30,8 +30,8 @@ def first_values(names: Sequence[str]) -> Column:
 
 def newest(lines: DataFrame, keys: Sequence[str], order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """The whole line that sorts highest on ``order``, for each key."""
-    others = [name for name in lines.columns if name not in keys]
-    chosen = lines.groupBy(*keys).agg(newest_values(others, order).alias("line"))
+    order_first = [name for name in dict.fromkeys([*order, *lines.columns]) if name not in keys]
+    chosen = lines.groupBy(*keys).agg(F.max(F.struct(*order_first)).alias("line"))
     return chosen.select(*keys, "line.*")
 
 

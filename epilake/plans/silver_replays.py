@@ -19,21 +19,17 @@ from epilake.sources.archive import read_current, read_line_keys
 from epilake.sources.deliveries import ALL_DELIVERIES, HISTORY, Deliveries
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import Outcome
-from epilake.storage.partitioning import BY_MONTH, Partitioning
 from epilake.storage.run_log import RunLog
 from epilake.storage.sink import Sink
 from epilake.storage.table import Table
 
 
 def silver_wide_create(
-    spark: SparkSession,
-    data_dir: str,
-    path: str | None = None,
-    partitioning: Partitioning = BY_MONTH,
+    spark: SparkSession, data_dir: str, path: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
     """Create the silver table from all deliveries, register it, and return what it stores."""
     lake = Lakehouse.scratch(spark)
-    silver = silver_table(lake, path, partitioning)
+    silver = silver_table(lake, path, partition_by)
     _build(lake, silver, _bronze_rows(spark, data_dir))
     return silver.read()
 

@@ -55,20 +55,25 @@ class Landing:
         """The feed's lines. A file with any other header fails the scan.
 
         Measures stay text, so that cleaning can count what it rejects. Only an empty field is
-        missing: NA is a country.
+        missing: NA is a country. A line with too few or too many fields comes without a key, and
+        with its text in ``malformed_line``.
         """
         fields = [f"{name} string" for name in feed.header]
         if self.numbered:
             fields.insert(0, "line_id bigint")
-        lines = spark.read.csv(
+        # A parser that skips columns cannot count a line's fields.
+        lines = spark.read.option("columnPruning", False).csv(
             self.folder(feed),
-            schema=", ".join([*fields, "delivery int"]),
+            schema=", ".join([*fields, "malformed_line string", "delivery int"]),
+            columnNameOfCorruptRecord="malformed_line",
             header=True,
             enforceSchema=False,
             escape='"',
             multiLine=self.multi_line,
         )
-        lines = lines.where(deliveries.contain())
+        lines = lines.where(deliveries.contain()).withColumn(
+            "location_key", F.expr("if(malformed_line IS NULL, location_key, NULL)")
+        )
         if not self.numbered:
             lines = lines.withColumn("line_id", _position())
         return lines.withColumn("date", calendar_day("date")) if feed.dated else lines

@@ -16,4 +16,4 @@ def load_sql(package: str, name: str) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

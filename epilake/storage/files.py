@@ -16,6 +16,10 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full path. The catalog would take a relative one to lie under its warehouse."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,6 +31,11 @@ class Folder:
         paths = [entry.getPath().toString() for entry in entries if entry.isDirectory()]
         return [Folder(self._spark, path) for path in sorted(paths)]
 
+    def partition_column(self) -> str | None:
+        """The column after which the subfolders are named, if there are any such."""
+        partitions = self._system.globStatus(self._path.suffix("/*=*"))
+        return partitions[0].getPath().getName().split("=")[0] if partitions else None
+
     def mark(self, marker: str) -> None:
         """Put an empty file of this name into the folder."""
         self._system.create(self._path.suffix(f"/{marker}")).close()

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from epilake.functions.values import quoted
 from epilake.operators.constraints import Required
 from epilake.session import scratch_folder
+from epilake.storage.files import Folder
 from epilake.storage.partitioning import Partitioning
 from epilake.storage.table import Table
 
@@ -26,7 +27,7 @@ class Lakehouse:
 
     def __post_init__(self) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root"
-        self.spark.sql(statement, {"root": self.root})
+        self.spark.sql(statement, {"root": Folder(self.spark, self.root).absolute()})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:

@@ -48,9 +48,13 @@ class Table:
 
     def create(self) -> Table:
         """Create the table if it is absent. Rows that it already has stay."""
-        Folder(self.spark, self.path).make()
+        folder = Folder(self.spark, self.path)
+        folder.make()
+        stored_layout = folder.partition_column()
+        if stored_layout not in (None, self.partitioning and self.partitioning.column):
+            raise ValueError(f"the table at {self.path} is partitioned by {stored_layout}")
         if self.name and not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(self._create_statement(), {"path": self.path})
+            self.spark.sql(self._create_statement(), {"path": folder.absolute()})
             self._refresh_catalog()
         return self
 
@@ -60,6 +64,11 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return self.create()
 
+    def current_name(self) -> str:
+        """The catalog name, once the catalog also shows what others have written by path."""
+        self.open()._refresh_catalog()
+        return self.name
+
     def read(self) -> DataFrame:
         """The rows that the table has now."""
         return self._scan().select(*self.columns)
@@ -76,7 +85,7 @@ class Table:
         with self._writer(rows, written) as writer:
             writer.mode("overwrite").option("partitionOverwriteMode", "static")
             if self.name:
-                writer.saveAsTable(self.name, path=self.path)
+                writer.saveAsTable(self.name, path=Folder(self.spark, self.path).absolute())
             else:
                 writer.save(self.path)
         return written.get["rows"]

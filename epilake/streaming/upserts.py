@@ -61,7 +61,8 @@ def maintain_silver(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         def upsert(feed: Feed) -> DataFrame:
-            upsert_lines(lake, feed, batch.where(F.col("feed") == feed.name), label)
+            own = batch.where(F.col("feed") == feed.name).select(*LINE_ORDER, *feed.header)
+            upsert_lines(lake, feed, own, label)
             return bronze_table(lake, feed).read()
 
         bronze = dict(zip(DATED_FEEDS, run_together(lake.spark, upsert, DATED_FEEDS)))
