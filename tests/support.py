@@ -1,17 +1,50 @@
-"""Comparing a query's result with what its SQL statement gives in DuckDB."""
+"""Building small frames, and comparing results with rows or with SQL statements run in DuckDB."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epilake.feeds import FEEDS_BY_NAME
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every action a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows, each as often, in any order."""
+    assert Counter(map(tuple, actual.collect())) == Counter(expected)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The statement's result over the archive in ``data_dir``."""
     with duckdb.connect() as connection:
