@@ -28,7 +28,8 @@ def ancestor(levels_up: Column, key: str = "location_key") -> Column:
 
 def parent(key: str = "location_key") -> Column:
     """The non-empty text before the last underscore, or null."""
-    return ancestor(F.lit(1), key)
+    own_code = F.substring_index(key, "_", -1)
+    return F.nullif(F.left(key, F.length(key) - F.length(own_code) - 1), F.lit(""))
 
 
 def lineage(key: str = "location_key") -> Column:

@@ -17,14 +17,21 @@ from epilake.feeds import (
     Feed,
 )
 from epilake.operators.cleaning import clean
-from epilake.operators.frames import labels, total
+from epilake.operators.frames import labels, total, union_all
 from epilake.operators.joins import left_join_all
 from epilake.operators.versions import first_values, newest_values
 from epilake.sources.archive import read_lines
 from epilake.sources.deliveries import HISTORY, Deliveries
 
-# What happened to one value, as one letter.
-_STILL_NULL, _FILLED, _CLEARED, _CHANGED, _EQUAL = "nfcxe"
+# What there is to know about a value in two versions, and what the report calls each combination.
+_FLAGS = ("was_set", "is_set", "differs")
+_FATES = {
+    "filled": "in_both AND NOT was_set AND is_set",
+    "cleared": "in_both AND was_set AND NOT is_set",
+    "changed": "in_both AND differs",
+    "same": "in_both AND was_set = is_set AND NOT differs",
+    "added": "NOT in_both AND is_set",
+}
 
 
 def stale_values(lines: DataFrame, feed: Feed, measures: Sequence[str]) -> DataFrame:
@@ -45,37 +52,24 @@ def stale_values(lines: DataFrame, feed: Feed, measures: Sequence[str]) -> DataF
 def silver_drift(feeds: Mapping[Feed, DataFrame], earlier: Deliveries) -> DataFrame:
     """Per measure, how silver built from the ``earlier`` deliveries differs from silver now.
 
-    Neither version of silver is built. Each feed is reduced to one letter per value, and rows with
-    the same letters are counted together, so the 53 measures never pass through the join.
+    Neither version of silver is built. Each feed is reduced to three bits per value, and rows with
+    the same bits are counted together, so the 53 measures never pass through the join.
     """
-    base, *others = (_fates(feeds[feed], feed, earlier) for feed in DATED_FEEDS)
-    letters = F.concat(
-        *(F.coalesce(feed.name, F.lit(_STILL_NULL * len(feed.measures))) for feed in DATED_FEEDS)
-    )
-    fates = (
+    base, *others = (_value_flags(feeds[feed], feed, earlier) for feed in DATED_FEEDS)
+    of_all_feeds = [
+        F.expr(" | ".join(f"coalesce({feed.name}.{flag}, 0)" for feed in DATED_FEEDS)).alias(flag)
+        for flag in _FLAGS
+    ]
+    values = (
         left_join_all(base, others, DAY_KEY)
-        .groupBy(F.col(f"had_{EPIDEMIOLOGY.name}").alias("in_both"), letters.alias("letters"))
-        .agg(F.count("*").alias("rows"))
-        .select("*", F.posexplode(F.lit(list(SILVER_MEASURES))).alias("position", "measure"))
-        .withColumn("fate", F.expr("substr(letters, position + 1, 1)"))
+        .groupBy(F.col(f"{EPIDEMIOLOGY.name}.had_key").alias("in_both"), *of_all_feeds)
+        .agg(F.count("*").alias("keys"))
+        .select("*", F.posexplode(F.lit(list(SILVER_MEASURES))).alias("bit", "measure"))
+        .withColumns({flag: F.getbit(flag, "bit") == 1 for flag in _FLAGS})
     )
-
-    def count(name: str, in_both: bool, *kinds: str) -> Column:
-        counted = (F.col("in_both") == in_both) & F.col("fate").isin(*kinds)
-        return total(F.when(counted, F.col("rows"))).alias(name)
-
+    counts = [total(F.expr(f"if({rule}, keys, 0)")).alias(name) for name, rule in _FATES.items()]
     every_measure = labels(base.sparkSession, "measure", SILVER_MEASURES)
-    return (
-        fates.unionByName(every_measure, allowMissingColumns=True)
-        .groupBy("measure")
-        .agg(
-            count("filled", True, _FILLED),
-            count("cleared", True, _CLEARED),
-            count("changed", True, _CHANGED),
-            count("same", True, _EQUAL, _STILL_NULL),
-            count("added", False, _FILLED, _CHANGED, _EQUAL),
-        )
-    )
+    return union_all([values, every_measure]).groupBy("measure").agg(*counts)
 
 
 def stale_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +82,27 @@ def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_drift({feed: read_lines(spark, data_dir, feed) for feed in DATED_FEEDS}, HISTORY)
 
 
-def _fates(lines: DataFrame, feed: Feed, earlier: Deliveries) -> DataFrame:
-    """Per key, one letter for each measure, and whether the earlier deliveries had the key."""
-    letters = ", ".join(
-        f"""CASE WHEN old.{name} IS NULL THEN if(new.{name} IS NULL, '{_STILL_NULL}', '{_FILLED}')
-                 WHEN new.{name} IS NULL THEN '{_CLEARED}'
-                 ELSE if(old.{name} = new.{name}, '{_EQUAL}', '{_CHANGED}') END"""
-        for name in feed.measures
+def _value_flags(lines: DataFrame, feed: Feed, earlier: Deliveries) -> DataFrame:
+    """Per key a struct named after the feed. Each flag has a bit per measure, in silver's order."""
+    bits = {name: 1 << SILVER_MEASURES.index(name) for name in feed.measures}
+
+    def packed(condition: str) -> Column:
+        terms = (f"if({condition.format(name)}, {bit}L, 0L)" for name, bit in bits.items())
+        return F.expr(" | ".join(terms))
+
+    values = [packed("{0} IS NOT NULL").alias("filled"), *feed.measures]
+    flags = F.struct(
+        F.col("old").isNotNull().alias("had_key"),
+        F.col("old.filled").alias("was_set"),
+        F.col("new.filled").alias("is_set"),
+        packed("old.{0} <> new.{0}").alias("differs"),
     )
     return (
         clean(lines, feed)
         .groupBy(*feed.keys)
         .agg(
-            newest_values(feed.measures, among=earlier.contain()).alias("old"),
-            newest_values(feed.measures).alias("new"),
-        )
-        .selectExpr(
-            *feed.keys, f"concat({letters}) AS {feed.name}", f"old IS NOT NULL AS had_{feed.name}"
+            newest_values(values, among=earlier.contain()).alias("old"),
+            newest_values(values).alias("new"),
         )
+        .select(*feed.keys, flags.alias(feed.name))
     )

@@ -12,6 +12,7 @@ from epilake.functions.values import ratio
 from epilake.operators.cleaning import clean
 from epilake.operators.skew import lookup_join
 from epilake.operators.versions import first_values, newest_values
+from epilake.session import materialize
 from epilake.sources.archive import read_lines
 
 _STRATUM = ("country", "age_days")
@@ -24,29 +25,16 @@ def nowcast(lines: DataFrame, deliveries_to_settle: int = 2) -> DataFrame:
     have had ``deliveries_to_settle`` deliveries in which to be revised. Without any it is 1.
     """
     latest = lines.agg(F.max("delivery")).first()[0] or 0
-    reports = clean(lines, EPIDEMIOLOGY, ["new_confirmed"], [*LINE_ORDER, "landed_at"]).withColumn(
-        "age_days", F.datediff(landing_day(), "date")
-    )
-    keys = (
-        reports.groupBy(*DAY_KEY)
-        .agg(
-            first_values(["delivery", "age_days", "new_confirmed"]).alias("first"),
-            newest_values(["new_confirmed"])["new_confirmed"].alias("final"),
-        )
-        .select(*DAY_KEY, country().alias("country"), "first.*", "final")
-        .withColumnRenamed("new_confirmed", "reported")
-    )
+    keys = materialize(_first_and_final(lines), "first-reports")
     factors = (
         keys.where(F.col("delivery") <= latest - deliveries_to_settle)
         .where("reported >= 0 AND final >= 0")
         .groupBy(*_STRATUM)
         .agg(ratio(F.sum("final"), F.sum("reported")).alias("factor"))
     )
-    is_latest = F.col("delivery") == latest
-    fresh = keys.where(is_latest & F.col("reported").isNotNull())
-    census = reports.where(is_latest).withColumn("country", country())
+    fresh = keys.where(F.col("delivery") == latest)
     return (
-        lookup_join(fresh, factors, _STRATUM, spread_by=["location_key"], census=census)
+        lookup_join(fresh, factors, _STRATUM, spread_by=["location_key"])
         .fillna(1.0, ["factor"])
         .selectExpr(*DAY_KEY, "age_days", "reported", "factor", "reported * factor AS nowcast")
     )
@@ -55,3 +43,19 @@ def nowcast(lines: DataFrame, deliveries_to_settle: int = 2) -> DataFrame:
 def revision_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivery's cases, corrected for the revisions that are still to come."""
     return nowcast(read_lines(spark, data_dir, EPIDEMIOLOGY))
+
+
+def _first_and_final(lines: DataFrame) -> DataFrame:
+    """Per key, the delivery, age and cases of its first report, and its cases as they stand now."""
+    return (
+        clean(lines, EPIDEMIOLOGY, ["new_confirmed"], keep=[*LINE_ORDER, "landed_at"])
+        .withColumn("age_days", F.datediff(landing_day(), "date"))
+        .withColumnRenamed("new_confirmed", "reported")
+        .groupBy(*DAY_KEY)
+        .agg(
+            first_values(["delivery", "age_days", "reported"]).alias("first"),
+            newest_values(["reported"])["reported"].alias("final"),
+        )
+        .select(*DAY_KEY, country().alias("country"), "first.*", "final")
+        .where("reported IS NOT NULL")
+    )

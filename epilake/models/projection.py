@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.feeds import EPIDEMIOLOGY
 from epilake.functions.days import full_week_sum, shifted, week_start
-from epilake.functions.values import array_sum, clipped
+from epilake.functions.values import clipped, ratio, row_sum
 from epilake.sources.archive import read_current
 
+# The seven days up to an origin, and the fourteen after it.
+_DAYS = [f"day_{day}" for day in range(21)]
+
 
 def project_cases(cases: DataFrame) -> DataFrame:
     """Project fourteen days from each Sunday that ends two fully reported weeks.
@@ -17,37 +20,38 @@ def project_cases(cases: DataFrame) -> DataFrame:
     A day's pressure is the mean of the cases on the seven days before it. The last week's cases
     per unit of pressure are its growth, and each projected day is growth times its own pressure.
     """
-    daily = clipped(F.col("new_confirmed"), 0)
-    by_weekday = [F.max(F.when(F.weekday("date") == weekday, daily)) for weekday in range(7)]
+    daily, weekday = clipped(F.col("new_confirmed"), 0), F.weekday("date")
     weeks = (
         cases.repartition("location_key")
         .groupBy("location_key", week_start().alias("week"))
-        .agg(F.array(*by_weekday).alias("days"), full_week_sum(daily).alias("cases"))
+        .agg(
+            full_week_sum(daily).alias("cases"),
+            # A day presses on the seven after it: the rest of its week, and the start of the next.
+            F.sum(daily * (6 - weekday)).alias("on_this_week"),
+            F.sum(daily * (weekday + 1)).alias("on_next_week"),
+            *(F.max(F.when(weekday == day, daily)).alias(_DAYS[day]) for day in range(7)),
+        )
         .where("cases IS NOT NULL")
     )
-    fortnight = F.col("fortnight")
-    pressure = sum(array_sum(F.slice(fortnight, first, 7)) for first in range(1, 8)) / 7
-
-    def add_day(days: Column, _: Column) -> Column:
-        return F.array_append(days, F.col("growth") * (array_sum(F.slice(days, -7, 7)) / 7))
-
-    extended = F.aggregate(
-        F.sequence(F.lit(1), F.lit(14)), F.col("days").cast("array<double>"), add_day
+    pressure = (shifted("on_next_week", -7, "week") + F.col("on_this_week")) / 7
+    origins = weeks.withColumns(
+        {
+            "growth": ratio(F.col("cases"), pressure),
+            "actual_14d": shifted("cases", 7, "week") + shifted("cases", 14, "week"),
+        }
+    )
+    projected = (
+        f"growth * ({' + '.join(_DAYS[day - 7 : day])}) / 7 AS {_DAYS[day]}"
+        for day in range(7, len(_DAYS))
     )
     return (
-        weeks.withColumns(
-            {
-                "fortnight": F.concat(shifted("days", -7, "week"), "days"),
-                "actual_14d": shifted("cases", 7, "week") + shifted("cases", 14, "week"),
-            }
-        )
-        .withColumn("growth", F.try_divide("cases", pressure))
-        .where("growth IS NOT NULL")
+        origins.where("growth IS NOT NULL")
+        .selectExpr("*", *projected)
         .select(
             "location_key",
             F.date_add("week", 6).alias("origin_date"),
             "growth",
-            array_sum(F.slice(extended, -14, 14)).alias("projected_14d"),
+            row_sum(_DAYS[7:]).alias("projected_14d"),
             "actual_14d",
         )
     )

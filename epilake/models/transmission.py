@@ -104,36 +104,41 @@ def transmission_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
-    """Each day's ``observed`` count and ``pressure`` per signal, under the week that it measures."""
-    weights = ", ".join(f"{weight}D" for weight in assumed.generation_weights())
-    series = "OVER (PARTITION BY location_key ORDER BY date)"
+    """Each day's ``observed`` count and ``pressure`` per signal, under the week that it measures.
+
+    Negative corrections are left out. Both columns are null on days without a pressure.
+    """
+    delays = (0, assumed.admission_delay, assumed.death_delay)
+    signals = ", ".join(
+        f"'{name}', {delay}, {daily}" for (name, daily), delay in zip(_SIGNALS.items(), delays)
+    )
+    counts = (
+        days.repartition("location_key")
+        .selectExpr("*", f"stack({len(_SIGNALS)}, {signals}) AS (signal, delay, observed)")
+        .where("observed >= 0")
+    )
+
+    # Days may be missing, so each earlier row finds its weight by its distance in days.
+    weights = f"array({', '.join(f'{weight}D' for weight in assumed.generation_weights())})"
+    series = "OVER (PARTITION BY location_key, signal ORDER BY date)"
     lags = range(1, assumed.longest_generation + 1)
-    counted = days.withColumns({name: clipped(F.col(daily), 0) for name, daily in _SIGNALS.items()})
-    lagged = counted.selectExpr(
-        *DAY_KEY,
-        *_SIGNALS,
+    lagged = counts.selectExpr(
+        "location_key",
+        "signal",
+        "trunc(date - delay, 'week') AS week_start",
+        "observed",
         *(f"last({name}, true) {series} AS {name}" for name in (_CASES_SO_FAR, _VACCINATED)),
-        *(f"lag({name}, {lag}) {series} AS {name}_{lag}" for name in _SIGNALS for lag in lags),
-        *(
-            f"get(array({weights}), datediff(date, lag(date, {lag}) {series}) - 1) AS weight_{lag}"
-            for lag in lags
-        ),
+        *(f"lag(observed, {n}) {series} AS count_{n}" for n in lags),
+        *(f"get({weights}, datediff(date, lag(date, {n}) {series}) - 1) AS weight_{n}" for n in lags),
     )
-
-    def reading(name: str, delay: int) -> Column:
-        weighted = F.expr(" + ".join(f"coalesce(weight_{n} * {name}_{n}, 0)" for n in lags))
-        reported = F.expr(" + ".join(f"coalesce(weight_{n} * int({name}_{n} >= 0), 0)" for n in lags))
-        return F.struct(
-            F.lit(name).alias("signal"),
-            F.trunc(F.date_sub("date", delay), "week").alias("week_start"),
-            F.col(name).alias("observed"),
-            F.when(reported >= _LEAST_REPORTED_WEIGHT, weighted / reported).alias("pressure"),
-        )
-
-    delays = (0, assumed.admission_delay, assumed.death_delay)
-    readings = F.inline(F.array(*map(reading, _SIGNALS, delays)))
-    return lagged.select("location_key", _CASES_SO_FAR, _VACCINATED, readings).where(
-        "observed IS NOT NULL AND pressure > 0"
+    weighted = F.expr(" + ".join(f"coalesce(weight_{n} * count_{n}, 0)" for n in lags))
+    reported = F.expr(" + ".join(f"coalesce(weight_{n}, 0)" for n in lags))
+    usable = (F.col("reported") >= _LEAST_REPORTED_WEIGHT) & (F.col("weighted") > 0)
+    return lagged.withColumns({"weighted": weighted, "reported": reported}).withColumns(
+        {
+            "observed": F.when(usable, F.col("observed")),
+            "pressure": F.when(usable, F.col("weighted") / F.col("reported")),
+        }
     )
 
 
@@ -150,7 +155,7 @@ def _weekly_evidence(readings: DataFrame) -> DataFrame:
     )
     series = Window.partitionBy("location_key", "signal")
     dispersion = ratio(F.sum("chi_square").over(series), F.sum("freedom").over(series))
-    return weeks.withColumn("dispersion", F.greatest(dispersion, F.lit(1.0)))
+    return weeks.where("pressure > 0").withColumn("dispersion", F.greatest(dispersion, F.lit(1.0)))
 
 
 def _gamma_quantile(probability: float) -> Column:

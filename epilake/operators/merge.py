@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.values import all_present, quoted
+from epilake.operators.skew import lookup_join
 from epilake.operators.versions import newest_values
 
 ACTION = "row_action"
@@ -70,12 +71,12 @@ def merge(
         return _resolve(_pair(target, source, rule, "full"), target.columns, rule)
 
     # In a raw batch one key, or the null key, may hold most rows. Null keys bypass the joins, the
-    # matching side is reduced before its shuffle, and adaptive execution can split an anti join.
+    # matching side is reduced before its shuffle, and the search for new keys is sliced.
     keyed = all_present(rule.keys)
     pairs = _pair(target.where(keyed), _one_per_key(source.where(keyed), rule), rule, "left")
     if repeats is Repeats.FAIL:
         pairs = _refuse_ambiguous(pairs, rule)
-    unmatched = source.where(keyed).join(target, list(rule.keys), "left_anti")
+    unmatched = lookup_join(source.where(keyed), target, rule.keys, source.columns, "left_anti")
     added = unmatched.unionByName(source.where(~keyed)).select(*rule.inserted(target.columns))
     return (
         _resolve(pairs, target.columns, rule)

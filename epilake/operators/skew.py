@@ -18,6 +18,11 @@ from epilake.functions.values import all_present
 # one part in this many of the rows.
 MOST_SLICED_KEYS = 10_000
 
+# Enough slices for one key to occupy a whole cluster.
+MOST_SLICES = 10_000
+
+_LOOKUP_KINDS = ("left", "inner", "left_semi", "left_anti")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -25,17 +30,19 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    census: DataFrame | None = None,
-    slice_rows: int = 200_000,
+    key_counts: DataFrame | None = None,
+    slice_rows: int = 5_000,
 ) -> DataFrame:
-    """Left- or inner-join many rows to a lookup that has few rows per key, at any size.
+    """Join many rows to a lookup that has few rows per key, whatever the size of the lookup.
 
-    ``spread_by`` names columns that vary among the rows of a key. ``census`` may give a cheaper
-    frame in which the keys are about as frequent as in ``rows``; it affects only the balance.
+    ``spread_by`` names columns that vary among the rows of a key. ``key_counts`` may give each key's
+    ``count``, if the caller has a cheaper way to it. An estimate will do: it affects only balance.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    heavy = _heavy_keys(rows if census is None else census, keys, slice_rows)
+    if how not in _LOOKUP_KINDS:
+        raise ValueError(f"a lookup is one of the joins {_LOOKUP_KINDS}, not {how!r}")
+    if key_counts is None:
+        key_counts = rows.groupBy(*keys).count()
+    heavy = _heavy_keys(key_counts, keys, slice_rows)
     sliced = _slice(rows, heavy, keys, F.xxhash64(*spread_by), "_slice")
     copied = _copy(lookup, heavy, keys, "_slice")
     return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
@@ -53,8 +60,8 @@ def fanout_left_join(
     keyed = all_present(keys)
     unkeyed = left.where(~keyed)
     left, right = left.where(keyed), right.where(keyed).withColumn("_matched", F.lit(True))
-    heavy_left = _heavy_keys(left, keys, slice_rows)
-    heavy_right = _heavy_keys(right, keys, slice_rows)
+    heavy_left = _heavy_keys(left.groupBy(*keys).count(), keys, slice_rows)
+    heavy_right = _heavy_keys(right.groupBy(*keys).count(), keys, slice_rows)
 
     position = F.xxhash64("_position")
     left = left.withColumn("_position", F.monotonically_increasing_id())
@@ -72,11 +79,11 @@ def fanout_left_join(
     )
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+def _heavy_keys(key_counts: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """The keys with more than ``slice_rows`` rows, and the number of slices each needs."""
-    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    heaviest = counted.where("_slices > 1").orderBy(F.desc("_slices"), *keys)
-    return F.broadcast(heaviest.limit(MOST_SLICED_KEYS))
+    heaviest = key_counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), *keys)
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MOST_SLICES)).alias("_slices")
+    return F.broadcast(heaviest.limit(MOST_SLICED_KEYS).select(*keys, slices))
 
 
 def _slice(

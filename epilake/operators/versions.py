@@ -16,11 +16,11 @@ from epilake.operators.cleaning import clean
 
 
 def newest_values(
-    names: Sequence[str], order: Sequence[str] = LINE_ORDER, among: Column | None = None
+    values: Sequence[str | Column], order: Sequence[str] = LINE_ORDER, among: Column | None = None
 ) -> Column:
     """Aggregate: a struct of the newest line's values, or null if no line is ``among``."""
     rank = F.struct(*order)
-    return F.max_by(F.struct(*names), rank if among is None else F.when(among, rank))
+    return F.max_by(F.struct(*values), rank if among is None else F.when(among, rank))
 
 
 def first_values(names: Sequence[str]) -> Column:

@@ -35,12 +35,10 @@ from epilake.session import run_together
 from epilake.sources.deliveries import ALL_DELIVERIES, Deliveries, Landing
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import Outcome, finish_interrupted_merge, load_or_merge, merge_into
-from epilake.storage.partitioning import BY_DATE, Partitioning, by_location_bucket
+from epilake.storage.partitioning import BY_DATE, BY_LOCATION_BUCKET, Partitioning
 from epilake.storage.run_log import RunLog
 from epilake.storage.table import Table
 
-LOCATION_BUCKETS = 8
-
 PER_DAY = MergeRule(DAY_KEY, version=LINE_ORDER)
 PER_LOCATION = MergeRule(("location_key",), version=LINE_ORDER)
 
@@ -168,4 +166,4 @@ def _columns(feed: Feed) -> dict[str, str]:
 
 
 def _partitioning(feed: Feed) -> Partitioning:
-    return BY_DATE if feed.dated else by_location_bucket(LOCATION_BUCKETS)
+    return BY_DATE if feed.dated else BY_LOCATION_BUCKET

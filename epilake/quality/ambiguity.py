@@ -8,20 +8,35 @@ from pyspark.sql import functions as F
 from epilake.feeds import DATED_FEEDS, DAY_KEY
 from epilake.operators.cleaning import has_key
 from epilake.operators.merge import MergeRule
+from epilake.operators.skew import lookup_join
+from epilake.session import materialize
 from epilake.sources.archive import read_line_keys
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import AmbiguousMatchError, merge_into
-from epilake.storage.partitioning import Partitioning
+from epilake.storage.partitioning import BY_LOCATION_BUCKET
 
+_FEED_KEY = ("feed", *DAY_KEY)
 _INCOMING_KEY = ("feed", "delivery", *DAY_KEY)
 
 
+def lines_of_repeated_keys(lines: DataFrame) -> DataFrame:
+    """All lines of the keys that some delivery has more than once. Most keys drop out here."""
+    repeated = (
+        lines.groupBy(*_INCOMING_KEY)
+        .count()
+        .where("count > 1")
+        .groupBy(*_FEED_KEY)
+        .agg(F.sum("count").alias("count"))
+    )
+    repeated = materialize(repeated, "repeated-keys")
+    return lookup_join(lines, repeated, _FEED_KEY, ["line_id"], "left_semi", key_counts=repeated)
+
+
 def ambiguous_keys(lines: DataFrame) -> DataFrame:
     """Per feed and delivery, the keys that come more than once after an earlier delivery had them."""
-    first_delivery = F.min("delivery").over(Window.partitionBy("feed", *DAY_KEY))
+    first_delivery = F.min("delivery").over(Window.partitionBy(*_FEED_KEY))
     return (
-        lines.where(has_key())
-        .groupBy(*_INCOMING_KEY)
+        lines.groupBy(*_INCOMING_KEY)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("line_id").alias("distinct_lines"),
@@ -39,17 +54,17 @@ def merge_ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     The findings are stored, one row per key, and the raw lines are merged over them. That merge
     has to fail, and the result is what the table holds afterwards.
     """
-    lines = read_line_keys(spark, data_dir, DATED_FEEDS)
-    findings = ambiguous_keys(lines)
-    by_feed = Partitioning("feed", "string", ("feed",))
-    table = Lakehouse.scratch(spark).table("ambiguous_keys", dict(findings.dtypes), by_feed)
+    lines = read_line_keys(spark, data_dir, DATED_FEEDS).where(has_key()).drop("landed_at")
+    suspects = materialize(lines_of_repeated_keys(lines), "suspect-lines")
+    findings = ambiguous_keys(suspects)
+    lake = Lakehouse.scratch(spark)
+    table = lake.table("ambiguous_keys", dict(findings.dtypes), BY_LOCATION_BUCKET)
     if not table.create().append(findings):
         return table.read()
 
-    contested = lines.join(table.read(), list(_INCOMING_KEY), "left_semi")
     rule = MergeRule(_INCOMING_KEY, update=("winning_line_id",), insert=())
     try:
-        merge_into(table, contested.withColumnRenamed("line_id", "winning_line_id"), rule)
+        merge_into(table, suspects.withColumnRenamed("line_id", "winning_line_id"), rule)
     except AmbiguousMatchError:
         return table.read()
     raise RuntimeError("a merge accepted lines that were found to be ambiguous")

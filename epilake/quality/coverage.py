@@ -44,7 +44,7 @@ def silver_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital, mobility and vaccination keys that silver loses for want of a case report."""
     covered = _days_per_month(spark, data_dir, [EPIDEMIOLOGY])
-    known = covered.select("location_key", F.lit("missing_date").alias("reason")).distinct()
+    known = covered.select("location_key").distinct().withColumn("reason", F.lit("missing_date"))
     sent = (
         read_line_keys(spark, data_dir, _JOINED_FEEDS)
         .where(has_key())

@@ -28,7 +28,7 @@ def header_problems(files: DataFrame) -> DataFrame:
         .distinct()
         .withColumns(
             {
-                "names": F.expr("if(header <> '', split(header, ','), array())"),
+                "names": F.expr("if(header = '', array(), split(header, ','))"),
                 "declared": per_feed(lambda feed: list(feed.header)),
             }
         )

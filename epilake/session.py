@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,9 +25,6 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.Lock()
-_setting_users: Counter[tuple[int, str]] = Counter()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -59,6 +54,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
@@ -66,26 +70,3 @@ def run_together(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
-
-
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the user has chosen one.
-
-    Blocks may overlap across threads; the last one to end unsets the value.
-    """
-    slot = (id(spark), key)
-    with _settings_lock:
-        ours = _setting_users[slot] > 0 or spark.conf.get(key, None) is None
-        if ours:
-            _setting_users[slot] += 1
-            spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if ours:
-            with _settings_lock:
-                _setting_users[slot] -= 1
-                if not _setting_users[slot]:
-                    del _setting_users[slot]
-                    spark.conf.unset(key)

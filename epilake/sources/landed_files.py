@@ -12,11 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.feeds import FEEDS, FEEDS_BY_NAME, Feed
+from epilake.feeds import DAY_KEY, FEEDS, FEEDS_BY_NAME, Feed
 from epilake.functions import values
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-LINES_PER_BLOCK = 1_000
 
 DEFECT_COLUMNS = {
     "file_id": "bigint",
@@ -39,37 +38,40 @@ def of_declared_feeds(files: DataFrame) -> DataFrame:
 
 
 def header_line() -> Column:
-    """A file's first line, without its ending and without a byte-order mark."""
-    return F.regexp_extract("csv_text", rf"(?s)\A{BYTE_ORDER_MARK}?(.*?)(?:\r?\n|\z)", 1)
+    """A file's first line, without its ending and a byte-order mark; empty if there is none."""
+    return F.regexp_extract(_text(), rf"(?s)\A{BYTE_ORDER_MARK}?(.*?)(?:\r?\n|\z)", 1)
 
 
-def data_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def data_lines(
+    files: DataFrame, known_names: Column | None = None, lines_per_block: int = 1_000
+) -> DataFrame:
     """One row per non-empty line below a header: its ``line_no``, ``line`` and ``fields``.
 
-    ``header`` holds the file's column names, with null for all but the first of a repeated name.
-    Files are cut into blocks of lines before the one shuffle, which both drops the copies of a
-    file that landed twice and spreads a long file over many tasks.
+    ``header`` holds the file's column names, with null for a name that is repeated or not among
+    ``known_names``. Files are cut into blocks of lines before the one shuffle, which both drops
+    the copies of a file that landed twice and spreads a long file over many tasks.
     """
-    lines = files.select(
-        "file_id",
-        "feed",
-        "delivery",
-        header_line().alias("header"),
-        F.split("csv_text", r"\r?\n").alias("lines"),
-    )
-    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(lines_per_block))
+
+    def if_usable(name: Column, index: Column) -> Column:
+        usable = F.array_position("header", name) == index + 1
+        if known_names is not None:
+            usable &= F.array_contains(known_names, name)
+        return F.when(usable, name)
+
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(lines_per_block))
     blocks = (
-        lines.withColumn("first_line", F.explode(starts))
-        .withColumn("lines", F.slice("lines", F.col("first_line"), lines_per_block))
+        files.withColumns({"header": header_line(), "lines": F.split(_text(), r"\r?\n")})
+        .select("file_id", "feed", "delivery", "header", "lines", F.explode(starts).alias("first"))
+        .withColumn("lines", F.slice("lines", F.col("first"), lines_per_block))
         .distinct()
         .withColumn("header", F.split("header", ","))
-        .withColumn("header", F.transform("header", _unless_repeated))
+        .withColumn("header", F.transform("header", if_usable))
     )
     numbered = (
-        blocks.select("*", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("line_no", F.col("first_line") + F.col("offset"))
+        blocks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
+        .withColumn("line_no", F.col("first") + F.col("offset"))
         .where("line_no > 1 AND line <> ''")
-        .drop("lines", "first_line", "offset")
+        .drop("lines", "first", "offset")
     )
     # Behind a generator a line is split once, not again inside every filter on its fields.
     return numbered.withColumn("fields", F.explode(F.array(F.split("line", ","))))
@@ -84,7 +86,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
         .when(dated & F.col("date").isNull(), "bad_date")
     )
     return (
-        data_lines(of_declared_feeds(files))
+        data_lines(of_declared_feeds(files), per_feed(lambda feed: list(feed.header)))
         .withColumns({"location_key": _field("location_key"), "date": _field("date")})
         .withColumn("date", F.when(dated, values.calendar_day("date")))
         .withColumn("reason", reason)
@@ -102,16 +104,13 @@ def named_fields(lines: DataFrame) -> DataFrame:
 
 
 def measure_fields(checked: DataFrame) -> DataFrame:
-    """One row per non-empty measure of the accepted lines; ``amount`` is null if it is junk."""
-    is_number = F.when(
-        per_feed(lambda feed: feed.measure_type) == "bigint",
-        values.matches("raw_text", values.COUNTER),
-    ).otherwise(values.matches("raw_text", values.DECIMAL))
-    declared = F.array_contains(per_feed(lambda feed: list(feed.measures)), F.col("column_name"))
+    """One row per non-empty measure of the accepted lines, and whether it ``is_number``."""
+    counts = F.col("feed").isin([feed.name for feed in FEEDS if feed.measure_type == "bigint"])
+    is_counter, is_decimal = (values.matches("raw_text", p) for p in (values.COUNTER, values.DECIMAL))
     return (
         named_fields(checked.where("reason IS NULL"))
-        .where((F.col("raw_text") != "") & declared)
-        .withColumn("amount", F.when(is_number, F.col("raw_text").try_cast("double")))
+        .where((F.col("raw_text") != "") & ~F.col("column_name").isin(*DAY_KEY))
+        .withColumn("is_number", F.when(counts, is_counter).otherwise(is_decimal))
     )
 
 
@@ -131,12 +130,13 @@ def defects(checked: DataFrame) -> DataFrame:
     refused = checked.where("reason IS NOT NULL").withColumns(
         {"column_name": F.lit(""), "raw_text": F.col("line")}
     )
-    junk = measure_fields(checked).where("amount IS NULL").withColumn("reason", F.lit("bad_number"))
+    junk = measure_fields(checked).where("NOT is_number").withColumn("reason", F.lit("bad_number"))
     return refused.select(*DEFECT_COLUMNS).unionByName(junk.select(*DEFECT_COLUMNS))
 
 
-def _unless_repeated(name: Column, index: Column) -> Column:
-    return F.when(F.array_position("header", name) == index + 1, name)
+def _text() -> Column:
+    # Without nulls, the optimizer infers no null checks, each of which would parse the file again.
+    return F.coalesce("csv_text", F.lit(""))
 
 
 def _field(name: str) -> Column:

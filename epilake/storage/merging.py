@@ -28,6 +28,7 @@ from epilake.operators.merge import (
 )
 from epilake.storage.files import Folder, WorkFolder
 from epilake.storage.table import Table
+from epilake.storage.tuning import table_settings
 
 _STAGING = ".merges"
 _PENDING = "_PENDING"
@@ -95,7 +96,8 @@ def merge_into(
     )
     staging = WorkFolder(table.spark, f"{table.path}/{_STAGING}")
     try:
-        merged.write.parquet(staging.path)
+        with table_settings(table.spark):
+            merged.write.parquet(staging.path)
     except Exception as error:
         staging.remove()
         if found := re.search(rf"{AMBIGUOUS_MATCH} {{.*}}", str(error)):

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.values import quoted
+
 # A batch that names more partitions than this is taken to name them all.
 MOST_LISTED_PARTITIONS = 10_000
 
@@ -19,44 +21,80 @@ MOST_LISTED_PARTITIONS = 10_000
 class Partitioning:
     """A partition column: one of the table's own, or a SQL ``expression`` over ``inputs``.
 
-    Files are sorted by ``sort_by``, which lets readers skip most of a partition.
+    Before a write, rows are brought together by the expressions ``cluster_by``, so that a partition
+    gets few files. Files are sorted by ``sort_by``, which lets readers skip most of each.
     """
 
     column: str
     sql_type: str
     inputs: tuple[str, ...]
     expression: str | None = None
+    cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
         return rows.withColumn(self.column, F.expr(self.expression)) if self.expression else rows
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written. Adaptive execution splits a cluster that is large."""
+        rows = self.add_to(rows)
+        if self.cluster_by:
+            clusters = {f"_cluster_{n}": F.expr(key) for n, key in enumerate(self.cluster_by)}
+            rows = rows.withColumns(clusters).hint("rebalance", *clusters).drop(*clusters)
+        return rows.sortWithinPartitions(self.column, *self.sort_by)
+
     def named_by(self, rows: DataFrame, most_listed: int = MOST_LISTED_PARTITIONS) -> Column:
         """A filter on the partition column that keeps every partition with one of ``rows``."""
-        label = F.col(self.column).cast("string")
-        distinct = self.add_to(rows).select(self.column).distinct().select(label)
+        column = F.col(self.column)
+        distinct = self.add_to(rows).select(column).distinct().select(column.cast("string"))
         names = [row[0] for row in distinct.take(most_listed + 1)]
         if len(names) > most_listed:
             return F.lit(True)
-        listed = label.isin([name for name in names if name is not None])
-        return listed | label.isNull() if None in names else listed
+        # Written in hexadecimal, a value needs no escaping.
+        literals = ", ".join(
+            f"CAST(string(X'{name.encode().hex()}') AS {self.sql_type})"
+            for name in names
+            if name is not None
+        )
+        listed = F.expr(f"{quoted(self.column)} IN ({literals})" if literals else "false")
+        return listed | column.isNull() if None in names else listed
 
 
-def by_location_bucket(buckets: int) -> Partitioning:
-    """A fixed number of hash buckets, for tables that have no date."""
-    bucket = f"pmod(hash(location_key), {buckets})"
-    return Partitioning("location_bucket", "int", ("location_key",), bucket, ("location_key",))
+def by_column(column: str, sql_type: str, sort_by: tuple[str, ...] = ()) -> Partitioning:
+    """One partition per value of one of the table's columns."""
+    return Partitioning(column, sql_type, (column,), cluster_by=(column,), sort_by=sort_by)
 
 
 def by_month(day: str = "date") -> Partitioning:
-    """One partition per calendar month of the ``day`` column."""
-    return Partitioning("month", "date", (day,), f"trunc({day}, 'month')", ("location_key", day))
+    """One partition per calendar month of the ``day`` column, with separate files for its weeks."""
+    return Partitioning(
+        column="month",
+        sql_type="date",
+        inputs=(day,),
+        expression=f"trunc({day}, 'month')",
+        cluster_by=("month", f"weekofyear({day})"),
+        sort_by=("location_key", day),
+    )
 
 
-BY_DATE = Partitioning("date", "date", ("date",), sort_by=("location_key",))
+def by_location_bucket(buckets: int) -> Partitioning:
+    """A fixed number of hash buckets, for tables that have no date."""
+    return Partitioning(
+        column="location_bucket",
+        sql_type="int",
+        inputs=("location_key",),
+        expression=f"int(pmod(xxhash64(location_key), {buckets}))",
+        cluster_by=("location_bucket",),
+        sort_by=("location_key",),
+    )
+
+
+BY_DATE = by_column("date", "date", sort_by=("location_key",))
+BY_LOCATION = by_column("location_key", "string", sort_by=("date",))
 BY_MONTH = by_month()
-BY_LOCATION = Partitioning("location_key", "string", ("location_key",), sort_by=("date",))
+BY_LOCATION_BUCKET = by_location_bucket(16)
 
-# For side outputs. Work that is done again replaces the partition that it wrote before.
+# For side outputs, which are written one batch at a time and so need no shuffle. Work that is done
+# again replaces the partition that it wrote before.
 BY_BATCH = Partitioning("batch", "string", ("batch",))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
 from epilake.operators.constraints import Required
-from epilake.session import default_setting
 from epilake.storage.files import Folder
 from epilake.storage.partitioning import Partitioning
+from epilake.storage.tuning import table_settings
 
 
 class MissingTableError(FileNotFoundError):
@@ -112,24 +112,17 @@ class Table:
 
     @contextmanager
     def _writer(self, rows: DataFrame, written: Observation) -> Iterator[DataFrameWriter]:
-        """A writer that gives a small partition one file and splits a large one among tasks."""
+        """A writer of the rows in the table's layout, which counts them on their way."""
         partition_by = []
-        if layout := self.partitioning:
-            partition_by = [layout.column]
-            rows = layout.add_to(rows).hint("rebalance", layout.column)
-            rows = rows.sortWithinPartitions(layout.column, *layout.sort_by)
+        if self.partitioning:
+            rows, partition_by = self.partitioning.arrange(rows), [self.partitioning.column]
         counted = rows.observe(written, F.count("*").alias("rows"))
-        # Opening a file costs more than filling a small one, so little data still takes all cores.
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with default_setting(rows.sparkSession, smallest_task, "4k"):
+        with table_settings(rows.sparkSession):
             yield counted.write.format(self.file_format).partitionBy(*partition_by)
 
     def _scan(self) -> DataFrame:
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._stored_types().items())
-        # One listing task per core; the default is one per partition folder.
-        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, listing_tasks, cores):
+        with table_settings(self.spark):
             return self.spark.read.load(self.path, self.file_format, schema)
 
     def _stored_types(self) -> dict[str, str]:

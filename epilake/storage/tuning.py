@@ -1,0 +1,57 @@
+"""Settings that suit wide, finely partitioned tables, in force only while one is read or written."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+
+@dataclass
+class _Scope:
+    """The open blocks of one session, and the settings that the first of them made."""
+
+    blocks: int = 0
+    keys: list[str] = field(default_factory=list)
+
+
+_lock = threading.Lock()
+_scopes: dict[SparkSession, _Scope] = {}
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # Opening a file costs more than filling a small one, so little data still takes all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        # One listing task per core, and not one per partition folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # The JVM would interpret longer generated methods, which thirty columns are enough for.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+
+
+@contextmanager
+def table_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the settings that the user has not chosen. They never change a result.
+
+    Blocks may overlap across threads; the last one to end leaves the session as it was.
+    """
+    with _lock:
+        scope = _scopes.setdefault(spark, _Scope())
+        scope.blocks += 1
+        for key, value in _defaults(spark).items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                scope.keys.append(key)
+    try:
+        yield
+    finally:
+        with _lock:
+            scope.blocks -= 1
+            if not scope.blocks:
+                for key in _scopes.pop(spark).keys:
+                    spark.conf.unset(key)

@@ -10,6 +10,7 @@ from epilake.feeds import HOSPITALIZATIONS, Feed
 from epilake.operators.cleaning import clean
 from epilake.operators.skew import lookup_join
 from epilake.plans.file_loads import quarantine_defects
+from epilake.session import cached
 from epilake.sources.landed_files import checked_lines, typed_lines
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import append_new
@@ -35,13 +36,10 @@ def ingest_files(
     """
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        checked = checked_lines(batch).persist()
-        try:
+        with cached(checked_lines(batch)) as checked:
             lines = typed_lines(checked, feed).withColumn("batch", F.lit(label))
             file_lines_table(lake, feed).create().replace_partitions(lines)
             quarantine_defects(lake, checked, label)
-        finally:
-            checked.unpersist()
 
     unseen = files.where(F.col("feed") == feed.name).dropDuplicates(["file_id"])
     return start(lake, f"{feed.name}_files", unseen, apply_batch, interval)
@@ -90,12 +88,14 @@ def raise_bed_alerts(
     patients, beds_times_1000 = F.col(_PATIENTS).cast("double"), F.col("beds_times_1000")
 
     def apply_batch(batch: DataFrame, _: str) -> None:
+        counts = batch.groupBy("location_key").count()
         alerts = (
-            lookup_join(batch.distinct(), capacity, ["location_key"], ["line_id"], "inner", batch)
+            lookup_join(batch.distinct(), capacity, ["location_key"], ["line_id"], "inner", counts)
             .where(patients * (100_000 / percent_full) >= beds_times_1000)
             .withColumn("occupancy", patients * 1000 / beds_times_1000)
         )
-        append_new(bed_alerts_table(lake), alerts, identity=["line_id"])
+        with cached(alerts):
+            append_new(bed_alerts_table(lake), alerts, identity=["line_id"])
 
     reports = clean(lines, HOSPITALIZATIONS, [_PATIENTS], keep=["line_id"])
     return start(lake, "bed_alerts", reports.where(patients > 0), apply_batch, interval)

@@ -13,9 +13,10 @@ from epilake.functions.days import landing_day
 from epilake.operators.cleaning import has_key
 from epilake.operators.frames import stack
 from epilake.operators.merge import MergeRule, Repeats
+from epilake.session import cached
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import load_or_merge
-from epilake.storage.partitioning import Partitioning
+from epilake.storage.partitioning import by_column
 from epilake.storage.table import Table
 from epilake.streaming.runner import start
 
@@ -34,7 +35,7 @@ _PER_HOUR = MergeRule(("feed", "hour_start"))
 
 def landing_monitor_table(lake: Lakehouse) -> Table:
     """Line counts, missing keys and the range of days reported, per feed and hour of landing."""
-    return lake.table("landing_monitor", _COLUMNS, Partitioning("feed", "string", ("feed",)))
+    return lake.table("landing_monitor", _COLUMNS, by_column("feed", "string"))
 
 
 def hourly_landings(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -61,10 +62,7 @@ def monitor_landings(
     """Keep the monitor table current. The state is one small row per feed and hour."""
 
     def apply_batch(changed_hours: DataFrame, _: str) -> None:
-        changed_hours.persist()
-        try:
+        with cached(changed_hours):
             load_or_merge(landing_monitor_table(lake), changed_hours, _PER_HOUR, Repeats.ABSENT)
-        finally:
-            changed_hours.unpersist()
 
     return start(lake, "landing_monitor", hourly_landings(streams), apply_batch, interval, "update")

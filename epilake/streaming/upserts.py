@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +17,18 @@ from epilake.operators.merge import MergeRule, Repeats
 from epilake.plans.bronze import PER_DAY, bronze_table, store_lines
 from epilake.plans.silver import refresh_silver, silver_table
 from epilake.plans.validation import validated
-from epilake.session import run_together
+from epilake.session import cached, run_together
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import load_or_merge
-from epilake.storage.partitioning import Partitioning, by_month
+from epilake.storage.partitioning import BY_MONTH, by_month
 from epilake.storage.table import Table
 from epilake.streaming.runner import start
 
-_WEEK_KEY = ("location_key", "week_start")
+_PER_WEEK = MergeRule(("location_key", "week_start"))
 _WEEKLY_SUMS = {"confirmed": "new_confirmed", "deceased": "new_deceased"}
 
 # A week that straddles two months stays whole, in the month of its Monday.
-_BY_MONTH_OF_WEEK = Partitioning(
-    "month", "date", ("date",), "trunc(trunc(date, 'week'), 'month')", ("location_key", "date")
-)
+_BY_MONTH_OF_WEEK = replace(BY_MONTH, expression="trunc(trunc(date, 'week'), 'month')")
 
 
 def upsert_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch: str) -> None:
@@ -65,8 +64,9 @@ def maintain_silver(
             upsert_lines(lake, feed, own, label)
             return bronze_table(lake, feed).read()
 
-        bronze = dict(zip(DATED_FEEDS, run_together(lake.spark, upsert, DATED_FEEDS)))
-        refresh_silver(silver_table(lake), bronze, batch.where(has_key()))
+        with cached(batch):
+            bronze = dict(zip(DATED_FEEDS, run_together(lake.spark, upsert, DATED_FEEDS)))
+            refresh_silver(silver_table(lake), bronze, batch.where(has_key()))
 
     lines = stack({feed.name: streams[feed] for feed in DATED_FEEDS}, "feed")
     return start(lake, "silver", lines, apply_batch, interval)
@@ -91,18 +91,22 @@ def maintain_weekly_totals(
     day_columns = EPIDEMIOLOGY.key_types | LINE_ORDER_TYPES | dict.fromkeys(counters, "bigint")
     days = lake.table("weekly_totals_days", day_columns, _BY_MONTH_OF_WEEK)
 
-    def apply_batch(batch: DataFrame, _: str) -> None:
-        store_lines(days, batch, EPIDEMIOLOGY, PER_DAY)
-        named_weeks = batch.select("location_key", week_start().alias("week_start")).distinct()
-        totals = (
+    def totals_named_by(batch: DataFrame) -> DataFrame:
+        weeks = batch.select("location_key", week_start().alias("week_start")).distinct()
+        return (
             days.read_partitions_of(batch)
             .groupBy("location_key", week_start().alias("week_start"))
             .agg(
                 F.count("*").alias("day_count"),
                 *(F.sum(counter).alias(name) for name, counter in _WEEKLY_SUMS.items()),
             )
-            .join(named_weeks, list(_WEEK_KEY), "left_semi")
+            .join(weeks, list(_PER_WEEK.keys), "left_semi")
         )
-        load_or_merge(weekly_totals_table(lake), totals, MergeRule(_WEEK_KEY), Repeats.ABSENT)
+
+    def apply_batch(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            store_lines(days, batch, EPIDEMIOLOGY, PER_DAY)
+            with cached(totals_named_by(batch)) as totals:
+                load_or_merge(weekly_totals_table(lake), totals, _PER_WEEK, Repeats.ABSENT)
 
     return start(lake, "weekly_totals", clean(lines, EPIDEMIOLOGY, counters), apply_batch, interval)

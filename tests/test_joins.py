@@ -51,7 +51,7 @@ def test_as_of_join_looks_back_but_not_ahead_or_across(spark):
     assert_rows(as_of_join(rows, known, ["key"], "day", "since"), expected)
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, how):
     rows = skewed(spark, "n", heavy_keys=[0, 1], seed=1)
     lookup = frame(spark, "key int, label int", [(key, -key) for key in range(0, 50, 2)])

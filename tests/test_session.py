@@ -3,16 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from epilake.session import (
-    CHECKPOINT_SETTING,
-    default_setting,
-    materialize,
-    run_together,
-    scratch_folder,
-)
+from epilake.session import CHECKPOINT_SETTING, materialize, run_together, scratch_folder
+from epilake.storage.tuning import table_settings
 from tests.support import assert_rows, settings
 
-SETTING = "spark.sql.files.maxRecordsPerFile"
+SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 
 def cluster_session(conf):
@@ -50,16 +45,16 @@ def test_jobs_run_at_once_and_all_end_before_a_failure_is_raised(spark):
     assert sorted(ended) == [0.5, 1]
 
 
-def test_a_default_lasts_until_its_last_block_ends(spark):
-    with default_setting(spark, SETTING, "5"):
-        with default_setting(spark, SETTING, "5"):
+def test_table_settings_last_until_their_last_block_ends(spark):
+    with table_settings(spark):
+        with table_settings(spark):
             pass
-        assert spark.conf.get(SETTING) == "5"
+        assert spark.conf.get(SETTING) == "8000"
     assert spark.conf.get(SETTING, None) is None
 
 
-def test_a_default_yields_to_the_user(spark):
+def test_table_settings_yield_to_the_user(spark):
     with settings(spark, {SETTING: "9"}):
-        with default_setting(spark, SETTING, "5"):
+        with table_settings(spark):
             assert spark.conf.get(SETTING) == "9"
         assert spark.conf.get(SETTING) == "9"

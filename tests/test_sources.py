@@ -59,5 +59,5 @@ def test_later_lines_win_when_a_file_is_split_among_tasks(spark, tmp_path):
 
 def test_cutting_files_into_blocks_changes_no_line(spark, awkward_archive):
     files = read_landed_files(spark, awkward_archive)
-    whole, cut = (data_lines(files, size).select("file_id", "line_no", "line") for size in (99, 2))
-    assert_same_table(cut, whole)
+    whole, cut = (data_lines(files, lines_per_block=size) for size in (99, 2))
+    assert_same_table(cut.drop("header", "fields"), whole.drop("header", "fields"))
