@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epilake.feeds import DAY_KEY, EPIDEMIOLOGY, MOBILITY
 from epilake.functions.days import shifted
 from epilake.functions.locations import parent
-from epilake.functions.values import ratio
+from epilake.functions.values import ratio, varies
 from epilake.sources.archive import read_current, read_populations
 
 _RETAIL = "mobility_retail_and_recreation"
@@ -53,7 +53,8 @@ def lagged_correlation(
     later = F.map_from_arrays(
         F.lit(list(lags)), F.array(*(shifted("new_confirmed", lag) for lag in lags))
     )
-    spread = F.stddev_pop(_RETAIL) * F.stddev_pop("cases")
+    both_vary = varies(_RETAIL) & varies("cases")
+    spread = F.when(both_vary, F.stddev_pop(_RETAIL) * F.stddev_pop("cases"))
     return (
         days.withColumn("later", later)
         .where(F.col(_RETAIL).isNotNull())

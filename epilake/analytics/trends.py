@@ -1,12 +1,12 @@
-"""A location's own series: filled totals, test positivity, fatality and growth."""
+"""A location's own series: filled totals, test positivity, fatality, growth and weekly rhythm."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epilake.feeds import EPIDEMIOLOGY
-from epilake.functions.days import by_day, month_start, shifted
+from epilake.functions.days import by_day, month_start, shifted, week_start
 from epilake.functions.values import all_present, ratio
 from epilake.sources.archive import read_current
 
@@ -55,6 +55,25 @@ def monthly_growth(cases: DataFrame, least_days: int = 10) -> DataFrame:
     )
 
 
+def weekday_factors(cases: DataFrame, least_weeks: int = 4) -> DataFrame:
+    """Per location and ISO weekday, its cases against an even seventh, over fully reported weeks.
+
+    Dividing a day's cases by its factor takes out the weekly rhythm of testing and reporting.
+    """
+    week = Window.partitionBy("location_key", week_start())
+    return (
+        cases.where("new_confirmed >= 0")
+        .withColumns({"days": F.count("*").over(week), "even": F.avg("new_confirmed").over(week)})
+        .where("days = 7")
+        .groupBy("location_key", (F.weekday("date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").cast("int").alias("week_count"),
+            ratio(F.sum("new_confirmed"), F.sum("even")).alias("factor"),
+        )
+        .where(F.col("week_count") >= least_weeks)
+    )
+
+
 def daily_panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's running case total, carried over holes for up to two weeks."""
     measure = "cumulative_confirmed"
@@ -72,6 +91,11 @@ def case_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(read_current(spark, data_dir, EPIDEMIOLOGY, ["new_confirmed"]))
 
 
+def case_weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each location over- or underreports its cases on each day of the week."""
+    return weekday_factors(read_current(spark, data_dir, EPIDEMIOLOGY, ["new_confirmed"]))
+
+
 def _paired_ratio(name: str, numerator: str, denominator: str) -> list[Column]:
     """Aggregates: a ratio of sums over the days that have both values, and their number."""
     both = all_present([numerator, denominator])

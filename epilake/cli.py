@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from epilake.feeds import DATED_FEEDS, FEEDS_BY_NAME
 from epilake.plans.bronze import load_feed, refresh_feeds
+from epilake.plans.file_loads import load_files
 from epilake.plans.full_run import run_all
 from epilake.plans.silver import LAYOUTS, bronze_names, build_silver, export_silver, silver_table
 from epilake.reports import REPORTS
@@ -32,9 +33,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one feed's deliveries into its bronze table."""
-    lake = _lake(spark, args)
+    lake, landing, feed = _lake(spark, args), _landing(args), FEEDS_BY_NAME[args.feed]
     log = RunLog(lake, args.run_id)
-    load_feed(lake, _landing(args), FEEDS_BY_NAME[args.feed], log, _deliveries(args))
+    if args.by_header:
+        load_files(lake, feed, landing.files(spark, feed, _deliveries(args)), log)
+    else:
+        load_feed(lake, landing, feed, log, _deliveries(args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -99,10 +103,13 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(run, logged, landing, silver, sink)
-    command(load, logged, landing).add_argument("feed", choices=FEEDS_BY_NAME)
     command(build, logged, silver)
     command(export, logged, silver, sink)
 
+    loading = command(load, logged, landing)
+    loading.add_argument("feed", choices=FEEDS_BY_NAME)
+    loading.add_argument("--by-header", action="store_true", help="let headers differ among files")
+
     refreshing = command(refresh, landing)
     refreshing.add_argument("--root", required=True, help="holds the tables bronze_<feed>")
     refreshing.add_argument("--feeds", nargs="+", choices=FEEDS_BY_NAME, default=FEEDS_BY_NAME)

@@ -84,6 +84,11 @@ def clipped(value: Column, lowest: float, highest: float | None = None) -> Colum
     return bounded.otherwise(value)
 
 
+def varies(name: str) -> Column:
+    """Aggregate: whether the values differ. A constant's variance need not round to zero."""
+    return F.min(name) < F.max(name)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, or null unless the denominator is above zero."""
     return F.when(denominator > 0, numerator / denominator)

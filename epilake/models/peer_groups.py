@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epilake.feeds import DEMOGRAPHICS, HEALTH
 from epilake.functions.development import HDI_CUTS, HDI_TIERS, older_share, tier
+from epilake.functions.values import varies
 from epilake.session import materialize
 from epilake.sources.archive import read_current
 
@@ -31,7 +32,7 @@ def group_peers(demographics: DataFrame, health: DataFrame, tolerance: float = 0
     """
     located = demographics.withColumn("older_share", older_share()).join(health, "location_key")
     points = materialize(located.select("location_key", *FEATURES).dropna(), "peer-features")
-    variances = points.agg(*map(F.var_pop, FEATURES)).first()
+    variances = points.agg(*(F.when(varies(name), F.var_pop(name)) for name in FEATURES)).first()
     weights = [1 / variance if variance else 0.0 for variance in variances]
 
     earlier, group, distance = F.lit(-1), tier(FEATURES[0], HDI_CUTS), F.lit(0.0)

@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.feeds import DATED_FEEDS, DAY_KEY, SILVER_MEASURES, Feed
+from epilake.feeds import DATED_FEEDS, DAY_KEY, DEMOGRAPHICS, HEALTH, SILVER_MEASURES, Feed
 from epilake.operators.cleaning import has_key
 from epilake.operators.frames import control_totals
 from epilake.operators.merge import ACTION, CHANGED, INSERTED, SAME
-from epilake.plans.silver import build_silver, refresh_silver, silver_table, wide_rows
+from epilake.plans.silver import (
+    build_silver,
+    refresh_silver,
+    silver_table,
+    wide_rows,
+    with_location_profile,
+)
 from epilake.session import scratch_folder
 from epilake.sources.archive import read_current, read_line_keys
 from epilake.sources.deliveries import ALL_DELIVERIES, HISTORY, Deliveries
@@ -85,6 +91,12 @@ def silver_warehouse_export(
     return sink.read(spark).groupBy("date").agg(row_count, confirmed, filled_cells)
 
 
+def silver_with_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six feeds in one table: silver, with each location's current demographics and health."""
+    demographics, health = (read_current(spark, data_dir, feed) for feed in (DEMOGRAPHICS, HEALTH))
+    return with_location_profile(wide_rows(_bronze_rows(spark, data_dir)), demographics, health)
+
+
 def _bronze_rows(
     spark: SparkSession, data_dir: str, deliveries: Deliveries = ALL_DELIVERIES
 ) -> dict[Feed, DataFrame]:

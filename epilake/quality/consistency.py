@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.feeds import AGE_BANDS, DAY_KEY, DEMOGRAPHICS, EPIDEMIOLOGY
+from epilake.feeds import (
+    AGE_BANDS,
+    DAY_KEY,
+    DEMOGRAPHICS,
+    EPIDEMIOLOGY,
+    HOSPITALIZATIONS,
+    VACCINATIONS,
+    VACCINE_MAKERS,
+    maker_measure,
+)
 from epilake.functions.days import by_day, day_span
 from epilake.functions.values import row_sum
+from epilake.operators.frames import stack
 from epilake.sources.archive import read_current
 
 METRICS = ("confirmed", "deceased", "recovered", "tested")
@@ -18,6 +30,22 @@ BREAKDOWNS = {
     "age": AGE_BANDS,
 }
 
+_TOTAL_DOSES = "cumulative_vaccine_doses_administered"
+
+# Measures that count a part of what another measure of their feed counts on the same day.
+PARTS_OF_WHOLES = {
+    HOSPITALIZATIONS: {
+        "current_intensive_care_patients": "current_hospitalized_patients",
+        "current_ventilator_patients": "current_intensive_care_patients",
+        "new_hospitalized_patients": "cumulative_hospitalized_patients",
+    },
+    VACCINATIONS: {
+        "cumulative_persons_fully_vaccinated": "cumulative_persons_vaccinated",
+        "cumulative_persons_vaccinated": _TOTAL_DOSES,
+        **{maker_measure(_TOTAL_DOSES, maker): _TOTAL_DOSES for maker in VACCINE_MAKERS},
+    },
+}
+
 
 def total_mismatches(epidemiology: DataFrame) -> DataFrame:
     """The days on which a running total moved by something other than its daily counter."""
@@ -50,6 +78,15 @@ def breakdown_mismatches(demographics: DataFrame, percent: float = 1) -> DataFra
     )
 
 
+def oversized_parts(rows: DataFrame, wholes: Mapping[str, str]) -> DataFrame:
+    """The days on which a measure exceeds the one that ``wholes`` says it is a part of."""
+    pairs = ", ".join(f"'{part}', {part}, '{whole}', {whole}" for part, whole in wholes.items())
+    compared = rows.selectExpr(
+        *DAY_KEY, f"stack({len(wholes)}, {pairs}) AS (part, part_value, whole, whole_value)"
+    )
+    return compared.where("part_value > whole_value")
+
+
 def spikes(
     epidemiology: DataFrame, baseline_days: int = 14, factor: float = 5, least_cases: int = 20
 ) -> DataFrame:
@@ -81,6 +118,15 @@ def demographics_consistency_check(spark: SparkSession, data_dir: str) -> DataFr
     return breakdown_mismatches(read_current(spark, data_dir, DEMOGRAPHICS))
 
 
+def part_whole_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible hospital and vaccination figures, such as more in intensive care than in hospital."""
+    found = {}
+    for feed, wholes in PARTS_OF_WHOLES.items():
+        measures = sorted({*wholes, *wholes.values()})
+        found[feed.name] = oversized_parts(read_current(spark, data_dir, feed, measures), wholes)
+    return stack(found, "feed")
+
+
 def reporting_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog dumps and negative corrections in each location's daily cases."""
     return spikes(read_current(spark, data_dir, EPIDEMIOLOGY, ["new_confirmed"]))

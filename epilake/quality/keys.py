@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.feeds import DEMOGRAPHICS, FEEDS, Feed
+from epilake.feeds import DEMOGRAPHICS, EPIDEMIOLOGY, FEEDS, LINE_ORDER, Feed
 from epilake.functions.locations import DECLARED_KEY_LENGTH, country, plain_form
-from epilake.sources.archive import read_line_keys
+from epilake.operators.cleaning import clean
+from epilake.operators.versions import newest
+from epilake.sources.archive import read_line_keys, read_lines
 
 
 def location_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,28 @@ def location_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_keys(rows: DataFrame, feed: Feed, audit: DataFrame) -> DataFrame:
+    """A feed's bronze rows under the keys that an audit suggests; ``sent_as`` keeps the old one.
+
+    Where a repaired row meets one that was spelled correctly, the newer line wins.
+    """
+    repairs = audit.where("suggested_key IS NOT NULL").select("location_key", "suggested_key")
+    repaired = rows.join(repairs, "location_key", "left").withColumns(
+        {
+            "location_key": F.coalesce("suggested_key", "location_key"),
+            "sent_as": F.when(F.col("suggested_key").isNotNull(), F.col("location_key")),
+        }
+    )
+    return newest(repaired.drop("suggested_key"), feed.keys)
+
+
+def epidemiology_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current epidemiology once misspelled keys are repaired, which closes gaps in their series."""
+    lines = clean(read_lines(spark, data_dir, EPIDEMIOLOGY), EPIDEMIOLOGY)
+    audit = location_key_audit(spark, data_dir)
+    return repair_keys(newest(lines, EPIDEMIOLOGY.keys), EPIDEMIOLOGY, audit).drop(*LINE_ORDER)
+
+
 def approx_heavy_locations(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
     """The locations and countries that send at least ``percent`` of a feed's lines.
 

@@ -51,6 +51,7 @@ _QUERIES = (
     trends.daily_panel_gap_fill,
     trends.positivity_and_fatality,
     trends.case_growth_fit,
+    trends.case_weekday_pattern,
     vaccination.vaccination_milestones,
     vaccination.vaccine_maker_share,
     vaccination.vaccination_as_of_join,
@@ -79,6 +80,7 @@ _QUERIES = (
     silver_replays.silver_wide_merge,
     silver_replays.silver_incremental_refresh,
     silver_replays.silver_warehouse_export,
+    silver_replays.silver_with_location_profile,
     table_replays.bronze_full_history_remerge,
     table_replays.merge_touched_partitions,
     table_replays.merge_fixed_schema,
@@ -87,12 +89,14 @@ _QUERIES = (
     ambiguity.merge_ambiguous_matches,
     consistency.cumulative_consistency_check,
     consistency.demographics_consistency_check,
+    consistency.part_whole_consistency_check,
     consistency.reporting_spikes,
     coverage.silver_join_coverage,
     coverage.silver_dropped_rows,
     files.csv_header_drift,
     files.csv_schema_inference,
     keys.location_key_audit,
+    keys.epidemiology_key_repair,
     keys.approx_heavy_locations,
     profile.feed_column_profile,
     profile.approx_reporting_locations,

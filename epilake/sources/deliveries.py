@@ -78,6 +78,24 @@ class Landing:
             lines = lines.withColumn("line_id", _position())
         return lines.withColumn("date", calendar_day("date")) if feed.dated else lines
 
+    def files(
+        self, spark: SparkSession, feed: Feed, deliveries: Deliveries = ALL_DELIVERIES
+    ) -> DataFrame:
+        """The feed's files, one row with the text of each, for loading them by their own headers.
+
+        This suits many small files with drifting headers. A file's id is the hash of its name.
+        """
+        texts = spark.read.schema("value string, delivery int").text(self.folder(feed), wholetext=True)
+        name = F.format_string(f"{feed.name}/delivery=%d/%s", "delivery", "_metadata.file_name")
+        return texts.where(deliveries.contain()).select(
+            F.xxhash64(name).alias("file_id"),
+            F.lit(feed.name).alias("feed"),
+            "delivery",
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            name.alias("file_name"),
+            F.col("value").alias("csv_text"),
+        )
+
 
 def _position() -> Column:
     """A number that grows down each file. Files of one delivery rank in a fixed, arbitrary order.

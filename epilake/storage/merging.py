@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
@@ -89,22 +89,16 @@ def merge_into(
         raise ValueError(f"the table at {table.path} is not partitioned by its keys {rule.keys}")
     finish_interrupted_merge(table.open())
 
-    counts = Observation()
-    merged = merge(table.read_partitions_of(batch), batch, rule, repeats).observe(
-        counts,
-        *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (INSERTED, CHANGED, SAME)),
-    )
+    named = table.partitioning.named_by(batch)
+    merged = table.partitioning.add_to(merge(table.read(named), batch, rule, repeats))
     staging = WorkFolder(table.spark, f"{table.path}/{_STAGING}")
     try:
-        with table_settings(table.spark):
-            merged.write.parquet(staging.path)
-    except Exception as error:
+        counts = _stage(merged, named, staging)
+    except Exception:
         staging.remove()
-        if found := re.search(rf"{AMBIGUOUS_MATCH} {{.*}}", str(error)):
-            raise AmbiguousMatchError(found.group()) from error
         raise
     staged = table.spark.read.schema(merged.schema).parquet(staging.path)
-    outcome = Outcome("merge", **counts.get, actions=staged if keep_actions else None)
+    outcome = Outcome("merge", **counts, actions=staged if keep_actions else None)
 
     if outcome.inserted or outcome.changed:
         staging.mark(_PENDING)
@@ -135,7 +129,28 @@ def finish_interrupted_merge(table: Table) -> None:
             staging.mark(_RECOVERED)
 
 
+def _stage(merged: DataFrame, named: Column, staging: Folder) -> dict[str, int]:
+    """Write the merged rows of the ``named`` partitions, and count their actions on the way."""
+    seen = Observation()
+    counted = merged.observe(
+        seen,
+        F.count_if(~named.eqNullSafe(True)).alias("strays"),
+        *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (INSERTED, CHANGED, SAME)),
+    )
+    try:
+        with table_settings(merged.sparkSession):
+            counted.write.parquet(staging.path)
+    except Exception as error:
+        if found := re.search(rf"{AMBIGUOUS_MATCH} {{.*}}", str(error)):
+            raise AmbiguousMatchError(found.group()) from error
+        raise
+    counts = dict(seen.get)
+    # Publishing a partition whose stored rows were not read would lose them.
+    if counts.pop("strays"):
+        raise ValueError("the batch changed between two reads; store it before merging it")
+    return counts
+
+
 def _publish(table: Table, staged: DataFrame) -> None:
-    layout = table.partitioning
-    differs = layout.named_by(staged.where(F.col(ACTION).isin(INSERTED, CHANGED)))
-    table.replace_partitions(layout.add_to(staged).where(differs))
+    differs = table.partitioning.named_by(staged.where(F.col(ACTION).isin(INSERTED, CHANGED)))
+    table.replace_partitions(staged.where(differs))

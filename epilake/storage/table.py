@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
@@ -44,6 +45,8 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no rows."""
+        if self.partitioning:
+            return Folder(self.spark, self.path).partition_column() is None
         return not self.exists() or self.read().isEmpty()
 
     def create(self) -> Table:
@@ -69,13 +72,14 @@ class Table:
         self.open()._refresh_catalog()
         return self.name
 
-    def read(self) -> DataFrame:
-        """The rows that the table has now."""
-        return self._scan().select(*self.columns)
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows that the table has now, in all partitions or those that a filter keeps."""
+        stored = self._scan() if partitions is None else self._scan().where(partitions)
+        return stored.select(*self.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions into which ``rows`` would go."""
-        return self._scan().where(self.partitioning.named_by(rows)).select(*self.columns)
+        return self.read(self.partitioning.named_by(rows))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows, schema and partitions. Returns the number of rows."""
@@ -117,8 +121,11 @@ class Table:
         if self.partitioning:
             rows, partition_by = self.partitioning.arrange(rows), [self.partitioning.column]
         counted = rows.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.format(self.file_format).partitionBy(*partition_by)
+        # Under the default id, a commit would also pick up the finished tasks of a killed write.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         with table_settings(rows.sparkSession):
-            yield counted.write.format(self.file_format).partitionBy(*partition_by)
+            yield writer
 
     def _scan(self) -> DataFrame:
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._stored_types().items())

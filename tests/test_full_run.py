@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from epilake.cli import main
-from epilake.feeds import EPIDEMIOLOGY, FEEDS, HEALTH, MOBILITY, SILVER_COLUMN_TYPES
+from epilake.feeds import DATED_FEEDS, EPIDEMIOLOGY, FEEDS, HEALTH, MOBILITY, SILVER_COLUMN_TYPES
 from epilake.plans.full_run import run_all, stored_totals
-from epilake.plans.silver import silver_table
+from epilake.plans.silver import silver_table, wide_rows
+from epilake.sources.archive import read_current
 from epilake.sources.deliveries import Landing
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.run_log import RunLog
@@ -81,6 +82,25 @@ def test_failures_stop_dependent_jobs_only_and_restarts_do_the_rest(spark, lake,
     assert_rows(stored_totals(lake, sink).where("filled_cells > 1"), [("silver", 1, 4), ("export", 1, 4)])
 
 
+def test_files_with_drifting_headers_load_by_header(spark, lake, tmp_path):
+    land(tmp_path, MOBILITY, 0, "A", 1)
+    drifted = f"note,{MOBILITY.measures[0]},location_key,date\r\nx,2,B,{DAY}\r\nx,3,cut off"
+    deliver(tmp_path, MOBILITY, 1).write_text(drifted)
+    tables = ["--database", lake.database, "--root", lake.root]
+    main(["load", "mobility", "--by-header", "--landing", str(tmp_path), *tables])
+    stored = spark.table(f"{lake.database}.bronze_mobility")
+    assert_rows(stored.select("location_key", MOBILITY.measures[0]), [("A", 1), ("B", 2)])
+    refused = spark.table(f"{lake.database}.quarantine_files")
+    assert_rows(refused.select("line_no", "reason"), [(3, "field_count")])
+
+
+def test_silver_refuses_bronze_tables_that_share_a_column(spark, empty_archive):
+    bronze = {feed: read_current(spark, empty_archive, feed) for feed in DATED_FEEDS}
+    bronze[MOBILITY] = bronze[MOBILITY].withColumnRenamed("mobility_parks", "new_tested")
+    with pytest.raises(ValueError, match="new_tested"):
+        wide_rows(bronze)
+
+
 def test_report_command_writes_to_any_sink(spark, small_archive, tmp_path):
     sink = ["--format", "json", "--option", f"path={tmp_path / 'late'}"]
     main(["report", "late_arrival_report", "--archive", small_archive, *sink])

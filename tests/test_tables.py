@@ -11,7 +11,13 @@ from epilake.operators.merge import MergeRule
 from epilake.plans.declared_tables import append_fitting, declared_table
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import AmbiguousMatchError, append_new, load_or_merge, merge_into
-from epilake.storage.partitioning import BY_DATE, BY_LOCATION, BY_MONTH, by_location_bucket
+from epilake.storage.partitioning import (
+    BY_DATE,
+    BY_LOCATION,
+    BY_LOCATION_BUCKET,
+    BY_MONTH,
+    Partitioning,
+)
 from epilake.storage.table import MissingTableError, Table
 from tests.support import assert_rows, frame, settings
 
@@ -89,7 +95,22 @@ def test_a_stop_that_loses_whole_partitions_is_made_good(table, rows, monkeypatc
     assert_rows(table.read(), [("A", JAN, 8), ("A", FEB, 10), ("B", FEB, 3), ("C", MAR, 0)])
 
 
-@pytest.mark.parametrize("layout", [BY_MONTH, BY_LOCATION, by_location_bucket(3)])
+def test_files_of_a_killed_write_are_not_committed_by_the_next(table, rows):
+    leftover = Path(table.path, "_temporary", "0", "task_202101050000_0000_m_000000", f"date={JAN}")
+    shutil.copytree(Path(table.path, f"date={JAN}"), leftover)
+    table.append(rows(("A", MAR, 4)))
+    assert_rows(table.read(), [*STORED, ("A", MAR, 4)])
+
+
+def test_a_batch_that_changes_between_reads_cannot_empty_a_partition(table, rows, monkeypatch):
+    first_read = BY_DATE.named_by(rows(("C", JAN, 0)))
+    monkeypatch.setattr(Partitioning, "named_by", lambda *_: first_read)
+    with pytest.raises(ValueError, match="changed between two reads"):
+        merge_into(table, rows(("C", FEB, 0)), RULE)
+    assert_rows(table.read(), STORED)
+
+
+@pytest.mark.parametrize("layout", [BY_MONTH, BY_LOCATION, BY_LOCATION_BUCKET])
 def test_every_layout_keeps_odd_keys_exact(spark, lake, rows, layout):
     keys = ["NA", "007", " A", "a/b=c%", "É_ü", "null"]
     table = lake.table("panel", COLUMNS, layout)
