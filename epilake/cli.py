@@ -1,4 +1,4 @@
-"""The command line: ``python -m epilake <command>``, or this package's ``__main__.py`` submitted."""
+"""The command line: ``python -m epilake <command>``, or ``__main__.py`` under spark-submit."""
 
 from __future__ import annotations
 

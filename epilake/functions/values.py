@@ -85,7 +85,7 @@ def clipped(value: Column, lowest: float, highest: float | None = None) -> Colum
 
 
 def varies(name: str) -> Column:
-    """Aggregate: whether the values differ. A constant's variance need not round to zero."""
+    """Aggregate: whether the values differ. A constant's computed variance may not be zero."""
     return F.min(name) < F.max(name)
 
 

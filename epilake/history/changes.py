@@ -18,7 +18,7 @@ from epilake.sources.archive import read_lines
 
 
 def revisions(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per key and delivery that brought new values: the structs ``values`` and ``previous``.
+    """Per key and delivery that brought something new, the structs ``values`` and ``previous``.
 
     ``previous`` is null in a key's first delivery. Lines that are sent again unchanged give no row.
     """
@@ -64,8 +64,9 @@ def known_at(lines: DataFrame, feed: Feed, moment: datetime) -> DataFrame:
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each epidemiology delivery really inserted or changed, for downstream consumers."""
-    counters = EPIDEMIOLOGY.measures
-    differing = " + ".join(f"int(values.{name} IS DISTINCT FROM previous.{name})" for name in counters)
+    differing = " + ".join(
+        f"int(values.{name} IS DISTINCT FROM previous.{name})" for name in EPIDEMIOLOGY.measures
+    )
     return revisions(read_lines(spark, data_dir, EPIDEMIOLOGY), EPIDEMIOLOGY).selectExpr(
         *EPIDEMIOLOGY.keys,
         "delivery",
@@ -84,7 +85,7 @@ def demographics_version_history(spark: SparkSession, data_dir: str) -> DataFram
 def bronze_as_of_time(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2021, 4, 13)
 ) -> DataFrame:
-    """The hospitalizations table as it was known at a past moment, with rows revised since marked."""
+    """Hospitalizations as they were known at a past moment, marking the rows revised since."""
     return known_at(read_lines(spark, data_dir, HOSPITALIZATIONS), HOSPITALIZATIONS, moment)
 
 

@@ -31,7 +31,7 @@ _MOMENTS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y
 
 
 def impute_life_expectancy(demographics: DataFrame, health: DataFrame) -> DataFrame:
-    """Per location its ``reported`` value, an ``estimate``, and whichever exists as ``completed``."""
+    """Per location the ``reported`` value and an ``estimate``; ``completed`` prefers the first."""
     indicators = {
         _PRIOR: F.lit(0.0),
         "human_development_index": F.col("human_development_index"),

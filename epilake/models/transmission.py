@@ -39,7 +39,7 @@ _LEAST_REPORTED_WEIGHT = 0.6
 
 @dataclass(frozen=True)
 class Assumptions:
-    """What the data cannot tell about the disease. Times are in days, delays after a case report."""
+    """What the data cannot tell. Times are in days, and delays count from the case report."""
 
     generation_mean: float = 5.0
     generation_deviation: float = 2.0
@@ -72,11 +72,11 @@ def fit_transmission(
     """
     evidence = _weekly_evidence(_pressures(days, assumed))
     prior_rate = assumed.prior_mean / assumed.prior_deviation**2
-    dispersion = F.col("dispersion")
+    observed, dispersion = F.col("observed"), F.col("dispersion")
     weeks = evidence.groupBy("location_key", "week_start").agg(
-        (assumed.prior_mean * prior_rate + F.sum(F.col("observed") / dispersion)).alias("shape"),
+        (assumed.prior_mean * prior_rate + F.sum(observed / dispersion)).alias("shape"),
         (prior_rate + F.sum(F.col("pressure") / dispersion)).alias("rate"),
-        *(F.max(F.when(F.col("signal") == name, F.col("observed"))).alias(name) for name in _SIGNALS),
+        *(F.max(F.when(F.col("signal") == name, observed)).alias(name) for name in _SIGNALS),
         *(F.min(name).alias(name) for name in (_CASES_SO_FAR, _VACCINATED)),
     )
     tail = (1 - assumed.credible_level) / 2
@@ -122,6 +122,7 @@ def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
     weights = f"array({', '.join(f'{weight}D' for weight in assumed.generation_weights())})"
     series = "OVER (PARTITION BY location_key, signal ORDER BY date)"
     lags = range(1, assumed.longest_generation + 1)
+    distances = {n: f"datediff(date, lag(date, {n}) {series})" for n in lags}
     lagged = counts.selectExpr(
         "location_key",
         "signal",
@@ -129,7 +130,7 @@ def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
         "observed",
         *(f"last({name}, true) {series} AS {name}" for name in (_CASES_SO_FAR, _VACCINATED)),
         *(f"lag(observed, {n}) {series} AS count_{n}" for n in lags),
-        *(f"get({weights}, datediff(date, lag(date, {n}) {series}) - 1) AS weight_{n}" for n in lags),
+        *(f"get({weights}, {distance} - 1) AS weight_{n}" for n, distance in distances.items()),
     )
     weighted = F.expr(" + ".join(f"coalesce(weight_{n} * count_{n}, 0)" for n in lags))
     reported = F.expr(" + ".join(f"coalesce(weight_{n}, 0)" for n in lags))

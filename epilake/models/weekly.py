@@ -62,8 +62,8 @@ def forecast_admissions(
 
     past, coming = _split(weeks, features, previous.isNotNull(), cutoff)
     change = fit_linear(past, list(features), F.log1p("actual") - F.log1p(previous))
-    forecast = clipped(F.expm1(F.log1p(previous) + change), 0.0)
-    return coming.select("location_key", "week_start", previous, "actual", forecast.alias("forecast"))
+    forecast = clipped(F.expm1(F.log1p(previous) + change), 0.0).alias("forecast")
+    return coming.select("location_key", "week_start", "previous", "actual", forecast)
 
 
 def predict_surges(
@@ -97,9 +97,9 @@ def predict_surges(
         features[f"change_{name}"] = clipped((F.col(name) - before(name)) / 100, -1.0, 1.0)
 
     past, coming = _split(weeks, features, previous >= least_cases, cutoff)
-    surged = 5 * F.col("actual") > 6 * previous
+    surged = (5 * F.col("actual") > 6 * previous).alias("surged")
     probability = fit_logistic(past, list(features), surged).alias("probability")
-    return coming.select("location_key", "week_start", previous, surged.alias("surged"), probability)
+    return coming.select("location_key", "week_start", "previous", surged, probability)
 
 
 def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

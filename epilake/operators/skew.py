@@ -35,8 +35,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, whatever the size of the lookup.
 
-    ``spread_by`` names columns that vary among the rows of a key. ``key_counts`` may give each key's
-    ``count``, if the caller has a cheaper way to it. An estimate will do: it affects only balance.
+    ``spread_by`` names columns that vary among the rows of a key. ``key_counts`` may give each
+    key's ``count``, if the caller has a cheaper way to it. It affects only the balance.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of the joins {_LOOKUP_KINDS}, not {how!r}")

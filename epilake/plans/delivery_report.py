@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epilake.feeds import DAY_KEY, FEEDS, Feed
 from epilake.operators.cleaning import has_key
-from epilake.operators.frames import stack, total
+from epilake.operators.frames import stack, total, union_all
 from epilake.session import materialize
 from epilake.sources.archive import read_lines
 from epilake.storage.lakehouse import Lakehouse
@@ -48,22 +48,20 @@ def account_for_deliveries(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         .groupBy("feed", *DAY_KEY)
         .agg(F.collect_set("delivery").alias("sent_in"))
         .selectExpr("feed", "explode(sent_in) AS delivery", "array_min(sent_in) AS first")
-        .selectExpr(
-            "feed", "delivery", "int(delivery = first) AS inserted", "int(delivery > first) AS updated"
-        )
+        .withColumn("inserted", F.expr("int(delivery = first)"))
+        .withColumn("updated", 1 - F.col("inserted"))
     )
-    counts = (
-        line_facts.unionByName(key_facts, allowMissingColumns=True)
+    counts = [total(name).alias(name) for name in ("rows_in", "quarantined", "inserted", "updated")]
+    so_far = Window.partitionBy("feed").orderBy("delivery")
+    return (
+        union_all([line_facts, key_facts])
         .groupBy("feed", "delivery")
-        .agg(*(total(name).alias(name) for name in ("rows_in", "quarantined", "inserted", "updated")))
-        .withColumn("rows_after", F.sum("inserted").over(Window.partitionBy("feed").orderBy("delivery")))
+        .agg(*counts)
+        .withColumn("rows_after", F.sum("inserted").over(so_far))
+        .withColumn("load_mode", F.expr("if(rows_after = inserted, 'full', 'merge')"))
+        .withColumn("superseded", F.expr("rows_in - quarantined - inserted - updated"))
+        .select(*_ACCOUNT_COLUMNS)
     )
-    return counts.withColumns(
-        {
-            "load_mode": F.expr("if(rows_after = inserted, 'full', 'merge')"),
-            "superseded": F.expr("rows_in - quarantined - inserted - updated"),
-        }
-    ).select(*_ACCOUNT_COLUMNS)
 
 
 def report_deliveries(lake: Lakehouse, feeds: Mapping[Feed, DataFrame]) -> Table:

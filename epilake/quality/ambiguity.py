@@ -33,7 +33,7 @@ def lines_of_repeated_keys(lines: DataFrame) -> DataFrame:
 
 
 def ambiguous_keys(lines: DataFrame) -> DataFrame:
-    """Per feed and delivery, the keys that come more than once after an earlier delivery had them."""
+    """Per feed and delivery, the repeated keys that an earlier delivery has already stored."""
     first_delivery = F.min("delivery").over(Window.partitionBy(*_FEED_KEY))
     return (
         lines.groupBy(*_INCOMING_KEY)

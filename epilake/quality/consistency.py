@@ -119,7 +119,7 @@ def demographics_consistency_check(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def part_whole_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible hospital and vaccination figures, such as more in intensive care than in hospital."""
+    """Impossible hospital and vaccination figures, such as more people vaccinated than doses."""
     found = {}
     for feed, wholes in PARTS_OF_WHOLES.items():
         measures = sorted({*wholes, *wholes.values()})

@@ -65,14 +65,10 @@ def silver_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _days_per_month(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     """Per location and month, one column for each feed with the bits of the days that it has."""
+    own_day = {f.name: F.when(F.col("feed") == f.name, day_bit()).otherwise(0) for f in feeds}
     return (
         read_line_keys(spark, data_dir, feeds)
         .where(has_key())
         .groupBy("location_key", month_start().alias("month_start"))
-        .agg(
-            *(
-                F.bit_or(F.when(F.col("feed") == feed.name, day_bit()).otherwise(0)).alias(feed.name)
-                for feed in feeds
-            )
-        )
+        .agg(*(F.bit_or(bit).alias(name) for name, bit in own_day.items()))
     )

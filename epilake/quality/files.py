@@ -48,7 +48,8 @@ def header_problems(files: DataFrame) -> DataFrame:
     blocks_load = (F.col("problem") == "missing") & F.col("column_name").isin(*DAY_KEY)
     return (
         headers.select("*", F.explode(problems).alias("problem", "affected"))
-        .select("file_id", F.explode("affected").alias("column_name"), "problem", "feed", "file_name")
+        .withColumn("column_name", F.explode("affected"))
+        .select("file_id", "column_name", "problem", "feed", "file_name")
         .withColumn("blocks_load", blocks_load)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epilake.feeds import DATED_FEEDS, DAY_KEY, FEEDS, Feed
 from epilake.functions.days import month_start
 from epilake.operators.cleaning import has_key, typed_measures
-from epilake.operators.frames import labels, stack, total
+from epilake.operators.frames import labels, stack, total, union_all
 from epilake.sources.archive import read_line_keys, read_lines
 
 # 2^15 registers give a standard error of 0.6 percent.
@@ -23,14 +23,14 @@ def profile_measures(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     All figures come from one table of value frequencies, which combines before its shuffle.
     """
     spark = next(iter(feeds.values())).sparkSession
-    frequencies = stack({feed.name: _frequencies(rows, feed) for feed, rows in feeds.items()}, "feed")
+    frequencies = stack({f.name: _frequencies(lines, f) for f, lines in feeds.items()}, "feed")
     every_measure = stack({f.name: labels(spark, "measure", f.measures) for f in feeds}, "feed")
 
     def lines_where(condition: str) -> Column:
         return total(F.when(F.expr(condition), F.col("lines")))
 
     return (
-        frequencies.unionByName(every_measure, allowMissingColumns=True)
+        union_all([frequencies, every_measure])
         .groupBy("feed", "measure")
         .agg(
             total("lines").alias("line_count"),

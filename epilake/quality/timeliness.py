@@ -43,7 +43,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after: int = 14
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and location, the span it has reported on and how far it lags the feed's last day."""
+    """Per feed and location, the span that it covers and how far it lags the feed's last day."""
     lines = _plausible_lines(spark, data_dir)
     locations = (
         lines.groupBy("feed", "location_key", month_start())

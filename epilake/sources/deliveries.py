@@ -85,7 +85,8 @@ class Landing:
 
         This suits many small files with drifting headers. A file's id is the hash of its name.
         """
-        texts = spark.read.schema("value string, delivery int").text(self.folder(feed), wholetext=True)
+        reader = spark.read.schema("value string, delivery int")
+        texts = reader.text(self.folder(feed), wholetext=True)
         name = F.format_string(f"{feed.name}/delivery=%d/%s", "delivery", "_metadata.file_name")
         return texts.where(deliveries.contain()).select(
             F.xxhash64(name).alias("file_id"),

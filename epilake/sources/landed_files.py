@@ -106,7 +106,8 @@ def named_fields(lines: DataFrame) -> DataFrame:
 def measure_fields(checked: DataFrame) -> DataFrame:
     """One row per non-empty measure of the accepted lines, and whether it ``is_number``."""
     counts = F.col("feed").isin([feed.name for feed in FEEDS if feed.measure_type == "bigint"])
-    is_counter, is_decimal = (values.matches("raw_text", p) for p in (values.COUNTER, values.DECIMAL))
+    is_counter = values.matches("raw_text", values.COUNTER)
+    is_decimal = values.matches("raw_text", values.DECIMAL)
     return (
         named_fields(checked.where("reason IS NULL"))
         .where((F.col("raw_text") != "") & ~F.col("column_name").isin(*DAY_KEY))

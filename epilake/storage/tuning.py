@@ -1,4 +1,4 @@
-"""Settings that suit wide, finely partitioned tables, in force only while one is read or written."""
+"""Settings for wide, finely partitioned tables, in force only while one is read or written."""
 
 from __future__ import annotations
 

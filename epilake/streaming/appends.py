@@ -64,8 +64,8 @@ def drop_resent_lines(
 
 def bed_alerts_table(lake: Lakehouse) -> Table:
     """The hospital reports that raised an alert, with the share of beds in use."""
-    columns = {"line_id": "bigint", **HOSPITALIZATIONS.key_types}
-    return lake.table("bed_alerts", columns | {_PATIENTS: "bigint", "occupancy": "double"}, BY_MONTH)
+    columns = {"line_id": "bigint", **HOSPITALIZATIONS.key_types, _PATIENTS: "bigint"}
+    return lake.table("bed_alerts", columns | {"occupancy": "double"}, BY_MONTH)
 
 
 def raise_bed_alerts(

@@ -31,7 +31,8 @@ _SERIES_KEYS = ["NA", "NA_A", "NA_B", "NA_B_1", "NA_B_2", "Q_X_1", "Q_X_1_deep_d
 _STRAY_KEYS = [None, "", " ", "na_a", " NA_A", "NA_A ", "NA-A", "_", "_A", "__A", "NA_", "NA__B"]
 _STRAY_KEYS += ["null", "007", 'a,"b"', "a\\", "a\nb", "😀😀😀😀😀😀😀😀😀😀", "ten chars  ", "\tNA"]
 _STRAY_KEYS += ["a\rb", "a\r\nb", "NA\r", "#NA", '""']
-_STRAY_DAYS = [None, date(21, 1, 5), date(2012, 1, 15), date(2031, 3, 4), date(2020, 12, 31), date(2021, 3, 14)]
+_STRAY_DAYS = [None, date(21, 1, 5), date(2012, 1, 15), date(2031, 3, 4), date(2020, 12, 31)]
+_STRAY_DAYS += [date(2021, 3, 14)]
 _DELIVERIES = [-1, 0, 0, 0, 1, 2, 4, 5]
 _JUNK = ["", " 7", "7 ", "7\n", "+7", "1e3", "1,204", "12.5", "12.00", "٣", "NaN", "-", "9" * 13]
 _JUNK += ["-0", "007", "-12.0", "9" * 12, ".5", "5."]

@@ -17,7 +17,8 @@ def archive(request):
 def test_distinct_counts_are_within_five_percent(spark, archive):
     exact = run_sql(archive, load_sql("epilake.quality", "exact_reporting_locations")).to_pandas()
     estimated = approx_reporting_locations(spark, archive).toPandas()
-    exact, estimated = (rows.set_index(["feed", "period"]).sort_index() for rows in (exact, estimated))
+    exact = exact.set_index(["feed", "period"]).sort_index()
+    estimated = estimated.set_index(["feed", "period"]).sort_index()
     assert estimated.line_count.equals(exact.line_count)
     np.testing.assert_allclose(estimated, exact, rtol=0.05)
 

@@ -79,7 +79,8 @@ def test_failures_stop_dependent_jobs_only_and_restarts_do_the_rest(spark, lake,
     assert [status for status, _ in last.values()] == ["succeeded"] * (len(FEEDS) + 2)
     assert last["load_epidemiology"] == first["load_epidemiology"]
     assert RunLog(lake).alerts().count() == 3
-    assert_rows(stored_totals(lake, sink).where("filled_cells > 1"), [("silver", 1, 4), ("export", 1, 4)])
+    bronze_totals = [(feed.name, 1, 1) for feed in DATED_FEEDS]
+    assert_rows(stored_totals(lake, sink), [*bronze_totals, ("silver", 1, 4), ("export", 1, 4)])
 
 
 def test_files_with_drifting_headers_load_by_header(spark, lake, tmp_path):

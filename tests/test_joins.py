@@ -45,7 +45,8 @@ def test_chain_refuses_a_shared_column(spark):
 
 def test_as_of_join_looks_back_but_not_ahead_or_across(spark):
     rows = frame(spark, "key string, day int", [("a", 1), ("a", 2), ("a", 99), ("b", 5), (None, 5)])
-    known = frame(spark, "key string, since int, n int", [("a", 2, 20), ("a", 3, None), (None, 1, 7)])
+    events = [("a", 2, 20), ("a", 3, None), (None, 1, 7)]
+    known = frame(spark, "key string, since int, n int", events)
     expected = [("a", 1, None, None), ("a", 2, 2, 20), ("a", 99, 3, None)]
     expected += [("b", 5, None, None), (None, 5, None, None)]
     assert_rows(as_of_join(rows, known, ["key"], "day", "since"), expected)

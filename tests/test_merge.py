@@ -84,7 +84,8 @@ def test_choosing_the_newest_needs_a_version(merged):
 def test_random_raw_batches_against_nested_loops(merged, seed):
     chance = random.Random(seed)
     keys = [None, "", *"abcdefghijklmnopqrst"]
-    rows = [(chance.choice(keys), a, chance.choice([None, 1])) for a in chance.sample(range(99), 60)]
+    versions = chance.sample(range(99), 60)
+    rows = [(chance.choice(keys), version, chance.choice([None, 1])) for version in versions]
     target, source = rows[:15], rows[15:]
 
     def matches(row, others):

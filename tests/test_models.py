@@ -29,8 +29,8 @@ def checked(result, archive, statement):
 def test_admissions_forecast_beats_repeating_last_week(spark, large_archive):
     result = weekly.admissions_forecast(spark, large_archive)
     rows = checked(result, large_archive, "weekly_admissions").dropna(subset="actual")
-    model, naive = (np.abs(np.log1p(rows[n]) - np.log1p(rows.actual)) for n in ("forecast", "previous"))
-    assert model.mean() <= 0.9 * naive.mean()
+    errors = np.log1p(rows[["forecast", "previous"]]).sub(np.log1p(rows.actual), axis=0).abs()
+    assert errors.forecast.mean() <= 0.9 * errors.previous.mean()
 
 
 def test_surge_probabilities_rank_held_out_weeks(spark, large_archive):
@@ -56,14 +56,12 @@ def test_weekly_predictions_stay_in_range_on_awkward_feeds(spark, awkward_archiv
         (weekly.predict_surges, (EPIDEMIOLOGY, MOBILITY), "probability"),
     ],
 )
-def test_a_prediction_is_the_same_without_its_future(spark, small_archive, model, feeds, prediction):
+def test_a_prediction_does_not_use_its_future(spark, small_archive, model, feeds, prediction):
     week = weekly.TRAINING_CUTOFF + timedelta(weeks=1)
     whole = [read_current(spark, small_archive, feed) for feed in feeds]
     past = [rows.where(F.col("date") < week) for rows in whole]
-    with_future, without = (
-        dict(model(*rows).where(F.col("week_start") == week).select("location_key", prediction).collect())
-        for rows in (whole, past)
-    )
+    predicted = (model(*rows).where(F.col("week_start") == week) for rows in (whole, past))
+    with_future, without = (dict(p.select("location_key", prediction).collect()) for p in predicted)
     assert with_future and without == pytest.approx(with_future, rel=1e-6)
 
 
@@ -106,8 +104,11 @@ def test_life_expectancy_is_estimated_well_out_of_fold(spark, small_archive):
 def test_an_estimate_ignores_the_location_s_own_value(spark, awkward_archive):
     people, health = (read_current(spark, awkward_archive, feed) for feed in (DEMOGRAPHICS, HEALTH))
     own = F.col("location_key") == "NA_B"
-    altered = health.withColumn("life_expectancy", F.when(own, 1e6).otherwise(health.life_expectancy))
-    before, after = (impute_life_expectancy(people, h).where(own).first() for h in (health, altered))
+    altered = F.when(own, 1e6).otherwise(F.col("life_expectancy"))
+    before, after = (
+        impute_life_expectancy(people, rows).where(own).first()
+        for rows in (health, health.withColumn("life_expectancy", altered))
+    )
     assert after.reported == 1e6 and after.estimate == pytest.approx(before.estimate, rel=1e-12)
 
 

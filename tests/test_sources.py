@@ -48,7 +48,10 @@ def test_other_deliveries_are_not_opened(spark, tmp_path):
 def test_later_lines_win_when_a_file_is_split_among_tasks(spark, tmp_path):
     sent = [{"date": DAY, "location_key": "A", "new_confirmed": n} for n in range(2_000)]
     deliver(tmp_path, EPIDEMIOLOGY, 0, *sent)
-    small_splits = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with settings(spark, small_splits):
         lines = Landing(str(tmp_path)).read(spark, EPIDEMIOLOGY)
         assert lines.rdd.getNumPartitions() > 10

@@ -144,8 +144,9 @@ def test_writes_ignore_the_overwrite_mode_of_the_session(spark, table, rows, mod
 
 
 def test_an_empty_catalog_is_rebuilt_from_the_files(spark, lake, table):
-    reopened = Lakehouse(spark, f"{lake.database}_again", lake.root).table("panel", COLUMNS, BY_DATE)
-    assert_rows(spark.table(reopened.open().name).select(*COLUMNS), STORED)
+    elsewhere = Lakehouse(spark, f"{lake.database}_again", lake.root)
+    reopened = elsewhere.table("panel", COLUMNS, BY_DATE).open()
+    assert_rows(spark.table(reopened.name).select(*COLUMNS), STORED)
 
 
 def test_mistaken_layouts_are_refused(lake, table, rows):
