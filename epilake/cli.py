@@ -27,8 +27,15 @@ from epilake.streaming.upserts import maintain_silver
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load all six feeds, build silver and export it."""
     lake = _lake(spark, args)
-    log, silver = RunLog(lake, args.run_id), _silver(lake, args)
-    run_all(lake, _landing(args), _sink(args), log, _deliveries(args), silver=silver)
+    run_all(
+        lake,
+        _landing(args),
+        _sink(args),
+        RunLog(lake, args.run_id),
+        _deliveries(args),
+        silver=_silver(lake, args),
+        incremental=args.incremental,
+    )
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +109,9 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(run, logged, landing, silver, sink)
+    running = command(run, logged, landing, silver, sink)
+    running.add_argument("--incremental", action="store_true", help="rebuild only this run's keys")
+
     command(build, logged, silver)
     command(export, logged, silver, sink)
 

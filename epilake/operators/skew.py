@@ -43,7 +43,8 @@ def lookup_join(
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
     heavy = _heavy_keys(key_counts, keys, slice_rows)
-    sliced = _slice(rows, heavy, keys, F.xxhash64(*spread_by), "_slice")
+    # The partition id keeps identical rows as spread out as they came, and survives a retry.
+    sliced = _slice(rows, heavy, keys, F.xxhash64(*spread_by, F.spark_partition_id()), "_slice")
     copied = _copy(lookup, heavy, keys, "_slice")
     return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
 

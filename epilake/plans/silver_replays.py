@@ -113,7 +113,7 @@ def _build(
     try:
         for feed, name in names.items():
             bronze[feed].createOrReplaceTempView(name)
-        return build_silver(silver, names, RunLog(lake), keep_actions)
+        return build_silver(silver, names, RunLog(lake), keep_actions=keep_actions)
     finally:
         for name in names.values():
             lake.spark.catalog.dropTempView(name)

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from epilake.tuning import table_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -58,7 +60,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
     try:
-        yield rows.persist()
+        with table_settings(rows.sparkSession):
+            yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -28,7 +28,7 @@ from epilake.operators.merge import (
 )
 from epilake.storage.files import Folder, WorkFolder
 from epilake.storage.table import Table
-from epilake.storage.tuning import table_settings
+from epilake.tuning import table_settings
 
 _STAGING = ".merges"
 _PENDING = "_PENDING"

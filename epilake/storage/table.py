@@ -14,7 +14,7 @@ from epilake.functions.values import quoted
 from epilake.operators.constraints import Required
 from epilake.storage.files import Folder
 from epilake.storage.partitioning import Partitioning
-from epilake.storage.tuning import table_settings
+from epilake.tuning import table_settings
 
 
 class MissingTableError(FileNotFoundError):

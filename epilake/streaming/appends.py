@@ -32,17 +32,23 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the valid lines of a feed's files as they land, and quarantine their defects.
 
-    The state store remembers one id per file, so a file that lands again is not loaded again.
+    A ledger records which batch loaded which file, so a file that lands again is passed over. A
+    batch that is repeated ignores its own entries and replaces what it wrote before.
     """
+    ledger = lake.table(f"{feed.name}_files", {"file_id": "bigint", "batch": "string"}, BY_BATCH)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        with cached(checked_lines(batch)) as checked:
+        loaded = ledger.create().read(F.col("batch") != label)
+        unseen = batch.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
+        with cached(checked_lines(unseen)) as checked:
             lines = typed_lines(checked, feed).withColumn("batch", F.lit(label))
             file_lines_table(lake, feed).create().replace_partitions(lines)
             quarantine_defects(lake, checked, label)
+            entries = checked.select("file_id").distinct().withColumn("batch", F.lit(label))
+            ledger.replace_partitions(entries)
 
-    unseen = files.where(F.col("feed") == feed.name).dropDuplicates(["file_id"])
-    return start(lake, f"{feed.name}_files", unseen, apply_batch, interval)
+    own_files = files.where(F.col("feed") == feed.name)
+    return start(lake, f"{feed.name}_files", own_files, apply_batch, interval)
 
 
 def distinct_reports_table(lake: Lakehouse, feed: Feed) -> Table:

@@ -31,6 +31,8 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # The JVM would interpret longer generated methods, which thirty columns are enough for.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Otherwise a small cached batch keeps one partition for each task of its shuffle.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
 
 

@@ -12,6 +12,9 @@ from epilake.session import CHECKPOINT_SETTING, build_session
 from epilake.storage.lakehouse import Lakehouse
 from tests.archives import awkward_tables, write_archive
 
+# Thousands of tiny queries gain nothing from the optimizing compiler, but fill its code cache.
+MANY_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": MANY_SHORT_QUERIES,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

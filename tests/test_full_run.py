@@ -48,6 +48,13 @@ def test_commands_take_deliveries_to_the_export(spark, lake, tmp_path):
     assert_rows(spark.read.parquet(export).select(SHOWN), [("NA", 1, None), ("B", 2, 5)])
     assert Path(silver_table(lake).path, "location_key=B").is_dir()
 
+    land(tmp_path, MOBILITY, 2, "B", 6)
+    latest = ["--first-delivery", "2", "--incremental", "--run-id", "latest"]
+    main(["run", *tables, *landing, *sink, *latest])
+    assert_rows(spark.read.parquet(export).select(SHOWN), [("NA", 1, None), ("B", 2, 6)])
+    rebuilt = RunLog(lake).reports().where("run_id = 'latest' AND job = 'build_silver'")
+    assert rebuilt.first().rows_in == 1
+
 
 def test_failures_stop_dependent_jobs_only_and_restarts_do_the_rest(spark, lake, tmp_path):
     files = {feed: land(tmp_path, feed, 0, "A", 1) for feed in FEEDS}

@@ -75,4 +75,7 @@ def test_a_heavy_key_is_spread_over_tasks(spark):
         assert largest_task_share(rows.join(copies, "key")) == 1
         looked_up = lookup_join(rows, copies.limit(1), ["key"], ["n"], slice_rows=5)
         assert largest_task_share(looked_up) < 0.3
+        identical = spark.range(0, 400, 1, 100).select(F.pmod("id", F.lit(1)).alias("key"))
+        looked_up = lookup_join(identical, copies.limit(1), ["key"], ["key"], slice_rows=2)
+        assert largest_task_share(looked_up) < 0.3
         assert largest_task_share(fanout_left_join(rows.limit(1), copies, ["key"], 5)) < 0.3

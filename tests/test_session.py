@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from epilake.session import CHECKPOINT_SETTING, materialize, run_together, scratch_folder
-from epilake.storage.tuning import table_settings
+from epilake.tuning import table_settings
 from tests.support import assert_rows, settings
 
 SETTING = "spark.sql.codegen.hugeMethodLimit"
