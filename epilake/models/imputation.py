@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from epilake.feeds import DEMOGRAPHICS, HEALTH
 from epilake.functions.development import older_share
-from epilake.functions.values import ratio
+from epilake.functions.values import clipped, ratio
 from epilake.session import materialize
 from epilake.sources.archive import read_current
 
 # A location is estimated by a model of the other folds, so its own value never has a say.
 FOLDS = 20
 
+# Reported values outside this range are slips, and must not bend the lines.
+_PLAUSIBLE_YEARS = (20.0, 110.0)
+
 _PRIOR = "prior"
 _LEAST_EXAMPLES = 8
 _LEAST_VARIANCE = 1e-9
@@ -50,7 +53,7 @@ def impute_life_expectancy(demographics: DataFrame, health: DataFrame) -> DataFr
         .where("x IS NOT NULL")
     )
     # At most one row per fold and indicator.
-    lines = F.broadcast(_fit_lines(readings.where("y IS NOT NULL")))
+    lines = F.broadcast(_fit_lines(_examples(readings)))
     implied = F.col("mean_y") + F.col("years_per_unit") * (F.col("x") - F.col("mean_x"))
     return (
         readings.join(lines, ["fold", "indicator"], "left")
@@ -70,6 +73,13 @@ def life_expectancy_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _examples(readings: DataFrame) -> DataFrame:
+    """The readings to learn from. The prior takes slips too, clipped, so that it always exists."""
+    years = F.col("y")
+    usable = years.between(*_PLAUSIBLE_YEARS) | (years.isNotNull() & (F.col("indicator") == _PRIOR))
+    return readings.where(usable).withColumn("y", clipped(years, *_PLAUSIBLE_YEARS))
+
+
 def _fit_lines(examples: DataFrame) -> DataFrame:
     """Per fold and indicator, the line fitted on all other folds and the precision it offers."""
     own_fold = examples.groupBy("fold", "indicator").agg(

@@ -61,7 +61,7 @@ def forecast_admissions(
     features = signals | {f"noisy_{name}": noise * signal for name, signal in signals.items()}
 
     past, coming = _split(weeks, features, previous.isNotNull(), cutoff)
-    change = fit_linear(past, list(features), F.log1p("actual") - F.log1p(previous))
+    change = fit_linear(past, list(features), _log_change(previous, F.col("actual")))
     forecast = clipped(F.expm1(F.log1p(previous) + change), 0.0).alias("forecast")
     return coming.select("location_key", "week_start", "previous", "actual", forecast)
 

@@ -1,6 +1,6 @@
 """Fitted models: accuracy on held-out rows, recovery of known truth, and freedom from leaks."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from epilake.models.raking import rake_age_bands
 from epilake.models.transmission import Assumptions, fit_transmission, transmission_model_fit
 from epilake.sources.archive import read_current
 from epilake.specs import load_sql
+from tests.archives import awkward_tables, write_archive
 from tests.support import assert_same_table, frame, run_sql
 
 
@@ -26,19 +27,77 @@ def checked(result, archive, statement):
     return table.to_pandas()
 
 
+def error_against_repeating(rows):
+    """The forecast's mean absolute log error, as a share of that of repeating last week."""
+    errors = np.log1p(rows[["forecast", "previous"]]).sub(np.log1p(rows.actual), axis=0).abs()
+    return errors.forecast.mean() / errors.previous.mean()
+
+
+def area_under_curve(rows):
+    surged = rows.surged.astype(bool)
+    pairs = np.subtract.outer(rows.probability[surged].values, rows.probability[~surged].values)
+    return (pairs > 0).mean()
+
+
 def test_admissions_forecast_beats_repeating_last_week(spark, large_archive):
     result = weekly.admissions_forecast(spark, large_archive)
     rows = checked(result, large_archive, "weekly_admissions").dropna(subset="actual")
-    errors = np.log1p(rows[["forecast", "previous"]]).sub(np.log1p(rows.actual), axis=0).abs()
-    assert errors.forecast.mean() <= 0.9 * errors.previous.mean()
+    assert error_against_repeating(rows) <= 0.9
 
 
 def test_surge_probabilities_rank_held_out_weeks(spark, large_archive):
     result = weekly.case_surge_classifier(spark, large_archive)
     rows = checked(result, large_archive, "weekly_surges").dropna(subset="surged")
-    surged = rows.surged.astype(bool)
-    pairs = np.subtract.outer(rows.probability[surged].values, rows.probability[~surged].values)
-    assert (pairs > 0).mean() >= 0.7
+    assert area_under_curve(rows) >= 0.7
+
+
+@pytest.fixture(scope="module")
+def lawful_archive(tmp_path_factory):
+    """A made-up world with known laws, on top of the awkward lines.
+
+    A week's outings set the next week's growth in cases, a tenth of the cases are admitted a week
+    later, and life expectancy follows development.
+    """
+    chance, tables = np.random.default_rng(0), awkward_tables(seed=2)
+
+    def send(feed, key, day=None, **measures):
+        landing = {"line_id": len(tables[feed.name]), "delivery": 0, "landed_at": datetime.max}
+        tables[feed.name].append({**landing, "location_key": key, "date": day, **measures})
+
+    for key in (f"lawful{number}" for number in range(200)):
+        development, cases = chance.uniform(0.4, 0.95), 2_000
+        send(DEMOGRAPHICS, key, human_development_index=development)
+        send(HEALTH, key, life_expectancy=None if key.endswith("7") else 40 + 45 * development)
+        for week in range(6):
+            outings, admitted = chance.uniform(-40, 40), cases // 10
+            for day in (date(2021, 3, 1) + timedelta(7 * week + n) for n in range(7)):
+                send(EPIDEMIOLOGY, key, day, new_confirmed=str(cases))
+                send(HOSPITALIZATIONS, key, day + timedelta(7), new_hospitalized_patients=admitted)
+                send(MOBILITY, key, day, mobility_retail_and_recreation=outings)
+            cases = int(cases * (1 + outings / 100))
+    return write_archive(tmp_path_factory.mktemp("lawful"), tables)
+
+
+def lawful_rows(result):
+    return result.where(F.col("location_key").startswith("lawful")).toPandas()
+
+
+def test_the_forecast_learns_that_admissions_follow_cases(spark, lawful_archive):
+    rows = lawful_rows(weekly.admissions_forecast(spark, lawful_archive)).dropna(subset="actual")
+    assert error_against_repeating(rows) <= 0.5
+
+
+def test_the_classifier_learns_that_surges_follow_outings(spark, lawful_archive):
+    rows = lawful_rows(weekly.case_surge_classifier(spark, lawful_archive)).dropna(subset="surged")
+    assert area_under_curve(rows) >= 0.95
+
+
+def test_withheld_life_expectancy_is_recovered(spark, lawful_archive):
+    people = read_current(spark, lawful_archive, DEMOGRAPHICS)
+    completed = life_expectancy_imputation(spark, lawful_archive).join(people, "location_key")
+    rows = lawful_rows(completed.where("reported IS NULL"))
+    assert len(rows) == 20
+    np.testing.assert_allclose(rows.completed, 40 + 45 * rows.human_development_index, atol=1.5)
 
 
 def test_weekly_predictions_stay_in_range_on_awkward_feeds(spark, awkward_archive):
