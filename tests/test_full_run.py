@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from epilake.cli import main
@@ -14,7 +16,7 @@ from epilake.sources.deliveries import Landing
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.run_log import RunLog
 from epilake.storage.sink import Sink
-from tests.archives import deliver
+from tests.archives import deliver, lines_schema
 from tests.support import assert_rows
 
 DAY = date(2021, 1, 5)
@@ -102,6 +104,20 @@ def test_files_with_drifting_headers_load_by_header(spark, lake, tmp_path):
     assert_rows(refused.select("line_no", "reason"), [(3, "field_count")])
 
 
+def test_a_stream_that_takes_over_from_batch_loads_builds_all_of_silver(lake, tmp_path):
+    tables = ["--database", lake.database, "--root", lake.root]
+    land(tmp_path, EPIDEMIOLOGY, 0, "loaded", 1)
+    main(["load", "epidemiology", "--landing", str(tmp_path), *tables])
+
+    line = {"line_id": 1, "delivery": 1, "location_key": "streamed", "date": DAY}
+    for feed in DATED_FEEDS:
+        folder = tmp_path / "inbox" / feed.name
+        folder.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([line], lines_schema(feed)), folder / "0.parquet")
+    main(["stream", "--inbox", str(tmp_path / "inbox"), *tables])
+    assert_rows(silver_table(lake).read().select("location_key"), [("loaded",), ("streamed",)])
+
+
 def test_silver_refuses_bronze_tables_that_share_a_column(spark, empty_archive):
     bronze = {feed: read_current(spark, empty_archive, feed) for feed in DATED_FEEDS}
     bronze[MOBILITY] = bronze[MOBILITY].withColumnRenamed("mobility_parks", "new_tested")
