@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+# What a row counts besides its text, so that a slice of tiny texts has a bounded number of rows.
+_ROW_BYTES = 256
+
 
 def byte_class(pattern: bytes) -> bytes:
     """For each of the 256 bytes, 1 if it matches the pattern and 0 if not."""
@@ -36,13 +39,11 @@ class Words:
         return np.diff(self.bounds)
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``. No text is divided."""
     for batch in batches:
         if batch.num_rows:
-            lengths = pc.binary_length(batch["text"]).to_numpy()
+            lengths = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
             bounds = run_bounds(bounds_of(lengths)[:-1] // size)
             for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
                 yield batch.slice(start, stop - start)
