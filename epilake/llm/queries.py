@@ -8,21 +8,52 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm.corpus import read_table
 from epilake.llm.decontamination import find_contamination
 from epilake.llm.exact_dedup import find_exact_duplicates
+from epilake.llm.licenses import scan_licenses
 from epilake.llm.line_dedup import drop_shared_lines
+from epilake.llm.near_dedup import find_near_duplicates
 from epilake.llm.packing import pack_pieces
+from epilake.llm.pii import find_personal_data, train_span_model
+from epilake.llm.pii_candidates import GENERATORS
+from epilake.llm.pii_examples import made_up_examples
+from epilake.llm.quotations import format_dialogues
+from epilake.llm.text_network import TextNetwork
 from epilake.llm.tokenization import token_pieces
+from epilake.llm.toxicity import held_out, score_toxicity, train_toxicity
+from epilake.llm.warc import archive_pages, archived_pages
+from epilake.session import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind and digested, and all its spans as a list."""
+    model = train_span_model(made_up_examples(spark))
+    found = find_personal_data(read_table(spark, data_dir, "documents"), model)
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(source.kind).alias(f"n_{source.kind}") for source in GENERATORS if source.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many an earlier document has too, and a digest of the rest."""
     cleaned = drop_shared_lines(read_table(spark, data_dir, "documents"))
@@ -36,6 +67,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where base phrases stand, the licences found, and the best match's score."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("matches", lambda match: match["base"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies, and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def formatted_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as dialogues in reply order, without their quotations."""
+    return format_dialogues(read_table(spark, data_dir, "conversations"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
     return sequence_layout(read_table(spark, data_dir, "documents"))
@@ -49,6 +110,28 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def web_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and list the records as they are read back."""
+    folder = scratch_folder(spark, "warc")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    bare_digest = F.substring_index("payload_digest", ":", -1)
+    return archived_pages(spark, folder).withColumn("payload_digest", bare_digest)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, and whether its label was kept from the network."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(documents, toxicity_network(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_network(spark: SparkSession, data_dir: str) -> TextNetwork:
+    """A network fitted to the folder's labels, except those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many documents have its text, and which of them stays."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
