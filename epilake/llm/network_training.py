@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 
 import numpy as np
@@ -28,12 +28,16 @@ _CONVINCING = 16.0
 
 @dataclass(frozen=True)
 class Schedule:
-    """``steps`` updates, each from ``batch_texts`` texts, at rates that fall linearly to zero."""
+    """``steps`` updates, each from ``batch_texts`` texts, at rates that fall linearly to zero.
+
+    In each, the share ``dropout`` of the words is garbled, so that their characters have to tell.
+    """
 
     steps: int = 200
     batch_texts: int = 48
     rate: float = 0.03
     embedding_rate: float = 0.05
+    dropout: float = 0.1
     seed: int = 0
 
 
@@ -57,10 +61,23 @@ def fit_network(
     _seed_embeddings(network.weights, map(batch, parts))
     optimiser = _Adam(network.weights, schedule)
     for part in islice(cycle(parts), schedule.steps):
-        optimiser.update(network.loss_gradients(*batch(part)))
+        windows, truth = batch(part)
+        optimiser.update(network.loss_gradients(_garbled(windows, schedule.dropout, random), truth))
     return network
 
 
+def _garbled(windows: Windows, share: float, random: np.random.Generator) -> Windows:
+    """Make some words look like new spellings: with a stranger's vector and half their n-grams."""
+    chosen = random.random(len(windows.word_rows)) < share
+    kept = ~chosen[windows.gram_owners] | (random.random(len(windows.gram_rows)) < 0.5)
+    return replace(
+        windows,
+        word_rows=np.where(chosen, random.permutation(windows.word_rows), windows.word_rows),
+        gram_rows=windows.gram_rows[kept],
+        gram_owners=windows.gram_owners[kept],
+    )
+
+
 def _seed_embeddings(weights: Weights, batches: Iterable[Batch]) -> None:
     """Start the first coordinate at the log-count ratio of the words that clearly tell the label.
 
