@@ -33,6 +33,11 @@ class Shape(NamedTuple):
     width: int
     stride: int
 
+    @property
+    def span(self) -> int:
+        """The width in blocks of ``stride`` words."""
+        return self.width // self.stride
+
     @property
     def reach(self) -> int:
         """Any passage of this many words holds a whole window, wherever it begins."""
@@ -55,20 +60,27 @@ def fitting_shape(length: Column) -> Column:
 
 def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """A row with ``width``, ``start`` and ``fingerprint`` for each window over ``words``."""
-    kept = rows.columns
-    first, span = F.col("first"), F.col("span")
+    kept, spans = rows.columns, sorted({shape.span for shape in shapes})
+    first, span, stride = F.col("first"), F.col("span"), F.col("stride")
     nothing = _counters(F.lit(0).cast("long") for _ in _COUNTERS)
-    parts = {
-        f"part_{step}": F.when(span > step, F.get("blocks", first + step)).otherwise(nothing)
-        for step in range(max(shape.width // shape.stride for shape in shapes))
-    }
-    votes = [reduce(add, (F.col(part)[name] for part in parts)) for name in _COUNTERS]
+    rows = _blocks_by_stride(rows, shapes).withColumn("first", F.explode(indices(F.size("blocks"))))
+
+    # The windows that begin together are nested, so each adds one block to the one before.
+    for size in range(1, spans[-1] + 1):
+        rows = rows.withColumn("block", F.coalesce(F.get("blocks", first + (size - 1)), nothing))
+        added = {name: F.col("block")[name] for name in _COUNTERS}
+        rows = rows.withColumns({n: F.col(n) + v if size > 1 else v for n, v in added.items()})
+        if size in spans:
+            rows = rows.withColumn(f"over_{size}", _majority(F.col(f"lift_{size}")))
+
+    # Were it nullable, a join would compute it again in a null check, and the generated method
+    # would become too long for the JVM to compile.
+    fingerprint = F.coalesce(*(F.when(span == n, F.col(f"over_{n}")) for n in spans), F.lit(0))
     return (
-        _blocks_by_stride(rows, shapes)
-        .withColumn("span", F.explode("spans"))
-        .withColumn("first", F.explode(indices(F.size("blocks") - span + 1)))
-        .withColumns({"width": span * F.col("stride"), "start": first * F.col("stride"), **parts})
-        .select(*kept, "width", "start", _majority(votes, F.col("width")).alias("fingerprint"))
+        rows.withColumn("span", F.explode("spans"))
+        .where(first + span <= F.size("blocks"))
+        .withColumns({"width": span * stride, "start": first * stride, "fingerprint": fingerprint})
+        .select(*kept, "width", "start", "fingerprint")
     )
 
 
@@ -103,27 +115,29 @@ def _blocks_by_stride(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """A row per ``stride``: the votes of its ``blocks``, and the ``spans`` of windows in blocks."""
     kept, strides = rows.columns, sorted({shape.stride for shape in shapes})
     size = min(strides[0], _LARGEST_DIRECT_BLOCK)
-    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    rows = rows.withColumn(f"blocks_{size}", _blocks_of_words(F.col("hashes"), size))
+    rows = rows.withColumn(f"blocks_{size}", _blocks_of_words(F.col("words"), size))
     while size < strides[-1]:
         rows = rows.withColumn(f"blocks_{2 * size}", _merged_in_pairs(F.col(f"blocks_{size}")))
         size *= 2
+    spans = sorted({shape.span for shape in shapes})
     levels = [
         F.struct(
             F.lit(stride).alias("stride"),
-            F.lit([width // step for width, step in shapes if step == stride]).alias("spans"),
+            F.lit([shape.span for shape in shapes if shape.stride == stride]).alias("spans"),
             F.col(f"blocks_{stride}").alias("blocks"),
+            *(F.lit(_lift(span * stride)).alias(f"lift_{span}") for span in spans),
         )
         for stride in strides
     ]
     return rows.select(*kept, F.inline(F.array(*levels)))
 
 
-def _blocks_of_words(hashes: Column, size: int) -> Column:
+def _blocks_of_words(words: Column, size: int) -> Column:
     names = [f"word_{place}" for place in range(size)]
 
     def members(block: Column) -> Column:
-        return F.struct(*(hashes[block * size + at].alias(name) for at, name in enumerate(names)))
+        hashes = (F.xxhash64(words[block * size + at]).alias(name) for at, name in enumerate(names))
+        return F.struct(*hashes)
 
     def votes(block: Column) -> Column:
         return _counters(
@@ -131,7 +145,7 @@ def _blocks_of_words(hashes: Column, size: int) -> Column:
             for shift in range(LANE_BITS)
         )
 
-    return F.transform(F.transform(indices((F.size(hashes) / size).cast("int")), members), votes)
+    return F.transform(F.transform(indices((F.size(words) / size).cast("int")), members), votes)
 
 
 def _merged_in_pairs(blocks: Column) -> Column:
@@ -149,13 +163,16 @@ def _counters(values: Iterable[Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in zip(_COUNTERS, values, strict=True)))
 
 
-def _majority(votes: Sequence[Column], width: Column) -> Column:
-    """Raise all lanes so far that a majority reaches their top bit, and gather the top bits."""
+def _lift(width: int) -> int:
+    """What raises every lane so far that a majority of ``width`` votes reaches its top bit."""
+    return ((1 << LANE_BITS - 1) - 1 - width // 2) * _ONES
+
+
+def _majority(lift: Column) -> Column:
     top = LANE_BITS - 1
-    lift = ((1 << top) - 1 - F.shiftright(width, 1)) * F.lit(_ONES)
     bits = [
-        F.shiftright((counter + lift).bitwiseAND(_ONES << top), top - shift)
-        for shift, counter in enumerate(votes)
+        F.shiftright((F.col(name) + lift).bitwiseAND(_ONES << top), top - shift)
+        for shift, name in enumerate(_COUNTERS)
     ]
     return reduce(lambda low, high: low.bitwiseOR(high), bits)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.llm import simhash
+from epilake.llm.corpus import read_table
 from epilake.llm.decontamination import LeakSearch, find_contamination
 from epilake.llm.queries import benchmark_contamination
 from tests.llm.support import (
@@ -99,13 +100,23 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
             rows.append((len(rows), text))
             expected.append((len(expected), length, offset, 1.0))
     words = dict(items)[100].split()
-    rows += [(500, " ".join([*words[:3], "other", *words[4:]])), (501, " ".join(words[:75]))]
-    expected += [(500, 100, 0, 92 / 100), (501, None, None, 0.0)]
+    rows += [(500, " ".join([*words[:50], "other", *words[51:]])), (501, " ".join(words[:75]))]
+    expected += [(500, 100, 0, 91 / 101), (501, None, None, 0.0)]
     benchmark = frame(spark, "item_id long, text string", items)
     found = find_contamination(documents(spark, rows), benchmark, LeakSearch(index_rows=8_000))
     assert_rows(found.select("doc_id", "item_id", "first_word", "similarity"), expected)
 
 
+def test_probing_stays_short_enough_for_the_jvm_to_compile(spark, small_archive, capsys):
+    texts = read_table(spark, small_archive, "documents").select(F.split("text", " ").alias("words"))
+    windows = simhash.window_fingerprints(texts, simhash.SHAPES[:13]).dropna(subset="fingerprint")
+    windows.select(F.explode(simhash.probe_keys(F.col("fingerprint"), F.col("width"), 4))).explain(
+        "codegen"
+    )
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_empty_benchmark_contaminates_nothing(spark):
     nothing = frame(spark, "item_id long, text string", [])
     found = find_contamination(documents(spark, [(1, "some text")]), nothing)
