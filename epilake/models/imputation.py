@@ -8,6 +8,8 @@ not take part, so nothing has to be filled in first.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,29 @@ from epilake.sources.archive import read_current
 # A location is estimated by a model of the other folds, so its own value never has a say.
 FOLDS = 20
 
-# Reported values outside this range are slips, and must not bend the lines.
-_PLAUSIBLE_YEARS = (20.0, 110.0)
-
 _PRIOR = "prior"
-_LEAST_EXAMPLES = 8
 _LEAST_VARIANCE = 1e-9
 
-# No indicator is trusted to explain more than this share of the variance.
-_HIGHEST_FIT = 0.99
-
 _MOMENTS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
 
 
-def impute_life_expectancy(demographics: DataFrame, health: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Caution:
+    """How far the examples are believed.
+
+    Reported values outside ``plausible_years`` are slips, and do not bend the lines. A line's fit
+    is diluted as if it had ``doubting_examples`` more examples that it does not explain, so its
+    weight grows smoothly with its evidence. None is trusted to explain more than ``highest_fit``.
+    """
+
+    plausible_years: tuple[float, float] = (20.0, 110.0)
+    doubting_examples: float = 2.0
+    highest_fit: float = 0.99
+
+
+def impute_life_expectancy(
+    demographics: DataFrame, health: DataFrame, caution: Caution = Caution()
+) -> DataFrame:
     """Per location the ``reported`` value and an ``estimate``; ``completed`` prefers the first."""
     indicators = {
         _PRIOR: F.lit(0.0),
@@ -53,7 +64,7 @@ def impute_life_expectancy(demographics: DataFrame, health: DataFrame) -> DataFr
         .where("x IS NOT NULL")
     )
     # At most one row per fold and indicator.
-    lines = F.broadcast(_fit_lines(_examples(readings)))
+    lines = F.broadcast(_fit_lines(_examples(readings, caution.plausible_years), caution))
     implied = F.col("mean_y") + F.col("years_per_unit") * (F.col("x") - F.col("mean_x"))
     return (
         readings.join(lines, ["fold", "indicator"], "left")
@@ -73,14 +84,14 @@ def life_expectancy_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _examples(readings: DataFrame) -> DataFrame:
+def _examples(readings: DataFrame, plausible: tuple[float, float]) -> DataFrame:
     """The readings to learn from. The prior takes slips too, clipped, so that it always exists."""
     years = F.col("y")
-    usable = years.between(*_PLAUSIBLE_YEARS) | (years.isNotNull() & (F.col("indicator") == _PRIOR))
-    return readings.where(usable).withColumn("y", clipped(years, *_PLAUSIBLE_YEARS))
+    usable = years.between(*plausible) | (years.isNotNull() & (F.col("indicator") == _PRIOR))
+    return readings.where(usable).withColumn("y", clipped(years, *plausible))
 
 
-def _fit_lines(examples: DataFrame) -> DataFrame:
+def _fit_lines(examples: DataFrame, caution: Caution) -> DataFrame:
     """Per fold and indicator, the line fitted on all other folds and the precision it offers."""
     own_fold = examples.groupBy("fold", "indicator").agg(
         *(F.expr(f"sum({term})").alias(name) for name, term in _MOMENTS.items())
@@ -103,8 +114,11 @@ def _fit_lines(examples: DataFrame) -> DataFrame:
         )
     )
     is_prior, explained = F.col("indicator") == _PRIOR, F.col("explained")
-    informative = (F.col("n") >= _LEAST_EXAMPLES) & (F.nanvl(explained, F.lit(0.0)) > 0)
-    trusted = F.least(explained, F.lit(_HIGHEST_FIT))
+    informative = F.nanvl(explained, F.lit(0.0)) > 0
+    # Any two examples lie on a line.
+    telling = F.greatest(F.col("n") - 2, F.lit(0))
+    diluted = explained * F.coalesce(ratio(telling, telling + caution.doubting_examples), F.lit(0))
+    trusted = F.least(diluted, F.lit(caution.highest_fit))
     signal_to_noise = F.when(is_prior, 1.0).otherwise(trusted / (1 - trusted))
     slope = F.when(is_prior, 0.0).otherwise(F.try_divide("variance_y", "covariance"))
     return moments.where(is_prior | informative).select(

@@ -11,28 +11,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this for each feature, a fit would be worse than none.
-_EXAMPLES_PER_FEATURE = 5
-
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The ridge prediction of ``label``, or 0 if there are too few examples."""
+    """The ridge prediction of ``label``, or 0 if there are no examples."""
     data = _labelled(examples, features, label)
     count = data.count()
-    if count < _EXAMPLES_PER_FEATURE * len(features):
+    if not count:
         return F.lit(0.0)
     learner = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count)
     return _score(learner, data, features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The probability that ``label`` is true, or its smoothed base rate if examples are too few."""
+    """The probability that ``label`` is true, or its smoothed base rate without both classes."""
     data = _labelled(examples, features, label)
     count, positives = data.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count < _EXAMPLES_PER_FEATURE * len(features) or positives in (0, count):
+    if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     learner = LogisticRegression(regParam=_PRIOR_EXAMPLES / count, tol=1e-4)
     return 1 / (1 + F.exp(-_score(learner, data, features)))

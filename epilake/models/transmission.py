@@ -7,6 +7,10 @@ cases, admissions and deaths all measure one weekly number, each with a weight t
 much noisier than Poisson it is in that location. With a gamma prior the posterior is a gamma
 distribution, and the whole fit is windows and aggregates within one shuffle by location.
 
+Where reports are too far apart for a pressure, as when they come once a week, the number is read
+from the growth between one week's reports and the last ones before (Wallinga and Lipsitch, Proc. R.
+Soc. B 274, 2007). A week that allows neither gets the prior.
+
 Vaccinations and past cases give the share of people who can still be infected. Dividing by it
 separates the effect of immunity from that of behaviour.
 """
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from epilake.feeds import DAY_KEY, EPIDEMIOLOGY, HOSPITALIZATIONS, VACCINATIONS
 from epilake.functions.values import clipped, ratio
+from epilake.operators.frames import total
 from epilake.operators.joins import left_join_all
 from epilake.sources.archive import read_current, read_populations
 
@@ -33,17 +38,19 @@ _SIGNALS = {
 _CASES_SO_FAR = "cumulative_confirmed"
 _VACCINATED = "cumulative_persons_fully_vaccinated"
 
-# A day has a pressure only if the reported days before it carry this much of the interval.
-_LEAST_REPORTED_WEIGHT = 0.6
-
 
 @dataclass(frozen=True)
 class Assumptions:
-    """What the data cannot tell. Times are in days, and delays count from the case report."""
+    """What the data cannot tell. Times are in days, and delays count from the case report.
+
+    A day has a pressure if the reported days before it carry ``least_reported_weight`` of the
+    generation interval.
+    """
 
     generation_mean: float = 5.0
     generation_deviation: float = 2.0
     longest_generation: int = 12
+    least_reported_weight: float = 0.6
     admission_delay: int = 7
     death_delay: int = 14
     infections_per_case: float = 2.0
@@ -66,17 +73,18 @@ def fit_transmission(
 ) -> DataFrame:
     """Per location and week, the reproduction number with its credible interval.
 
-    ``days`` has one row per location and date, as silver does. ``cases``, ``admissions`` and
-    ``deaths`` in the result are the counts behind the estimate. The two columns on immunity are
+    ``days`` has one row per location and date, as silver does. Every week with a count of zero or
+    more gets a row. Its ``basis`` is daily, weekly or prior: the finest evidence that it had.
+    ``cases``, ``admissions`` and ``deaths`` are the week's counts. The two columns on immunity are
     null where the population is unknown.
     """
-    evidence = _weekly_evidence(_pressures(days, assumed))
+    evidence = _weekly_evidence(_pressures(days, assumed), assumed)
     prior_rate = assumed.prior_mean / assumed.prior_deviation**2
-    observed, dispersion = F.col("observed"), F.col("dispersion")
     weeks = evidence.groupBy("location_key", "week_start").agg(
-        (assumed.prior_mean * prior_rate + F.sum(observed / dispersion)).alias("shape"),
-        (prior_rate + F.sum(F.col("pressure") / dispersion)).alias("rate"),
-        *(F.max(F.when(F.col("signal") == name, observed)).alias(name) for name in _SIGNALS),
+        (assumed.prior_mean * prior_rate + total("shape")).alias("shape"),
+        (prior_rate + total("rate")).alias("rate"),
+        F.coalesce(F.min("basis"), F.lit("prior")).alias("basis"),
+        *(F.max(F.when(F.col("signal") == name, F.col("count"))).alias(name) for name in _SIGNALS),
         *(F.min(name).alias(name) for name in (_CASES_SO_FAR, _VACCINATED)),
     )
     tail = (1 - assumed.credible_level) / 2
@@ -84,6 +92,7 @@ def fit_transmission(
     return weeks.join(populations, "location_key", "left").select(
         "location_key",
         "week_start",
+        "basis",
         *_SIGNALS,
         mean.alias("r_effective"),
         _gamma_quantile(tail).alias("r_low"),
@@ -104,9 +113,9 @@ def transmission_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
-    """Each day's ``observed`` count and ``pressure`` per signal, under the week that it measures.
+    """Each day's ``count`` and ``pressure`` per signal, under the week that it measures.
 
-    Negative corrections are left out. Both columns are null on days without a pressure.
+    Negative corrections are left out. ``observed`` is the count of a day that has a pressure.
     """
     delays = (0, assumed.admission_delay, assumed.death_delay)
     signals = ", ".join(
@@ -127,36 +136,73 @@ def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
         "location_key",
         "signal",
         "trunc(date - delay, 'week') AS week_start",
-        "observed",
+        "unix_date(date) AS day",
+        "observed AS count",
         *(f"last({name}, true) {series} AS {name}" for name in (_CASES_SO_FAR, _VACCINATED)),
         *(f"lag(observed, {n}) {series} AS count_{n}" for n in lags),
         *(f"get({weights}, {distance} - 1) AS weight_{n}" for n, distance in distances.items()),
     )
     weighted = F.expr(" + ".join(f"coalesce(weight_{n} * count_{n}, 0)" for n in lags))
     reported = F.expr(" + ".join(f"coalesce(weight_{n}, 0)" for n in lags))
-    usable = (F.col("reported") >= _LEAST_REPORTED_WEIGHT) & (F.col("weighted") > 0)
+    usable = (F.col("reported") >= assumed.least_reported_weight) & (F.col("weighted") > 0)
     return lagged.withColumns({"weighted": weighted, "reported": reported}).withColumns(
         {
-            "observed": F.when(usable, F.col("observed")),
+            "observed": F.when(usable, F.col("count")),
             "pressure": F.when(usable, F.col("weighted") / F.col("reported")),
         }
     )
 
 
-def _weekly_evidence(readings: DataFrame) -> DataFrame:
-    """Weekly sums per signal, with its Pearson ``dispersion`` over all weeks of the location."""
+def _weekly_evidence(readings: DataFrame, assumed: Assumptions) -> DataFrame:
+    """What each signal and week adds to the posterior's ``shape`` and ``rate``.
+
+    Both are divided by the signal's Pearson dispersion over all weeks of the location.
+    """
     observed, pressure = F.sum("observed"), F.sum("pressure")
     squares = F.sum(F.pow("observed", 2) / F.col("pressure"))
     weeks = readings.groupBy("location_key", "signal", "week_start").agg(
         observed.alias("observed"),
         pressure.alias("pressure"),
         (ratio(squares * pressure, observed) - observed).alias("chi_square"),
-        F.when(observed > 0, F.count("*") - 1).alias("freedom"),
+        F.when(observed > 0, F.count("pressure") - 1).alias("freedom"),
+        F.sum("count").alias("count"),
+        F.count("*").alias("reports"),
+        F.avg("day").alias("day"),
         *(F.avg(name).alias(name) for name in (_CASES_SO_FAR, _VACCINATED)),
     )
     series = Window.partitionBy("location_key", "signal")
     dispersion = ratio(F.sum("chi_square").over(series), F.sum("freedom").over(series))
-    return weeks.where("pressure > 0").withColumn("dispersion", F.greatest(dispersion, F.lit(1.0)))
+    weeks = weeks.withColumns({"dispersion": F.greatest(dispersion, F.lit(1.0)), **_growth(assumed)})
+
+    weights = enumerate(assumed.generation_weights(), start=1)
+    inverse_r = sum(weight * F.exp(-days * F.col("growth")) for days, weight in weights)
+    is_daily, precision = F.col("pressure") > 0, F.col("precision")
+    shape = F.when(is_daily, F.col("observed")).otherwise(precision)
+    rate = F.when(is_daily, F.col("pressure")).otherwise(precision * inverse_r)
+    return weeks.withColumns(
+        {
+            "shape": shape / F.col("dispersion"),
+            "rate": rate / F.col("dispersion"),
+            "basis": F.when(is_daily, "daily").when(precision.isNotNull(), "weekly"),
+        }
+    )
+
+
+def _growth(assumed: Assumptions) -> dict[str, Column]:
+    """The daily ``growth`` of the mean report since the last week with any.
+
+    ``precision`` is that of the log reproduction number behind it, and null if both weeks are zero.
+    """
+    in_order = Window.partitionBy("location_key", "signal").orderBy("week_start")
+    count = F.col("count") + 0.5
+    earlier, level = F.lag(count).over(in_order), F.log(count / F.col("reports"))
+    # A jump within less than a generation is not blown up to a whole one.
+    days = F.greatest(F.col("day") - F.lag("day").over(in_order), F.lit(assumed.generation_mean))
+    precision = F.pow(days / assumed.generation_mean, 2) / (1 / count + 1 / earlier)
+    return {
+        "growth": (level - F.lag(level).over(in_order)) / days,
+        "precision": F.when(count + earlier > 1, precision),
+    }
 
 
 def _gamma_quantile(probability: float) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,18 +27,23 @@ _ADMISSIONS = "new_hospitalized_patients"
 _OUTINGS = ("mobility_retail_and_recreation", "mobility_transit_stations", "mobility_workplaces")
 
 # Changes beyond a factor of e to this power are reporting artefacts, and count as no larger.
-_LARGEST_LOG_CHANGE = 1.5
+LARGEST_LOG_CHANGE = 1.5
 
 
 def forecast_admissions(
-    hospitalizations: DataFrame, cases: DataFrame, cutoff: date = TRAINING_CUTOFF
+    hospitalizations: DataFrame,
+    cases: DataFrame,
+    cutoff: date = TRAINING_CUTOFF,
+    largest_log_change: float = LARGEST_LOG_CHANGE,
 ) -> DataFrame:
     """Forecast a week's admissions by regressing their log change on the weeks before.
 
     The strongest signal is how far last week's admissions lie from what its cases will bring at
     the location's admission rate so far. Small counts are mostly noise, so every signal enters a
-    second time, scaled by the relative noise of last week's count.
+    second time, scaled by the relative noise of last week's count. Log changes, in the signals and
+    in what is learned, are clipped at ``largest_log_change``; infinity turns that off.
     """
+    log_change = partial(_log_change, largest=largest_log_change)
     weeks = _weeks(
         [hospitalizations.select(*DAY_KEY, _ADMISSIONS), cases.select(*DAY_KEY, "new_confirmed")],
         previous=full_week_sum(clipped(F.col(_ADMISSIONS), 0)),
@@ -51,25 +57,33 @@ def forecast_admissions(
         F.sum(F.when(paired, F.col("earlier_cases"))).over(so_far),
     )
     signals = {
-        "to_expected": _log_change(previous, admission_rate * F.col("cases")),
-        "to_recent_mean": _log_change(previous, F.avg(previous).over(day_span(-21, 0, "week"))),
-        "trend": _log_change(shifted("previous", -7, "week"), previous),
-        "case_trend": _log_change(F.col("earlier_cases"), F.col("cases")),
-        "earlier_case_trend": _log_change(shifted("cases", -14, "week"), F.col("earlier_cases")),
+        "to_expected": log_change(previous, admission_rate * F.col("cases")),
+        "to_recent_mean": log_change(previous, F.avg(previous).over(day_span(-21, 0, "week"))),
+        "trend": log_change(shifted("previous", -7, "week"), previous),
+        "case_trend": log_change(F.col("earlier_cases"), F.col("cases")),
+        "earlier_case_trend": log_change(shifted("cases", -14, "week"), F.col("earlier_cases")),
     }
     noise = 1 / F.sqrt(1.0 + previous)
     features = signals | {f"noisy_{name}": noise * signal for name, signal in signals.items()}
 
     past, coming = _split(weeks, features, previous.isNotNull(), cutoff)
-    change = fit_linear(past, list(features), _log_change(previous, F.col("actual")))
+    change = fit_linear(past, list(features), log_change(previous, F.col("actual")))
     forecast = clipped(F.expm1(F.log1p(previous) + change), 0.0).alias("forecast")
     return coming.select("location_key", "week_start", "previous", "actual", forecast)
 
 
 def predict_surges(
-    cases: DataFrame, mobility: DataFrame, cutoff: date = TRAINING_CUTOFF, least_cases: int = 20
+    cases: DataFrame,
+    mobility: DataFrame,
+    cutoff: date = TRAINING_CUTOFF,
+    least_cases: int = 20,
+    largest_log_change: float = LARGEST_LOG_CHANGE,
 ) -> DataFrame:
-    """The probability that a week's cases exceed those of the week before by more than a fifth."""
+    """The probability that a week's cases exceed those of the week before by more than a fifth.
+
+    Log changes among the features are clipped at ``largest_log_change``.
+    """
+    log_change = partial(_log_change, largest=largest_log_change)
     daily = clipped(F.col("new_confirmed"), 0)
     weeks = _weeks(
         [cases.select(*DAY_KEY, "new_confirmed"), mobility.select(*DAY_KEY, *_OUTINGS)],
@@ -86,10 +100,10 @@ def predict_surges(
 
     features = {
         "level": F.log1p(previous),
-        "trend": _log_change(before("mean"), mean),
-        "earlier_trend": _log_change(before("mean", 2), before("mean")),
-        "late_trend": _log_change(before("late_mean"), F.col("late_mean")),
-        "backlog": _log_change(F.col("mean_without_peak"), previous / 7),
+        "trend": log_change(before("mean"), mean),
+        "earlier_trend": log_change(before("mean", 2), before("mean")),
+        "late_trend": log_change(before("late_mean"), F.col("late_mean")),
+        "backlog": log_change(F.col("mean_without_peak"), previous / 7),
     }
     for name in _OUTINGS:
         features[f"has_{name}"] = F.col(name).isNotNull().cast("double")
@@ -141,5 +155,5 @@ def _split(
     return examples.where(has_ended), examples.where(F.col("week_start") >= cutoff)
 
 
-def _log_change(start: Column, end: Column) -> Column:
-    return clipped(F.log1p(end) - F.log1p(start), -_LARGEST_LOG_CHANGE, _LARGEST_LOG_CHANGE)
+def _log_change(start: Column, end: Column, largest: float) -> Column:
+    return clipped(F.log1p(end) - F.log1p(start), -largest, largest)

@@ -11,8 +11,10 @@ from epilake.feeds import DEMOGRAPHICS, EPIDEMIOLOGY, HEALTH, HOSPITALIZATIONS,
 from epilake.functions.development import HDI_CUTS
 from epilake.models import weekly
 from epilake.models.imputation import impute_life_expectancy, life_expectancy_imputation
+from epilake.models.isotonic import cumulative_total_repair
 from epilake.models.peer_groups import FEATURES, group_peers, location_clusters
 from epilake.models.raking import rake_age_bands
+from epilake.models.regression import fit_linear, fit_logistic
 from epilake.models.transmission import Assumptions, fit_transmission, transmission_model_fit
 from epilake.sources.archive import read_current
 from epilake.specs import load_sql
@@ -171,7 +173,7 @@ def test_an_estimate_ignores_the_location_s_own_value(spark, awkward_archive):
     assert after.reported == 1e6 and after.estimate == pytest.approx(before.estimate, rel=1e-12)
 
 
-@pytest.mark.parametrize("sweeps", [1, 3])
+@pytest.mark.parametrize("sweeps", [1, 3, 20])
 def test_raking_a_family_across_tasks_gives_the_same_figures(spark, small_archive, sweeps):
     people = read_current(spark, small_archive, DEMOGRAPHICS)
     spread = rake_age_bands(people, sweeps, children_per_task=3)
@@ -195,18 +197,34 @@ def epidemics(true_r, locations):
                 yield f"L{location}", date(2021, 1, 4) + timedelta(day - 30), *counts, 1000, 5000.0
 
 
-def test_transmission_fit_recovers_known_reproduction_numbers(spark):
-    true_r = [1.0, 1.3, 1.3, 1.1, 0.8, 0.8, 0.9, 1.2]
+def fitted_next_to_truth(spark, days, true_r):
     schema = (
         "location_key string, date date, new_confirmed bigint, new_hospitalized_patients bigint, "
         "new_deceased bigint, cumulative_confirmed bigint, "
         "cumulative_persons_fully_vaccinated double"
     )
     populations = frame(spark, "location_key string, population double", [("L0", 10_000.0)])
-    fitted = fit_transmission(frame(spark, schema, epidemics(true_r, 40)), populations).toPandas()
+    fitted = fit_transmission(frame(spark, schema, days), populations).toPandas()
     weeks = [date(2021, 1, 4) + timedelta(weeks=n) for n in range(len(true_r))]
-    rows = fitted.merge(pd.DataFrame({"week_start": weeks, "truth": true_r}))
+    return fitted.merge(pd.DataFrame({"week_start": weeks, "truth": true_r}))
+
+
+def test_transmission_fit_recovers_the_numbers_of_weekly_reporters(spark):
+    true_r = [1.3] * 5 + [0.8] * 5
+    sundays = [day for day in epidemics(true_r, 40) if day[1].weekday() == 6]
+    once = ("once", date(2021, 1, 20), 7, None, None, None, None)
+    rows = fitted_next_to_truth(spark, [*sundays, once], true_r).set_index("location_key")
+    assert rows.loc["once", ["basis", "r_effective"]].tolist() == ["prior", 1.0]
+    weekly_rows = rows[rows.basis == "weekly"]
+    assert weekly_rows.index.nunique() == 40
+    assert (weekly_rows.r_effective - weekly_rows.truth).abs().mean() < 0.1
+    means = weekly_rows.groupby("truth").r_effective.mean()
+    np.testing.assert_allclose(means, means.index, atol=0.03)
 
+
+def test_transmission_fit_recovers_known_reproduction_numbers(spark):
+    true_r = [1.0, 1.3, 1.3, 1.1, 0.8, 0.8, 0.9, 1.2]
+    rows = fitted_next_to_truth(spark, epidemics(true_r, 40), true_r)
     assert len(rows) == 40 * len(true_r)
     assert (rows.r_effective - rows.truth).abs().mean() < 0.05
     assert rows.truth.between(rows.r_low, rows.r_high).mean() >= 0.85
@@ -218,6 +236,31 @@ def test_transmission_fit_recovers_known_reproduction_numbers(spark):
 
 @pytest.mark.parametrize("archive", ["small_archive", "awkward_archive"])
 def test_transmission_fit_gives_ordered_finite_intervals(spark, request, archive):
-    rows = transmission_model_fit(spark, request.getfixturevalue(archive)).toPandas()
+    folder = request.getfixturevalue(archive)
+    rows = transmission_model_fit(spark, folder).toPandas()
+    counting = read_current(spark, folder, EPIDEMIOLOGY).where("new_confirmed >= 0").toPandas()
+    assert set(counting.location_key) <= set(rows.location_key)
     assert len(rows) and not rows.duplicated(["location_key", "week_start"]).any()
     assert rows.eval("0 <= r_low < r_effective < r_high < inf").all()
+
+
+def test_a_handful_of_examples_is_still_fitted(spark):
+    rows = frame(spark, "x double, same double", [(0.0, 1.0), (1.0, 1.0), (2.0, 1.0)])
+    line = fit_linear(rows, ["x", "same"], F.col("x"))
+    chance = fit_logistic(rows, ["x", "same"], F.col("x") > 1)
+    assert (np.diff(rows.orderBy("x").select(line, chance).collect(), axis=0) > 0).all()
+
+
+@pytest.mark.parametrize("archive", ["small_archive", "awkward_archive"])
+def test_repaired_totals_equal_the_minimax_formula(spark, request, archive):
+    folder = request.getfixturevalue(archive)
+    rows = checked(cumulative_total_repair(spark, folder), folder, "reported_totals")
+    for _, series in rows.sort_values("date").groupby(["location_key", "metric"]):
+        sums, places = np.append(0, series.reported.cumsum()), np.arange(len(series))
+        first, last = places[:, None], places[None, :]
+        means = (sums[last + 1] - sums[first]) / np.maximum(last + 1 - first, 1)
+        lowest_onwards = np.minimum.accumulate(means[:, ::-1], axis=1)[:, ::-1]
+        expected = np.where(first <= last, lowest_onwards, -np.inf).max(axis=0)
+        np.testing.assert_allclose(series.repaired, expected, rtol=1e-12)
+        np.testing.assert_array_equal(series.increase, series.repaired.diff())
+    assert not (rows.increase < 0).any()
