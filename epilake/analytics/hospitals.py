@@ -10,6 +10,7 @@ from epilake.functions.days import first_day_of_peak, week_start
 from epilake.functions.locations import country
 from epilake.functions.values import ratio
 from epilake.operators.skew import lookup_join
+from epilake.session import materialize
 from epilake.sources.archive import read_current, read_populations
 
 _PATIENTS = "current_hospitalized_patients"
@@ -17,8 +18,9 @@ _BED_RATE = "hospital_beds_per_1000"
 
 
 def bed_capacity(locations: DataFrame, populations: DataFrame, health: DataFrame) -> DataFrame:
-    """Each location's beds, from its own rate per 1,000 people or else from its country's."""
-    rates = health.where(F.col(_BED_RATE) > 0).select("location_key", _BED_RATE)
+    """The rows with their location's beds, by its own rate per 1,000 or else by its country's."""
+    known = health.where(F.col(_BED_RATE) > 0).select("location_key", _BED_RATE)
+    rates = materialize(known, "bed-rates")
     with_country_rate = lookup_join(
         locations.withColumn("country", country()),
         rates.toDF("country", "country_rate"),
@@ -34,23 +36,23 @@ def bed_capacity(locations: DataFrame, populations: DataFrame, health: DataFrame
     return (
         with_country_rate.join(rates.toDF("location_key", "own_rate"), "location_key", "left")
         .join(populations.where("population > 0"), "location_key", "left")
-        .select("location_key", source.alias("rate_source"), beds.alias("beds"))
+        .select(*locations.columns, source.alias("rate_source"), beds.alias("beds"))
     )
 
 
 def weekly_strain(patients: DataFrame, populations: DataFrame, health: DataFrame) -> DataFrame:
     """Per location and week, the peak of patients and the share of the beds that it fills."""
-    capacity = bed_capacity(patients.select("location_key").distinct(), populations, health)
-    return (
+    weeks = (
         patients.where(F.col(_PATIENTS).isNotNull())
         .groupBy("location_key", week_start().alias("week_start"))
         .agg(
             F.max(_PATIENTS).alias("peak_patients"),
             first_day_of_peak(_PATIENTS).alias("peak_date"),
         )
-        .join(capacity, "location_key")
-        .withColumn("occupancy", ratio(F.col("peak_patients"), F.col("beds")))
     )
+    peaks = materialize(weeks, "weekly-peaks")
+    occupancy = ratio(F.col("peak_patients"), F.col("beds"))
+    return bed_capacity(peaks, populations, health).withColumn("occupancy", occupancy)
 
 
 def hospital_bed_strain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
+import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from epilake.feeds import DATED_FEEDS, FEEDS_BY_NAME
-from epilake.plans.bronze import load_feed, refresh_feeds
-from epilake.plans.file_loads import load_files
+from epilake.plans.bronze import bronze_table, load_feed, refresh_feeds
+from epilake.plans.file_loads import load_by_header, reload_feed
 from epilake.plans.full_run import run_all
+from epilake.plans.rollback import withdraw_delivery
 from epilake.plans.silver import LAYOUTS, bronze_names, build_silver, export_silver, silver_table
 from epilake.reports import REPORTS
 from epilake.session import build_session
 from epilake.sources.deliveries import Deliveries, Landing
+from epilake.storage import compaction
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.run_log import RunLog
 from epilake.storage.sink import Sink
 from epilake.storage.table import Table
+from epilake.streaming.landing import watch_landing
 from epilake.streaming.runner import stream_lines
 from epilake.streaming.upserts import maintain_silver
 
@@ -31,7 +36,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         lake,
         _landing(args),
         _sink(args),
-        RunLog(lake, args.run_id),
+        _log(lake, args),
         _deliveries(args),
         silver=_silver(lake, args),
         incremental=args.incremental,
@@ -41,29 +46,49 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one feed's deliveries into its bronze table."""
     lake, landing, feed = _lake(spark, args), _landing(args), FEEDS_BY_NAME[args.feed]
-    log = RunLog(lake, args.run_id)
-    if args.by_header:
-        load_files(lake, feed, landing.files(spark, feed, _deliveries(args)), log)
-    else:
-        load_feed(lake, landing, feed, log, _deliveries(args))
+    job = load_by_header if args.by_header else load_feed
+    job(lake, landing, feed, _log(lake, args), _deliveries(args))
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace a bronze table, schema included, by a CSV file or a folder of them."""
+    lake = _lake(spark, args)
+    reload_feed(lake, FEEDS_BY_NAME[args.feed], args.path, _log(lake, args), args.since)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries into existing bronze tables, and fail if one is missing."""
-    paths = {FEEDS_BY_NAME[name]: f"{args.root}/bronze_{name}" for name in args.feeds}
-    refresh_feeds(spark, _landing(args), paths, _deliveries(args)).show(truncate=False)
+    lake, feeds = _lake(spark, args), [FEEDS_BY_NAME[name] for name in args.feeds]
+    paths = {feed: bronze_table(lake, feed).path for feed in feeds}
+    totals = refresh_feeds(lake, _landing(args), paths, _log(lake, args), _deliveries(args))
+    totals.show(truncate=False)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a faulty delivery out of the dated bronze tables, silver and the export."""
+    lake, landing = _lake(spark, args), _landing(args)
+    lines = {feed: landing.read(spark, feed, _deliveries(args)) for feed in DATED_FEEDS}
+    log, silver = _log(lake, args), _silver(lake, args)
+    withdraw_delivery(lake, lines, args.delivery, _sink(args), log, silver=silver)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the partitions of a table that have more files than their size needs."""
+    lake = _lake(spark, args)
+    with _log(lake, args).job(f"compact_{args.table}") as figures:
+        figures["rows_in"] = compaction.compact(lake.stored_table(args.table), args.target_bytes)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Create the silver table from bronze, or merge into it."""
     lake = _lake(spark, args)
-    build_silver(_silver(lake, args), bronze_names(lake), RunLog(lake, args.run_id))
+    build_silver(_silver(lake, args), bronze_names(lake), _log(lake, args))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a snapshot of the silver table to a sink."""
     lake = _lake(spark, args)
-    export_silver(_silver(lake, args), _sink(args), RunLog(lake, args.run_id))
+    export_silver(_silver(lake, args), _sink(args), _log(lake, args))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -72,6 +97,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     maintain_silver(_lake(spark, args), streams, args.interval).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Merge the CSV files of all six feeds as they arrive in the landing folder."""
+    watch_landing(_lake(spark, args), args.landing, args.interval, args.notify).awaitTermination()
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run an audit, report or model on an archive and write its result to a sink."""
     _sink(args).write(REPORTS[args.name](spark, args.archive))
@@ -82,16 +112,30 @@ def build_parser() -> ArgumentParser:
     lake.add_argument("--database", required=True)
     lake.add_argument("--root", required=True, help="the folder of the database's tables")
 
-    logged = ArgumentParser(add_help=False, parents=[lake])
+    notified = ArgumentParser(add_help=False, parents=[lake])
+    notified.add_argument(
+        "--notify",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="is called with the job's name and the error if a job fails",
+    )
+
+    logged = ArgumentParser(add_help=False, parents=[notified])
     logged.add_argument("--run-id", help="give a stopped run's id again to restart it")
 
-    landing = ArgumentParser(add_help=False)
+    recent = ArgumentParser(add_help=False)
+    recent.add_argument("--since", type=date.fromisoformat, help="leave out earlier dates")
+
+    landing = ArgumentParser(add_help=False, parents=[recent])
     landing.add_argument("--landing", required=True, help="holds <feed>/delivery=<number>/*.csv")
     landing.add_argument("--first-delivery", type=int)
     landing.add_argument("--last-delivery", type=int)
     landing.add_argument("--numbered", action="store_true", help="files begin with line_id")
     landing.add_argument("--multi-line", action="store_true", help="fields may hold line breaks")
 
+    periodic = ArgumentParser(add_help=False)
+    periodic.add_argument("--interval", help="such as '5 minutes'; without it, end when caught up")
+
     silver = ArgumentParser(add_help=False)
     silver.add_argument("--silver-path", help="where silver lies, if not under the root")
     silver.add_argument("--partition-by", choices=LAYOUTS, help="for a new silver table")
@@ -119,13 +163,24 @@ def build_parser() -> ArgumentParser:
     loading.add_argument("feed", choices=FEEDS_BY_NAME)
     loading.add_argument("--by-header", action="store_true", help="let headers differ among files")
 
-    refreshing = command(refresh, landing)
-    refreshing.add_argument("--root", required=True, help="holds the tables bronze_<feed>")
+    reloading = command(reload, logged, recent)
+    reloading.add_argument("feed", choices=FEEDS_BY_NAME)
+    reloading.add_argument("path")
+
+    command(withdraw, logged, landing, silver, sink).add_argument("delivery", type=int)
+
+    compacting = command(compact, logged)
+    compacting.add_argument("table", help="the name of a partitioned table under the root")
+    compacting.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+
+    refreshing = command(refresh, logged, landing)
     refreshing.add_argument("--feeds", nargs="+", choices=FEEDS_BY_NAME, default=FEEDS_BY_NAME)
 
-    streaming = command(stream, lake)
+    streaming = command(stream, lake, periodic)
     streaming.add_argument("--inbox", required=True, help="holds <feed>/*.parquet")
-    streaming.add_argument("--interval", help="such as '5 minutes'; without it, end when caught up")
+
+    watching = command(watch, notified, periodic)
+    watching.add_argument("--landing", required=True, help="holds <feed>/delivery=<number>/*.csv")
 
     reporting = command(report, sink)
     reporting.add_argument("name", choices=sorted(REPORTS))
@@ -151,8 +206,12 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.database, args.root)
 
 
+def _log(lake: Lakehouse, args: Namespace) -> RunLog:
+    return RunLog(lake, args.run_id, args.notify)
+
+
 def _landing(args: Namespace) -> Landing:
-    return Landing(args.landing, args.numbered, args.multi_line)
+    return Landing(args.landing, args.numbered, args.multi_line, args.since)
 
 
 def _deliveries(args: Namespace) -> Deliveries:

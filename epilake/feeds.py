@@ -10,6 +10,15 @@ DAY_KEY = ("location_key", "date")
 LINE_ORDER = ("delivery", "line_id")
 LINE_ORDER_TYPES = {"delivery": "int", "line_id": "bigint"}
 
+# The same for lines that are known by their place in a file.
+FILE_ORDER_TYPES = {
+    "delivery": "int",
+    "file_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+}
+FILE_ORDER = tuple(FILE_ORDER_TYPES)
+
 
 @dataclass(frozen=True)
 class Feed:

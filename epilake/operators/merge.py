@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.values import all_present, quoted
+from epilake.operators.frames import union_all
 from epilake.operators.skew import lookup_join
 from epilake.operators.versions import newest_values
 
@@ -17,9 +19,14 @@ INSERTED = "inserted"
 CHANGED = "changed"
 SAME = "same"
 KEPT = "kept"
+DELETED = "deleted"
 
 AMBIGUOUS_MATCH = "several incoming rows match the stored row"
 
+_PREFIX = "_incoming_"
+
+Assignments = tuple[str, ...] | Mapping[str, str] | None
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -29,12 +36,26 @@ class MergeRule:
     that a match replaces and ``insert`` those that a new row gets; ``None`` means all of the
     target's. With ``version`` columns, which are always written, a row never replaces one that
     sorts higher on them.
+
+    Instead of a list, ``update`` and ``insert`` may map columns to SQL expressions over
+    ``stored.<column>`` and ``incoming.<column>``. Where the expression ``delete_when`` is true, the
+    incoming row deletes the row that it matches, and is not inserted.
     """
 
     keys: tuple[str, ...]
-    update: tuple[str, ...] | None = None
-    insert: tuple[str, ...] | None = None
+    update: Assignments = None
+    insert: Assignments = None
     version: tuple[str, ...] = ()
+    delete_when: str | None = None
+
+    @property
+    def has_expressions(self) -> bool:
+        return bool(_expressions(self.update) or _expressions(self.insert) or self.delete_when)
+
+    def limited_to(self, columns: tuple[str, ...]) -> MergeRule:
+        """The same rule, in which all columns means these."""
+        update, insert = (columns if part is None else part for part in (self.update, self.insert))
+        return replace(self, update=update, insert=insert)
 
     def updated(self, columns: list[str]) -> list[str]:
         """The columns that a match replaces in a table of these columns."""
@@ -60,44 +81,50 @@ def merge(
 ) -> DataFrame:
     """The target after the merge, with a ``row_action`` of inserted, changed, same or kept.
 
-    The target's schema is fixed: further source columns are ignored, and a source that lacks a
-    column to be written is refused. Nothing is deleted. Incoming rows that match nothing are all
-    inserted, even if they share a key.
+    The target's schema is fixed: further source columns are not written, and a source that lacks a
+    column to be copied is refused. Incoming rows that match nothing are all inserted, even if they
+    share a key. Rows that the rule deletes are still listed, with the action deleted.
     """
     if repeats is Repeats.NEWEST and not rule.version:
         raise ValueError("choosing the newest of repeated rows needs version columns")
     source = _conform(source, target, rule)
     if repeats is Repeats.ABSENT:
-        return _resolve(_pair(target, source, rule, "full"), target.columns, rule)
+        return _resolve(_pair(target, source, rule, "full"), target, rule)
 
     # In a raw batch one key, or the null key, may hold most rows. Null keys bypass the joins, the
     # matching side is reduced before its shuffle, and the search for new keys is sliced.
     keyed = all_present(rule.keys)
-    pairs = _pair(target.where(keyed), _one_per_key(source.where(keyed), rule), rule, "left")
+    reduced = _one_per_key(source.where(keyed), rule)
+    pairs = _pair(target.where(keyed), reduced, rule, "left")
     if repeats is Repeats.FAIL:
         pairs = _refuse_ambiguous(pairs, rule)
-    unmatched = lookup_join(source.where(keyed), target, rule.keys, source.columns, "left_anti")
-    added = unmatched.unionByName(source.where(~keyed)).select(*rule.inserted(target.columns))
-    return (
-        _resolve(pairs, target.columns, rule)
-        .unionByName(target.where(~keyed).withColumn(ACTION, F.lit(KEPT)))
-        .unionByName(added.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
-    )
+    new = lookup_join(source.where(keyed), target, rule.keys, source.columns, "left_anti")
+    alone = [_as_stored(target.where(~keyed)), _as_sent(new.unionByName(source.where(~keyed)))]
+    return _resolve(union_all([pairs, *alone]), target, rule)
 
 
 def _incoming(name: str) -> str:
-    return quoted(f"_incoming_{name}")
+    return quoted(_PREFIX + name)
+
+
+def _expressions(assignments: Assignments) -> Mapping[str, str]:
+    return assignments if isinstance(assignments, Mapping) else {}
 
 
 def _conform(source: DataFrame, target: DataFrame, rule: MergeRule) -> DataFrame:
-    """The source's columns that the rule writes, in the target's types."""
+    """The source's columns that the rule may use. Those that it copies get the target's types."""
     types = dict(target.dtypes)
-    written = dict.fromkeys(rule.inserted(target.columns) + rule.updated(target.columns))
-    for side, present in (("table", types), ("batch", source.columns)):
-        if missing := [name for name in written if name not in present]:
+    inserted, updated = rule.inserted(target.columns), rule.updated(target.columns)
+    copied = [name for name in inserted if name not in _expressions(rule.insert)]
+    copied += [name for name in updated if name not in (*copied, *_expressions(rule.update))]
+    demands = (("table", inserted + updated, types), ("batch", copied, source.columns))
+    for side, needed, present in demands:
+        if missing := [name for name in dict.fromkeys(needed) if name not in present]:
             raise ValueError(f"the {side} lacks columns that the merge writes: {missing}")
+    others = [name for name in source.columns if rule.has_expressions and name not in copied]
     return source.selectExpr(
-        *(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in written)
+        *(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in copied),
+        *map(quoted, others),
     )
 
 
@@ -111,12 +138,17 @@ def _one_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
 
 def _pair(target: DataFrame, source: DataFrame, rule: MergeRule, how: str) -> DataFrame:
     """Both sides next to each other. Markers tell which are present, since keys may be null."""
-    stored = target.selectExpr("*", "true AS _stored")
-    sent = source.selectExpr(
-        *(f"{quoted(name)} AS {_incoming(name)}" for name in source.columns), "true AS _sent"
-    )
     condition = " AND ".join(f"{quoted(key)} = {_incoming(key)}" for key in rule.keys)
-    return stored.join(sent, F.expr(condition), how)
+    return _as_stored(target).join(_as_sent(source), F.expr(condition), how)
+
+
+def _as_stored(target: DataFrame) -> DataFrame:
+    return target.selectExpr("*", "true AS _stored")
+
+
+def _as_sent(source: DataFrame) -> DataFrame:
+    renamed = (f"{quoted(name)} AS {_incoming(name)}" for name in source.columns)
+    return source.selectExpr(*renamed, "true AS _sent")
 
 
 def _refuse_ambiguous(pairs: DataFrame, rule: MergeRule) -> DataFrame:
@@ -126,26 +158,46 @@ def _refuse_ambiguous(pairs: DataFrame, rule: MergeRule) -> DataFrame:
     return pairs.where(F.assert_true(single, message).isNull())
 
 
-def _resolve(pairs: DataFrame, columns: list[str], rule: MergeRule) -> DataFrame:
-    """Take every value from the side that the rule prescribes."""
+def _resolve(pairs: DataFrame, target: DataFrame, rule: MergeRule) -> DataFrame:
+    """Give every column the value that the rule prescribes."""
+    types = dict(target.dtypes)
     updates = "_stored IS NOT NULL AND _sent IS NOT NULL"
     if rule.version:
         sent = ", ".join(f"{_incoming(name)} AS {quoted(name)}" for name in rule.version)
         stored = ", ".join(quoted(name) for name in rule.version)
         updates += f" AND struct({sent}) >= struct({stored})"
-    updated, inserted = rule.updated(columns), rule.inserted(columns)
 
-    def value(name: str) -> str:
-        cases = {"_updates": updated, "_inserts": inserted}
-        writes = " OR ".join(case for case, names in cases.items() if name in names)
-        return f"if({writes}, {_incoming(name)}, {quoted(name)})" if writes else quoted(name)
+    def assigned(names: list[str], assignments: Assignments) -> dict[str, str]:
+        computed = {n: f"CAST(({sql}) AS {types[n]})" for n, sql in _expressions(assignments).items()}
+        return {name: computed.get(name, _incoming(name)) for name in names}
 
-    equal = " AND ".join(f"{quoted(name)} <=> {_incoming(name)}" for name in updated) or "true"
+    on_update = assigned(rule.updated(target.columns), rule.update)
+    on_insert = assigned(rule.inserted(target.columns), rule.insert)
+
+    def value(name: str) -> str:
+        if name in on_update and on_update[name] == on_insert.get(name):
+            return f"if(_updates OR _inserts, {on_update[name]}, {quoted(name)})"
+        cases = {"_updates": on_update.get(name), "_inserts": on_insert.get(name)}
+        branches = " ".join(f"WHEN {case} THEN {sql}" for case, sql in cases.items() if sql)
+        return f"CASE {branches} ELSE {quoted(name)} END" if branches else quoted(name)
+
+    equal = " AND ".join(f"{quoted(name)} <=> {sql}" for name, sql in on_update.items()) or "true"
+    deletes = f"({rule.delete_when or 'false'}) <=> true"
     action = (
         f"CASE WHEN _inserts THEN '{INSERTED}' WHEN NOT _updates THEN '{KEPT}' "
-        f"WHEN {equal} THEN '{SAME}' ELSE '{CHANGED}' END"
+        f"WHEN {deletes} THEN '{DELETED}' WHEN {equal} THEN '{SAME}' ELSE '{CHANGED}' END"
     )
     flagged = pairs.selectExpr("*", "_stored IS NULL AS _inserts", f"{updates} AS _updates")
+    if rule.has_expressions:
+        flagged = _with_sides(flagged, target.columns).where(f"NOT (_inserts AND {deletes})")
     return flagged.selectExpr(
-        *(f"{value(name)} AS {quoted(name)}" for name in columns), f"{action} AS {ACTION}"
+        *(f"{value(name)} AS {quoted(name)}" for name in types), f"{action} AS {ACTION}"
     )
+
+
+def _with_sides(pairs: DataFrame, columns: list[str]) -> DataFrame:
+    """The structs ``stored`` and ``incoming``, by which a rule's expressions name the two rows."""
+    sent = [name.removeprefix(_PREFIX) for name in pairs.columns if name.startswith(_PREFIX)]
+    incoming = ", ".join(f"{_incoming(name)} AS {quoted(name)}" for name in sent)
+    stored = ", ".join(map(quoted, columns))
+    return pairs.selectExpr("*", f"struct({stored}) AS stored", f"struct({incoming}) AS incoming")

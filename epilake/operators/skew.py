@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.values import all_present
+from epilake.session import materialize
 
 # Bounds the list of sliced keys, which is broadcast. A key that misses the list holds less than
 # one part in this many of the rows.
@@ -61,8 +62,11 @@ def fanout_left_join(
     keyed = all_present(keys)
     unkeyed = left.where(~keyed)
     left, right = left.where(keyed), right.where(keyed).withColumn("_matched", F.lit(True))
-    heavy_left = _heavy_keys(left.groupBy(*keys).count(), keys, slice_rows)
-    heavy_right = _heavy_keys(right.groupBy(*keys).count(), keys, slice_rows)
+    both = left.select(*keys, F.lit(False).alias("_matched")).union(right.select(*keys, "_matched"))
+    counts = both.groupBy(*keys, "_matched").count().where(F.col("count") > slice_rows)
+    counts = materialize(counts, "heavy-keys")
+    heavy_left = _heavy_keys(counts.where("NOT _matched"), keys, slice_rows)
+    heavy_right = _heavy_keys(counts.where("_matched"), keys, slice_rows)
 
     position = F.xxhash64("_position")
     left = left.withColumn("_position", F.monotonically_increasing_id())

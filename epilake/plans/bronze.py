@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.feeds import (
@@ -26,7 +26,6 @@ from epilake.feeds import (
     Feed,
 )
 from epilake.functions.values import all_present
-from epilake.operators.cleaning import clean
 from epilake.operators.frames import control_totals, stack
 from epilake.operators.merge import MergeRule, Repeats
 from epilake.operators.versions import first_values, newest, newest_values
@@ -66,14 +65,13 @@ REFRESH_RULES = {
 }
 
 
-def bronze_table(lake: Lakehouse, feed: Feed) -> Table:
-    """The feed's bronze table in a lakehouse."""
-    return lake.table(f"bronze_{feed.name}", _columns(feed), _partitioning(feed))
+def bronze_table(lake: Lakehouse, feed: Feed, path: str | None = None) -> Table:
+    """The feed's bronze table, under the lakehouse's root unless ``path`` is given."""
+    return lake.table(f"bronze_{feed.name}", _columns(feed), bronze_partitioning(feed), path)
 
 
-def bronze_table_at(spark: SparkSession, path: str, feed: Feed) -> Table:
-    """A feed's bronze table, addressed by its path alone."""
-    return Table(spark, path, _columns(feed), _partitioning(feed))
+def bronze_partitioning(feed: Feed) -> Partitioning:
+    return BY_DATE if feed.dated else BY_LOCATION_BUCKET
 
 
 def load_feed(
@@ -130,25 +128,43 @@ def collapse(lines: DataFrame, feed: Feed, rule: MergeRule) -> DataFrame:
 
 
 def refresh_feeds(
-    spark: SparkSession,
+    lake: Lakehouse,
     landing: Landing,
     paths: Mapping[Feed, str],
+    log: RunLog,
     deliveries: Deliveries = ALL_DELIVERIES,
 ) -> DataFrame:
-    """The merge-only job: merge the landed batch of each feed into the bronze table at its path.
+    """The merge-only job: validate each feed's landed batch and merge it into the table at its path.
 
-    If any table is missing, nothing is merged. Returns one row of control figures per feed.
+    Nothing is merged if any table is missing, or holds several versions of a location, which a
+    merge on the location alone would turn into copies. Returns a row of control figures per feed.
     """
-    tables = {feed: bronze_table_at(spark, path, feed).open() for feed, path in paths.items()}
+    with log.job("open_refreshed_tables"):
+        tables = {feed: _refreshable(bronze_table(lake, feed, paths[feed]), feed) for feed in paths}
 
     def refresh(feed: Feed) -> DataFrame:
-        rule = REFRESH_RULES[feed]
-        batch = collapse(clean(landing.read(spark, feed, deliveries), feed), feed, rule)
-        outcome = merge_into(tables[feed], batch, rule, Repeats.ABSENT)
-        return _refresh_figures(tables[feed].read(), feed.measures, outcome)
-
-    figures = run_together(spark, refresh, list(tables))
-    return stack({feed.name: rows for feed, rows in zip(tables, figures)}, "feed")
+        rule, table = REFRESH_RULES[feed], tables[feed]
+        with log.job(f"refresh_{feed.name}") as figures:
+            lines = landing.read(lake.spark, feed, deliveries)
+            with validated(lake, feed, lines, f"{log.run_id}.refresh") as valid:
+                figures.update(valid.figures)
+                outcome = merge_into(table, collapse(valid.lines, feed, rule), rule, Repeats.ABSENT)
+            figures.update(outcome.figures())
+        return _refresh_figures(table.read(), feed.measures, outcome)
+
+    totals = run_together(lake.spark, refresh, list(tables))
+    return stack({feed.name: rows for feed, rows in zip(tables, totals)}, "feed")
+
+
+def _refreshable(table: Table, feed: Feed) -> Table:
+    finish_interrupted_merge(table.open())
+    if LOAD_RULES[feed].keys != REFRESH_RULES[feed].keys:
+        if repeated := table.read().groupBy(*feed.keys).count().where("count > 1").first():
+            raise ValueError(
+                f"the table at {table.path} keeps several versions of {repeated.location_key!r}; "
+                "load its deliveries instead of refreshing it"
+            )
+    return table
 
 
 def _refresh_figures(stored: DataFrame, measures: Sequence[str], outcome: Outcome) -> DataFrame:
@@ -163,7 +179,3 @@ def _refresh_figures(stored: DataFrame, measures: Sequence[str], outcome: Outcom
 
 def _columns(feed: Feed) -> dict[str, str]:
     return feed.key_types | LINE_ORDER_TYPES | feed.column_types
-
-
-def _partitioning(feed: Feed) -> Partitioning:
-    return BY_DATE if feed.dated else BY_LOCATION_BUCKET

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,18 @@ def recent_lines(lines: DataFrame, feed: Feed, columns: Sequence[str], days: int
 
 
 def incremental_slice_since_yesterday(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = CASE_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = CASE_COLUMNS,
+    since: date | None = None,
 ) -> DataFrame:
-    """The epidemiology lines that were news when they landed: dated the day before, or later."""
-    return recent_lines(read_lines(spark, data_dir, EPIDEMIOLOGY), EPIDEMIOLOGY, columns)
+    """The epidemiology lines that were news when they landed: dated the day before, or later.
+
+    ``since`` leaves out all earlier dates already in the scan.
+    """
+    lines = read_lines(spark, data_dir, EPIDEMIOLOGY)
+    wanted = lines.where(F.col("date") >= since) if since else lines
+    return recent_lines(wanted, EPIDEMIOLOGY, columns)
 
 
 def left_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from epilake.feeds import DAY_KEY, HOSPITALIZATIONS, LINE_ORDER, MOBILITY, VACCINATIONS, Feed
 from epilake.functions.values import all_present
+from epilake.operators.cleaning import clean, typed_measures
 from epilake.operators.frames import control_totals
 from epilake.operators.merge import ACTION, CHANGED, INSERTED, SAME, MergeRule, Repeats, merge
 from epilake.operators.versions import newest
+from epilake.session import materialize
 from epilake.sources.archive import read_current, read_lines
 from epilake.sources.deliveries import ALL_DELIVERIES, HISTORY, UPDATES, Deliveries
+from epilake.storage.compaction import TARGET_FILE_BYTES, compact, partition_files
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import load_or_merge, merge_into
-from epilake.storage.partitioning import BY_DATE
+from epilake.storage.partitioning import BY_DATE, BY_MONTH
 from epilake.storage.table import Table
 
 # The vaccinations feed began with these measures and gained the other ten later.
@@ -99,12 +102,65 @@ def merge_null_and_repeated_keys(spark: SparkSession, data_dir: str) -> DataFram
     )
     stored = newest(history.where(keyed), DAY_KEY).unionByName(history.where(~keyed).distinct())
     rule = MergeRule(DAY_KEY, version=LINE_ORDER)
-    merged = merge(stored, updates.distinct(), rule, Repeats.NEWEST)
+    # A raw merge reads each side several times.
+    stored, batch = materialize(stored, "raw-history"), materialize(updates.distinct(), "raw-batch")
+    merged = merge(stored, batch, rule, Repeats.NEWEST)
     return merged.replace([CHANGED, SAME], "updated", ACTION).select(
         "line_id", *HOSPITALIZATIONS.column_types, ACTION
     )
 
 
+def accumulating_rule(feed: Feed) -> MergeRule:
+    """A null never erases a known figure, and each row notes its deliveries and ``revisions``."""
+    known = {name: f"coalesce(incoming.{name}, stored.{name})" for name in feed.measures}
+    unchanged = " AND ".join(f"{value} <=> stored.{name}" for name, value in known.items())
+    revised = {"revisions": f"stored.revisions + if({unchanged}, 0, 1)"}
+    sent = {name: f"incoming.{name}" for name in feed.measures}
+    first = {"first_delivery": "incoming.delivery", "revisions": "0"}
+    last = {"last_delivery": "incoming.delivery"}
+    return MergeRule(feed.keys, update=known | last | revised, insert=sent | last | first)
+
+
+def merge_computed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the hospitalization deliveries one by one, by the :func:`accumulating_rule`."""
+    feed = HOSPITALIZATIONS
+    notes = dict.fromkeys(["first_delivery", "last_delivery", "revisions"], "int")
+    table = Lakehouse.scratch(spark).table(feed.name, feed.column_types | notes, BY_MONTH).create()
+    lines = clean(read_lines(spark, data_dir, feed), feed)
+    for sent in _by_delivery(lines):
+        load_or_merge(table, newest(sent, feed.keys), accumulating_rule(feed), Repeats.ABSENT)
+    return table.read()
+
+
+def table_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Append the mobility deliveries as they are, compact the table, and account for every date."""
+    lines = read_lines(spark, data_dir, MOBILITY)
+    table = Lakehouse.scratch(spark).table("mobility_lines", dict(lines.dtypes), BY_DATE).create()
+    for sent in _by_delivery(lines):
+        table.append(sent)
+    before = materialize(partition_files(table), "files-before")
+    compact(table, target_bytes)
+
+    row_count, filled_cells = control_totals(MOBILITY.measures)
+    stored = table.read().withColumns(typed_measures(lines, MOBILITY)).groupBy("date")
+    same_day = F.col("date").eqNullSafe(F.col("day"))
+    return (
+        stored.agg(row_count, F.count_distinct("line_id").alias("distinct_lines"), filled_cells)
+        .join(before.toDF("day", "files_before", "bytes_before"), same_day)
+        .drop("day")
+        .join(partition_files(table).drop("bytes").toDF("day", "files_after"), same_day)
+        .drop("day")
+    )
+
+
+def _by_delivery(lines: DataFrame) -> list[DataFrame]:
+    """The lines of each delivery, oldest first."""
+    numbers = sorted(row.delivery for row in lines.select("delivery").distinct().collect())
+    return [lines.where(F.col("delivery") == number) for number in numbers]
+
+
 def _store(rows: DataFrame, feed: Feed) -> Table:
     """A new table by date, filled by a full load."""
     table = Lakehouse.scratch(rows.sparkSession).table(feed.name, dict(rows.dtypes), BY_DATE)

@@ -18,6 +18,7 @@ from epilake.analytics import (
 from epilake.history import changes, drift
 from epilake.models import (
     imputation,
+    isotonic,
     nowcast,
     peer_groups,
     projection,
@@ -30,6 +31,7 @@ from epilake.plans import (
     delivery_report,
     extracts,
     file_loads,
+    rollback,
     silver_replays,
     table_replays,
 )
@@ -62,6 +64,7 @@ _QUERIES = (
     drift.stale_column_audit,
     drift.silver_snapshot_diff,
     imputation.life_expectancy_imputation,
+    isotonic.cumulative_total_repair,
     nowcast.revision_nowcast,
     peer_groups.location_clusters,
     projection.case_projection_backtest,
@@ -86,6 +89,9 @@ _QUERIES = (
     table_replays.merge_fixed_schema,
     table_replays.full_reload_schema_replace,
     table_replays.merge_null_and_repeated_keys,
+    table_replays.merge_computed_assignments,
+    table_replays.table_compaction,
+    rollback.delivery_rollback,
     ambiguity.merge_ambiguous_matches,
     consistency.cumulative_consistency_check,
     consistency.demographics_consistency_check,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.feeds import Feed
 from epilake.functions.values import calendar_day
+from epilake.sources.csv_files import headed_lines, line_id, numbered_rows, split_columns
+from epilake.sources.landed_files import declared_names, with_verdicts
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,15 @@ class Landing:
     """A folder laid out as ``<root>/<feed>/delivery=<number>/*.csv``.
 
     Every file starts with the feed's declared header. In ``numbered`` files a ``line_id`` column
-    comes first; otherwise lines are numbered by their position. ``multi_line`` allows line breaks
-    inside quoted fields, at the price that a file cannot be split among tasks.
+    comes first; otherwise a delivery's lines rank by the name of their file, then by their place in
+    it. ``multi_line`` allows line breaks inside quoted fields, at the price that a file cannot be
+    split among tasks. Lines dated before ``since`` are passed over.
     """
 
     root: str
     numbered: bool = False
     multi_line: bool = False
+    since: date | None = None
 
     def folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
@@ -75,35 +80,22 @@ class Landing:
             "location_key", F.expr("if(malformed_line IS NULL, location_key, NULL)")
         )
         if not self.numbered:
-            lines = lines.withColumn("line_id", _position())
-        return lines.withColumn("date", calendar_day("date")) if feed.dated else lines
+            placed = numbered_rows(lines.select("*", *split_columns()))
+            lines = placed.select(*lines.columns, line_id().alias("line_id"))
+        return self._recent(lines.withColumn("date", calendar_day("date"))) if feed.dated else lines
 
-    def files(
+    def read_by_header(
         self, spark: SparkSession, feed: Feed, deliveries: Deliveries = ALL_DELIVERIES
     ) -> DataFrame:
-        """The feed's files, one row with the text of each, for loading them by their own headers.
-
-        This suits many small files with drifting headers. A file's id is the hash of its name.
-        """
-        reader = spark.read.schema("value string, delivery int")
-        texts = reader.text(self.folder(feed), wholetext=True)
-        name = F.format_string(f"{feed.name}/delivery=%d/%s", "delivery", "_metadata.file_name")
-        return texts.where(deliveries.contain()).select(
-            F.xxhash64(name).alias("file_id"),
-            F.lit(feed.name).alias("feed"),
-            "delivery",
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            name.alias("file_name"),
-            F.col("value").alias("csv_text"),
-        )
-
-
-def _position() -> Column:
-    """A number that grows down each file. Files of one delivery rank in a fixed, arbitrary order.
-
-    A task reads fewer lines than a split has bytes, so its line count never reaches the offset at
-    which the file's next split starts.
-    """
-    file_rank = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(2**18))
-    line_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return file_rank * 2**44 + F.col("_metadata.file_block_start") + line_in_task
+        """The feed's checked lines, from files whose headers may differ and that quote no field."""
+        reader = spark.read.schema("line string, delivery int")
+        text = reader.text(self.folder(feed), lineSep="\n").where(deliveries.contain())
+        lines = text.select("*", *split_columns(), F.lit(feed.name).alias("feed"))
+        checked = with_verdicts(headed_lines(lines, declared_names()))
+        return self._recent(checked.withColumn("line_id", line_id()))
+
+    def _recent(self, lines: DataFrame) -> DataFrame:
+        """Lines without a date stay, to be quarantined."""
+        if self.since is None:
+            return lines
+        return lines.where(F.col("date").isNull() | (F.col("date") >= self.since))

@@ -7,7 +7,7 @@ splitting them takes built-in string functions only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 DEFECT_COLUMNS = {
     "file_id": "bigint",
-    "line_no": "int",
+    "file_name": "string",
+    "line_no": "bigint",
     "column_name": "string",
     "reason": "string",
     "raw_text": "string",
 }
 
+_FILE = ("file_id", "file_name", "feed", "delivery")
+
 
 def per_feed(attribute: Callable[[Feed], object]) -> Column:
     """A constant that depends on the row's ``feed``; null for feeds that are not declared."""
@@ -51,21 +54,14 @@ def data_lines(
     ``known_names``. Files are cut into blocks of lines before the one shuffle, which both drops
     the copies of a file that landed twice and spreads a long file over many tasks.
     """
-
-    def if_usable(name: Column, index: Column) -> Column:
-        usable = F.array_position("header", name) == index + 1
-        if known_names is not None:
-            usable &= F.array_contains(known_names, name)
-        return F.when(usable, name)
-
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(lines_per_block))
     blocks = (
         files.withColumns({"header": header_line(), "lines": F.split(_text(), r"\r?\n")})
-        .select("file_id", "feed", "delivery", "header", "lines", F.explode(starts).alias("first"))
+        .select(*_FILE, "header", "lines", F.explode(starts).alias("first"))
         .withColumn("lines", F.slice("lines", F.col("first"), lines_per_block))
         .distinct()
         .withColumn("header", F.split("header", ","))
-        .withColumn("header", F.transform("header", if_usable))
+        .withColumn("header", usable_names(known_names))
     )
     numbered = (
         blocks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
@@ -73,12 +69,38 @@ def data_lines(
         .where("line_no > 1 AND line <> ''")
         .drop("lines", "first", "offset")
     )
+    return with_fields(numbered)
+
+
+def usable_names(known_names: Column | None = None) -> Column:
+    """The array ``header``, with null for a name that is repeated or not among ``known_names``."""
+
+    def if_usable(name: Column, index: Column) -> Column:
+        usable = F.array_position("header", name) == index + 1
+        if known_names is not None:
+            usable &= F.array_contains(known_names, name)
+        return F.when(usable, name)
+
+    return F.transform("header", if_usable)
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
     # Behind a generator a line is split once, not again inside every filter on its fields.
-    return numbered.withColumn("fields", F.explode(F.array(F.split("line", ","))))
+    return lines.withColumn("fields", F.explode(F.array(F.split("line", ","))))
+
+
+def declared_names() -> Column:
+    """The columns that the row's ``feed`` declares."""
+    return per_feed(lambda feed: list(feed.header))
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
     """Data lines of the declared feeds with their key and, if they are refused, a ``reason``."""
+    return with_verdicts(data_lines(of_declared_feeds(files), declared_names()))
+
+
+def with_verdicts(lines: DataFrame) -> DataFrame:
+    """:func:`checked_lines` for lines that already have their ``header`` and ``fields``."""
     dated = per_feed(lambda feed: feed.dated)
     reason = (
         F.when(F.size("fields") != F.size("header"), "field_count")
@@ -86,8 +108,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
         .when(dated & F.col("date").isNull(), "bad_date")
     )
     return (
-        data_lines(of_declared_feeds(files), per_feed(lambda feed: list(feed.header)))
-        .withColumns({"location_key": _field("location_key"), "date": _field("date")})
+        lines.withColumns({"location_key": field("location_key"), "date": field("date")})
         .withColumn("date", F.when(dated, values.calendar_day("date")))
         .withColumn("reason", reason)
     )
@@ -111,17 +132,20 @@ def measure_fields(checked: DataFrame) -> DataFrame:
     return (
         named_fields(checked.where("reason IS NULL"))
         .where((F.col("raw_text") != "") & ~F.col("column_name").isin(*DAY_KEY))
+        .where(F.array_contains(declared_names(), F.col("column_name")))
         .withColumn("is_number", F.when(counts, is_counter).otherwise(is_decimal))
     )
 
 
-def typed_lines(checked: DataFrame, feed: Feed) -> DataFrame:
+def typed_lines(
+    checked: DataFrame, feed: Feed, keep: Sequence[str] = ("delivery", "file_id", "line_no")
+) -> DataFrame:
     """One feed's accepted lines with typed measures; absent or junk measures are null."""
     parse = values.counter if feed.measure_type == "bigint" else values.decimal
-    place = ["delivery", "file_id", "line_no", *feed.keys]
+    place = [*keep, *feed.keys]
     return (
         checked.where(F.col("reason").isNull() & (F.col("feed") == feed.name))
-        .select(*place, *(_field(name).alias(name) for name in feed.measures))
+        .select(*place, *(field(name).alias(name) for name in feed.measures))
         .select(*place, *(parse(name).alias(name) for name in feed.measures))
     )
 
@@ -140,6 +164,6 @@ def _text() -> Column:
     return F.coalesce("csv_text", F.lit(""))
 
 
-def _field(name: str) -> Column:
+def field(name: str) -> Column:
     """The line's field under a column name, or null if the header or the line lacks it."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)

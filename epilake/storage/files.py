@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,15 +34,37 @@ class Folder:
 
     def partition_column(self) -> str | None:
         """The column after which the subfolders are named, if there are any such."""
-        partitions = self._system.globStatus(self._path.suffix("/*=*"))
-        return partitions[0].getPath().getName().split("=")[0] if partitions else None
-
-    def mark(self, marker: str) -> None:
-        """Put an empty file of this name into the folder."""
-        self._system.create(self._path.suffix(f"/{marker}")).close()
-
-    def is_marked(self, marker: str) -> bool:
-        return self._system.exists(self._path.suffix(f"/{marker}"))
+        entries = self._system.listStatusIterator(self._path) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            column, equals, _ = entries.next().getPath().getName().partition("=")
+            if equals:
+                return column
+        return None
+
+    def beside(self, role: str) -> Folder:
+        """The hidden neighbour that serves this folder in a role."""
+        parent, _, name = self.absolute().rpartition("/")
+        return Folder(self._spark, f"{parent}/.{name}.{role}")
+
+    def move_to(self, target: Folder) -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def mark(self, marker: str, note: str = "") -> None:
+        """Put a file of this name into the folder, empty unless there is a note."""
+        with closing(self._system.create(self._path.suffix(f"/{marker}"))) as file:
+            file.write(note.encode())
+
+    def note(self, marker: str) -> str | None:
+        """What a marker says, if it is there."""
+        if not self.holds(marker):
+            return None
+        with closing(self._system.open(self._path.suffix(f"/{marker}"))) as file:
+            return file.readAllBytes().decode()
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a marker, file or subfolder of this name."""
+        return self._system.exists(self._path.suffix(f"/{name}"))
 
 
 class WorkFolder(Folder):

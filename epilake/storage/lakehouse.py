@@ -12,8 +12,8 @@ from epilake.functions.values import quoted
 from epilake.operators.constraints import Required
 from epilake.session import scratch_folder
 from epilake.storage.files import Folder
-from epilake.storage.partitioning import Partitioning
-from epilake.storage.table import Table
+from epilake.storage.partitioning import Partitioning, by_column
+from epilake.storage.table import MissingTableError, Table
 
 
 @dataclass(frozen=True)
@@ -52,3 +52,14 @@ class Lakehouse:
             constraints=constraints,
             file_format=self.file_format,
         )
+
+    def stored_table(self, name: str) -> Table:
+        """A partitioned table as its files describe it, for upkeep. Partition values stay text."""
+        path = f"{self.root}/{name}"
+        column = Folder(self.spark, path).partition_column()
+        if column is None:
+            raise MissingTableError(f"there is no partitioned table at {path}")
+        stored = self.spark.read.load(path, self.file_format, mergeSchema=True)
+        columns = dict(stored.dtypes) | {column: "string"}
+        layout = by_column(column, "string")
+        return Table(self.spark, path, columns, layout, file_format=self.file_format)

@@ -9,8 +9,9 @@ still holds every row, and the next merge publishes it before doing anything els
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from epilake.operators.merge import (
     ACTION,
     AMBIGUOUS_MATCH,
     CHANGED,
+    DELETED,
     INSERTED,
     SAME,
     MergeRule,
@@ -34,6 +36,8 @@ _STAGING = ".merges"
 _PENDING = "_PENDING"
 _RECOVERED = "_RECOVERED"
 
+_DIFFERENCES = (INSERTED, CHANGED, DELETED)
+
 
 class AmbiguousMatchError(ValueError):
     """Several rows of a batch match one stored row. The table is unchanged."""
@@ -47,6 +51,7 @@ class Outcome:
     inserted: int
     changed: int = 0
     same: int = 0
+    deleted: int = 0
     actions: DataFrame | None = None
 
     @property
@@ -69,6 +74,8 @@ def load_or_merge(
     """Load the batch in full if the table is missing or empty, and merge it otherwise."""
     finish_interrupted_merge(table)
     if table.is_empty():
+        if rule.has_expressions:
+            batch = merge(table.create().read().limit(0), batch, rule, Repeats.ABSENT)
         return Outcome("full", inserted=table.create().append(batch))
     return merge_into(table, batch, rule, repeats, keep_actions)
 
@@ -80,7 +87,7 @@ def merge_into(
     repeats: Repeats = Repeats.FAIL,
     keep_actions: bool = False,
 ) -> Outcome:
-    """Merge a batch into an existing table.
+    """Merge a batch into an existing table. Columns that a reload has added keep their values.
 
     With ``keep_actions`` the staged copy stays and is returned: all rows of the partitions that
     the batch named, each with its ``row_action``.
@@ -88,27 +95,42 @@ def merge_into(
     if not table.partitioning or not set(table.partitioning.inputs) <= set(rule.keys):
         raise ValueError(f"the table at {table.path} is not partitioned by its keys {rule.keys}")
     finish_interrupted_merge(table.open())
+    rule, table = rule.limited_to(tuple(table.columns)), _with_added_columns(table)
 
-    named = table.partitioning.named_by(batch)
-    merged = table.partitioning.add_to(merge(table.read(named), batch, rule, repeats))
-    staging = WorkFolder(table.spark, f"{table.path}/{_STAGING}")
-    try:
-        counts = _stage(merged, named, staging)
-    except Exception:
-        staging.remove()
-        raise
+    named = table.partitioning.values_in(batch)
+    merged = table.partitioning.add_to(merge(table.read_partitions(named), batch, rule, repeats))
+    with new_staging(table) as staging:
+        counts = _stage(merged, table.partitioning.among(named), staging)
     staged = table.spark.read.schema(merged.schema).parquet(staging.path)
     outcome = Outcome("merge", **counts, actions=staged if keep_actions else None)
 
-    if outcome.inserted or outcome.changed:
-        staging.mark(_PENDING)
-        _publish(table, staged)
-        staging.unmark(_PENDING)
+    if any(counts[kind] for kind in _DIFFERENCES):
+        with publishing(staging):
+            _publish(table, staged)
     if not keep_actions:
         staging.remove()
     return outcome
 
 
+@contextmanager
+def new_staging(table: Table) -> Iterator[WorkFolder]:
+    """A folder for the coming rows of whole partitions. It is removed if the block fails."""
+    staging = WorkFolder(table.spark, f"{table.path}/{_STAGING}")
+    try:
+        yield staging
+    except Exception:
+        staging.remove()
+        raise
+
+
+@contextmanager
+def publishing(staging: WorkFolder) -> Iterator[None]:
+    """Unless the block reaches its end, :func:`finish_interrupted_merge` will do its work."""
+    staging.mark(_PENDING)
+    yield
+    staging.unmark(_PENDING)
+
+
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> int:
     """Append, once each, the rows whose ``identity`` is not stored yet; null equals null here.
 
@@ -124,18 +146,22 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> int:
 def finish_interrupted_merge(table: Table) -> None:
     """Publish the staged rows of a merge that was stopped while it replaced partitions."""
     for staging in Folder(table.spark, f"{table.path}/{_STAGING}").subfolders():
-        if staging.is_marked(_PENDING) and not staging.is_marked(_RECOVERED):
-            _publish(table.open(), table.spark.read.parquet(staging.path))
+        if staging.holds(_PENDING) and not staging.holds(_RECOVERED):
+            _publish(_with_added_columns(table.open()), table.spark.read.parquet(staging.path))
             staging.mark(_RECOVERED)
 
 
+def _with_added_columns(table: Table) -> Table:
+    return replace(table, columns={**table.columns, **table.added_columns()})
+
+
 def _stage(merged: DataFrame, named: Column, staging: Folder) -> dict[str, int]:
     """Write the merged rows of the ``named`` partitions, and count their actions on the way."""
     seen = Observation()
     counted = merged.observe(
         seen,
         F.count_if(~named.eqNullSafe(True)).alias("strays"),
-        *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (INSERTED, CHANGED, SAME)),
+        *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (*_DIFFERENCES, SAME)),
     )
     try:
         with table_settings(merged.sparkSession):
@@ -152,5 +178,14 @@ def _stage(merged: DataFrame, named: Column, staging: Folder) -> dict[str, int]:
 
 
 def _publish(table: Table, staged: DataFrame) -> None:
-    differs = table.partitioning.named_by(staged.where(F.col(ACTION).isin(INSERTED, CHANGED)))
-    table.replace_partitions(staged.where(differs))
+    layout, stays = table.partitioning, F.col(ACTION) != DELETED
+    partitions = staged.groupBy(layout.column).agg(
+        F.bool_or(F.col(ACTION).isin(*_DIFFERENCES)).alias("differs"),
+        F.bool_or(stays).alias("has_rows"),
+    )
+    differing = partitions.where("differs").select(F.col(layout.column).cast("string"), "has_rows")
+    has_rows = dict(differing.collect())
+    table.replace_partitions(staged.where(layout.among(list(has_rows)) & stays))
+    for value in has_rows:
+        if not has_rows[value]:
+            table.clear_partition(value)

@@ -6,6 +6,8 @@ partition, so a merge can leave all partitions that its batch does not name unre
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,12 @@ from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
 
-# A batch that names more partitions than this is taken to name them all.
-MOST_LISTED_PARTITIONS = 10_000
+# A partition's value as text.
+Value = str | None
+
+# How folders spell partition values: the characters that are escaped, and the name of null.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -44,21 +50,30 @@ class Partitioning:
             rows = rows.withColumns(clusters).hint("rebalance", *clusters).drop(*clusters)
         return rows.sortWithinPartitions(self.column, *self.sort_by)
 
-    def named_by(self, rows: DataFrame, most_listed: int = MOST_LISTED_PARTITIONS) -> Column:
-        """A filter on the partition column that keeps every partition with one of ``rows``."""
-        column = F.col(self.column)
-        distinct = self.add_to(rows).select(column).distinct().select(column.cast("string"))
-        names = [row[0] for row in distinct.take(most_listed + 1)]
-        if len(names) > most_listed:
-            return F.lit(True)
-        # Written in hexadecimal, a value needs no escaping.
+    def values_in(self, rows: DataFrame) -> list[Value]:
+        """The partitions into which ``rows`` would go: one short entry per folder."""
+        distinct = self.add_to(rows).select(self.column).distinct()
+        return [row[0] for row in distinct.select(F.col(self.column).cast("string")).collect()]
+
+    def among(self, values: Sequence[Value]) -> Column:
+        """A filter on the partition column that keeps these partitions."""
         literals = ", ".join(
-            f"CAST(string(X'{name.encode().hex()}') AS {self.sql_type})"
-            for name in names
-            if name is not None
+            f"CAST({_literal(value)} AS {self.sql_type})" for value in values if value is not None
         )
         listed = F.expr(f"{quoted(self.column)} IN ({literals})" if literals else "false")
-        return listed | column.isNull() if None in names else listed
+        return listed | F.col(self.column).isNull() if None in values else listed
+
+    def folder_name(self, value: Value) -> str:
+        spelled = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER)
+        return f"{self.column}={spelled}"
+
+    def specification(self, value: Value) -> str:
+        """The partition as SQL statements name it."""
+        return f"PARTITION ({quoted(self.column)} = {_literal(value) if value else 'NULL'})"
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 def by_column(column: str, sql_type: str, sort_by: tuple[str, ...] = ()) -> Partitioning:

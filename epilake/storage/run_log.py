@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -34,6 +34,7 @@ _REPORT_COLUMNS = {
     "rejected_values": "bigint",
     "inserted": "bigint",
     "updated": "bigint",
+    "deleted": "bigint",
     "batch": "string",
 }
 
@@ -87,9 +88,9 @@ class RunLog:
         """The alerts of all runs."""
         return self._alerts.create().read().drop("batch")
 
-    def succeeded_jobs(self) -> set[str]:
-        """The jobs that this run has completed, in this process or an earlier one."""
-        own = self._reports.read().where(F.col("batch").startswith(self.run_id))
+    def succeeded_jobs(self, jobs: Iterable[str]) -> set[str]:
+        """Those of the jobs that this run has completed, in this process or an earlier one."""
+        own = self._reports.read_partitions([f"{self.run_id}.{job}" for job in jobs])
         done = own.where((F.col("run_id") == self.run_id) & (F.col("status") == "succeeded"))
         return {row.job for row in done.select("job").collect()}
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import secrets
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
 from epilake.operators.constraints import Required
 from epilake.storage.files import Folder
-from epilake.storage.partitioning import Partitioning
+from epilake.storage.partitioning import Partitioning, Value
 from epilake.tuning import table_settings
 
+_SCHEMA_NOTE = "_columns.json"
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that nothing has created yet."""
@@ -72,14 +75,23 @@ class Table:
         self.open()._refresh_catalog()
         return self.name
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows that the table has now, in all partitions or those that a filter keeps."""
-        stored = self._scan() if partitions is None else self._scan().where(partitions)
-        return stored.select(*self.columns)
+    def added_columns(self) -> dict[str, str]:
+        """The columns that an ``overwrite`` has stored beyond those that this object knows."""
+        stored = json.loads(Folder(self.spark, self.path).note(_SCHEMA_NOTE) or "{}")
+        return {name: kind for name, kind in stored.items() if name not in self.columns}
+
+    def read(self) -> DataFrame:
+        """The rows that the table has now."""
+        return self._scan([self.path])
+
+    def read_partitions(self, values: Sequence[Value]) -> DataFrame:
+        """The stored rows of these partitions. No other folder is listed."""
+        root, names = Folder(self.spark, self.path), set(map(self.partitioning.folder_name, values))
+        return self._scan([f"{self.path}/{name}" for name in sorted(names) if root.holds(name)])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions into which ``rows`` would go."""
-        return self.read(self.partitioning.named_by(rows))
+        return self.read_partitions(self.partitioning.values_in(rows))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows, schema and partitions. Returns the number of rows."""
@@ -92,6 +104,7 @@ class Table:
                 writer.saveAsTable(self.name, path=Folder(self.spark, self.path).absolute())
             else:
                 writer.save(self.path)
+        Folder(self.spark, self.path).mark(_SCHEMA_NOTE, json.dumps(self.columns))
         return written.get["rows"]
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -100,6 +113,14 @@ class Table:
             raise ValueError(f"the table at {self.path} has no partitions")
         return self._write(rows, "overwrite")
 
+    def clear_partition(self, value: Value) -> None:
+        """Replace a partition by one without rows, which ``replace_partitions`` cannot."""
+        nothing = self.read_partitions([]).drop(self.partitioning.column)
+        folder = f"{self.path}/{self.partitioning.folder_name(value)}"
+        nothing.write.save(folder, self.file_format, "overwrite")
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at the stored ones. Returns the number of rows."""
         return self._write(rows, "append")
@@ -111,33 +132,39 @@ class Table:
         written = Observation()
         with self._writer(conformed, written) as writer:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._refresh_catalog()
+        if self.name and self.partitioning:
+            self._add_to_catalog(json.loads(written.get["partitions"]))
+        else:
+            self._refresh_catalog()
         return written.get["rows"]
 
     @contextmanager
     def _writer(self, rows: DataFrame, written: Observation) -> Iterator[DataFrameWriter]:
-        """A writer of the rows in the table's layout, which counts them on their way."""
-        partition_by = []
+        """A writer of the rows in the table's layout, which notes their number and partitions."""
+        partition_by, figures = [], [F.count("*").alias("rows")]
         if self.partitioning:
             rows, partition_by = self.partitioning.arrange(rows), [self.partitioning.column]
-        counted = rows.observe(written, F.count("*").alias("rows"))
+            value = F.coalesce(F.col(self.partitioning.column).cast("string"), F.lit(""))
+            figures.append(F.to_json(F.collect_set(value)).alias("partitions"))
+        counted = rows.observe(written, *figures)
         writer = counted.write.format(self.file_format).partitionBy(*partition_by)
         # Under the default id, a commit would also pick up the finished tasks of a killed write.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         with table_settings(rows.sparkSession):
             yield writer
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._stored_types().items())
         with table_settings(self.spark):
-            return self.spark.read.load(self.path, self.file_format, schema)
+            stored = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return stored.select(*map(quoted, self.columns))
 
     def _stored_types(self) -> dict[str, str]:
         layout = self.partitioning
         return dict(self.columns) | ({layout.column: layout.sql_type} if layout else {})
 
     def _create_statement(self) -> str:
-        declared = self._stored_types()
+        declared = self._stored_types() | self.added_columns()
         for rule in self.constraints:
             declared[rule.column] = rule.declaration(declared[rule.column])
         columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in declared.items())
@@ -147,6 +174,12 @@ class Table:
             f"USING {self.file_format} {layout} LOCATION :path"
         )
 
+    def _add_to_catalog(self, values: Sequence[Value]) -> None:
+        """Register just these partitions, so that a write never lists the whole table."""
+        if values:
+            partitions = " ".join(map(self.partitioning.specification, values))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
     def _refresh_catalog(self) -> None:
         if self.name and self.partitioning:
             self.spark.catalog.recoverPartitions(self.name)

@@ -14,7 +14,7 @@ from epilake.session import cached
 from epilake.sources.landed_files import checked_lines, typed_lines
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import append_new
-from epilake.storage.partitioning import BY_BATCH, BY_MONTH
+from epilake.storage.partitioning import BY_BATCH, BY_MONTH, by_column
 from epilake.storage.table import Table
 from epilake.streaming.runner import start
 
@@ -33,19 +33,21 @@ def ingest_files(
     """Append the valid lines of a feed's files as they land, and quarantine their defects.
 
     A ledger records which batch loaded which file, so a file that lands again is passed over. A
-    batch that is repeated ignores its own entries and replaces what it wrote before.
+    batch reads the entries of its own deliveries only. If it is repeated, it ignores those that it
+    made itself, and replaces what it wrote before.
     """
-    ledger = lake.table(f"{feed.name}_files", {"file_id": "bigint", "batch": "string"}, BY_BATCH)
+    entry_types = {"file_id": "bigint", "batch": "string", "delivery": "int"}
+    ledger = lake.table(f"{feed.name}_files", entry_types, by_column("delivery", "int"))
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        loaded = ledger.create().read(F.col("batch") != label)
+        loaded = ledger.create().read_partitions_of(batch).where(F.col("batch") != label)
         unseen = batch.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
         with cached(checked_lines(unseen)) as checked:
             lines = typed_lines(checked, feed).withColumn("batch", F.lit(label))
             file_lines_table(lake, feed).create().replace_partitions(lines)
             quarantine_defects(lake, checked, label)
-            entries = checked.select("file_id").distinct().withColumn("batch", F.lit(label))
-            ledger.replace_partitions(entries)
+            entries = checked.select("file_id", "delivery").distinct()
+            ledger.append(entries.withColumn("batch", F.lit(label)))
 
     own_files = files.where(F.col("feed") == feed.name)
     return start(lake, f"{feed.name}_files", own_files, apply_batch, interval)

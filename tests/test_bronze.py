@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 from epilake.feeds import DEMOGRAPHICS, EPIDEMIOLOGY, FEEDS, HEALTH, MOBILITY, VACCINATIONS
 from epilake.operators.cleaning import clean
 from epilake.plans.bronze import LOAD_RULES, bronze_table, collapse, load_feed, refresh_feeds
+from epilake.plans.file_loads import file_quarantine_table, load_by_header, reload_feed
 from epilake.plans.validation import quarantine_table
 from epilake.sources.archive import read_lines
-from epilake.sources.deliveries import HISTORY, UPDATES, Landing
+from epilake.sources.deliveries import HISTORY, UPDATES, Deliveries, Landing
 from epilake.storage.run_log import RunLog
 from epilake.storage.table import MissingTableError
 from tests.archives import deliver
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 DAY = date(2021, 1, 5)
 
@@ -82,7 +83,7 @@ def test_a_failure_is_recorded_announced_and_raised(lake, landing):
     assert "PATH_NOT_FOUND" in log.alerts().first().message
 
 
-def test_refresh_never_writes_maker_columns_and_needs_all_tables(spark, lake, landing, tmp_path):
+def test_refresh_never_writes_maker_columns_and_needs_all_tables(lake, landing, tmp_path):
     def doses(key, n):
         return day(key, new_persons_vaccinated=n, new_persons_vaccinated_pfizer=n)
 
@@ -92,8 +93,9 @@ def test_refresh_never_writes_maker_columns_and_needs_all_tables(spark, lake, la
     table = bronze_table(lake, VACCINATIONS)
 
     with pytest.raises(MissingTableError):
-        refresh_feeds(spark, landing, {VACCINATIONS: table.path, HEALTH: f"{lake.root}/absent"})
-    figures = refresh_feeds(spark, landing, {VACCINATIONS: table.path}, UPDATES)
+        paths = {VACCINATIONS: table.path, HEALTH: f"{lake.root}/absent"}
+        refresh_feeds(lake, landing, paths, RunLog(lake))
+    figures = refresh_feeds(lake, landing, {VACCINATIONS: table.path}, RunLog(lake), UPDATES)
     assert_rows(figures, [("vaccinations", 2, 1, 1, 3, 5)])
     columns = ["location_key", "new_persons_vaccinated", "new_persons_vaccinated_pfizer"]
     assert_rows(table.read().select(columns), [("A", 2, 1), ("B", 1, 1), ("C", 2, None)])
@@ -105,5 +107,56 @@ def test_a_refresh_by_path_shows_to_readers_by_name(spark, lake, landing, tmp_pa
     load_feed(lake, landing, MOBILITY, RunLog(lake), HISTORY)
     table = bronze_table(lake, MOBILITY)
     assert spark.table(table.name).count() == 1
-    refresh_feeds(spark, landing, {MOBILITY: table.path}, UPDATES)
-    assert_rows(spark.table(table.current_name()).select("mobility_parks"), [(2,), (None,)])
+    deliver(tmp_path, MOBILITY, 1, day(""))
+    log = RunLog(lake)
+    refresh_feeds(lake, landing, {MOBILITY: table.path}, log, UPDATES)
+    assert_rows(spark.table(table.name).select("mobility_parks"), [(2,), (None,)])
+    assert quarantine_table(lake, MOBILITY).read().count() == 1
+    report = log.reports().where("job = 'refresh_mobility'")
+    assert_rows(report.select("rows_in", "quarantined", "inserted", "updated"), [(3, 1, 1, 1)])
+
+
+@pytest.mark.parametrize("feed", [DEMOGRAPHICS, HEALTH], ids=lambda feed: feed.name)
+def test_refresh_refuses_to_flatten_the_versions_of_a_load(lake, landing, tmp_path, feed):
+    measure = feed.measures[0]
+    for delivery, value in enumerate([70, 80, 90]):
+        deliver(tmp_path, feed, delivery, {"location_key": "A", measure: value})
+    load_feed(lake, landing, feed, RunLog(lake), Deliveries(last=1))
+    table = bronze_table(lake, feed)
+    with pytest.raises(ValueError, match="several versions of 'A'"):
+        refresh_feeds(lake, landing, {feed: table.path}, RunLog(lake), Deliveries(first=2))
+    assert_rows(table.read().select(measure), [(70,), (80,)])
+
+
+@pytest.mark.parametrize("load", [load_feed, load_by_header])
+def test_the_later_file_wins_and_old_deliveries_change_no_file(lake, landing, tmp_path, load):
+    for delivery, parks in [(1, 0), *((2, number) for number in range(1, 7))]:
+        deliver(tmp_path, MOBILITY, delivery, day("A", mobility_parks=parks))
+    load(lake, landing, MOBILITY, RunLog(lake))
+    table = bronze_table(lake, MOBILITY)
+    files = table.read().inputFiles()
+    for again in (1, 2):
+        load(lake, landing, MOBILITY, RunLog(lake), Deliveries(again, again))
+    assert_rows(table.read().select("mobility_parks"), [(6,)])
+    assert table.read().inputFiles() == files
+
+
+def test_a_reload_takes_a_large_reordered_file_with_an_added_column(spark, lake, landing, tmp_path):
+    deliver(tmp_path, EPIDEMIOLOGY, 0, day("old", date="2021-03-01"))
+    load_feed(lake, landing, EPIDEMIOLOGY, RunLog(lake))
+    lines = [f"{n}, note {n},L{n % 3},{DAY}" for n in range(3_000)]
+    lines += ["", "1,,L0", f"n/a,,L1,{DAY}", "5,early,L2,2020-12-31"]
+    file = tmp_path / "full.csv"
+    file.write_text("\r\n".join(["New_Confirmed,Source.Note,location_key,date", *lines]), "utf-8-sig")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table = reload_feed(lake, EPIDEMIOLOGY, str(file), RunLog(lake), since=DAY)
+    shown = ["location_key", "new_confirmed", "`source.note`"]
+    expected = [("L0", 2997, " note 2997"), ("L1", None, None), ("L2", 2999, " note 2999")]
+    assert_rows(spark.table(table.name).select(shown), expected)
+    refused = file_quarantine_table(lake).read().select("line_no", "reason")
+    assert_rows(refused, [(3_003, "field_count"), (3_004, "bad_number")])
+
+    deliver(tmp_path, EPIDEMIOLOGY, 1, day("L2", new_confirmed="1"), day("L3"))
+    load_feed(lake, landing, EPIDEMIOLOGY, RunLog(lake), UPDATES)
+    expected[2:] = [("L2", 1, " note 2999"), ("L3", None, None)]
+    assert_rows(spark.table(table.name).select(shown), expected)

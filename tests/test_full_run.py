@@ -9,6 +9,7 @@ import pytest
 
 from epilake.cli import main
 from epilake.feeds import DATED_FEEDS, EPIDEMIOLOGY, FEEDS, HEALTH, MOBILITY, SILVER_COLUMN_TYPES
+from epilake.plans.bronze import bronze_table
 from epilake.plans.full_run import run_all, stored_totals
 from epilake.plans.silver import silver_table, wide_rows
 from epilake.sources.archive import read_current
@@ -16,12 +17,20 @@ from epilake.sources.deliveries import Landing
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.run_log import RunLog
 from epilake.storage.sink import Sink
+from epilake.storage.table import Table
+from epilake.streaming.landing import watched_table
 from tests.archives import deliver, lines_schema
 from tests.support import assert_rows
 
 DAY = date(2021, 1, 5)
 SHOWN = ["location_key", EPIDEMIOLOGY.measures[0], MOBILITY.measures[0]]
 
+NOTICES = []
+
+
+def take_notice(job, error):
+    NOTICES.append(job)
+
 
 def land(folder, feed, delivery, key, amount):
     line = {"location_key": key, feed.measures[0]: amount} | ({"date": DAY} if feed.dated else {})
@@ -44,7 +53,7 @@ def test_commands_take_deliveries_to_the_export(spark, lake, tmp_path):
     land(tmp_path, EPIDEMIOLOGY, 1, "B", 2)
     land(tmp_path, MOBILITY, 1, "NA", None)
     main(["load", "epidemiology", *tables, *landing, "--first-delivery", "1"])
-    main(["refresh", "--root", lake.root, "--feeds", "mobility", *landing])
+    main(["refresh", *tables, "--feeds", "mobility", *landing])
     main(["build", *tables])
     main(["export", *tables, *sink])
     assert_rows(spark.read.parquet(export).select(SHOWN), [("NA", 1, None), ("B", 2, 5)])
@@ -92,6 +101,78 @@ def test_failures_stop_dependent_jobs_only_and_restarts_do_the_rest(spark, lake,
     assert_rows(stored_totals(lake, sink), [*bronze_totals, ("silver", 1, 4), ("export", 1, 4)])
 
 
+def test_build_and_export_complete_stopped_merges(spark, lake, tmp_path, monkeypatch):
+    publish, days = Table.replace_partitions, [DAY, date(2021, 2, 5)]
+
+    def stopped(name, *command):
+        def stop_after_one_date(table, rows):
+            if not table.path.endswith(name):
+                return publish(table, rows)
+            publish(table, rows.where(rows.date == DAY))
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Table, "replace_partitions", stop_after_one_date)
+            main([*command, *tables])
+
+    tables = ["--database", lake.database, "--root", lake.root]
+    loading = ["load", "epidemiology", "--landing", str(tmp_path)]
+    for feed in DATED_FEEDS:
+        bronze_table(lake, feed).create()
+    for delivery in (0, 1):
+        sent = ({"location_key": "A", "date": day, "new_confirmed": delivery} for day in days)
+        deliver(tmp_path, EPIDEMIOLOGY, delivery, *sent)
+    main([*loading, "--last-delivery", "0", *tables])
+    main(["build", *tables])
+    stopped("bronze_epidemiology", *loading)
+    stopped("silver_daily", "build")
+    main(["export", "--option", f"path={tmp_path / 'export'}", *tables])
+    assert_rows(spark.read.parquet(str(tmp_path / "export")).select("new_confirmed"), [(1,)] * 2)
+
+
+def test_withdrawals_add_up_and_can_be_repeated(spark, lake, tmp_path):
+    for feed in FEEDS:
+        land(tmp_path, feed, 0, "A", 1)
+    land(tmp_path, MOBILITY, 1, "A", 2)
+    land(tmp_path, EPIDEMIOLOGY, 1, "B", 2)
+    land(tmp_path, MOBILITY, 2, "A", 3)
+    export = str(tmp_path / "export")
+    common = ["--database", lake.database, "--root", lake.root, "--landing", str(tmp_path)]
+    common += ["--option", f"path={export}"]
+    main(["run", *common])
+    for run_id, delivery, outings in [("a", "1", 3), ("b", "2", 1), ("c", "1", 1)]:
+        main(["withdraw", delivery, "--run-id", run_id, *common])
+        assert_rows(spark.read.parquet(export).select(SHOWN), [("A", 1, outings)])
+    reports = RunLog(lake).reports().where("job = 'withdraw_silver'")
+    expected = [("a", 0, 1), ("b", 1, 0), ("c", 0, 0)]
+    assert_rows(reports.select("run_id", "updated", "deleted"), expected)
+
+
+def test_a_watched_folder_ignores_the_order_of_arrival(lake, tmp_path):
+    folder = tmp_path / "landing"
+    watch = ["watch", "--database", lake.database, "--root", lake.root, "--landing", str(folder)]
+    for amount in range(11):
+        land(folder, MOBILITY, 8, "A", amount)
+    main(watch)
+    land(folder, MOBILITY, 7, "A", -1)
+    land(folder, HEALTH, 7, "A", 80)
+    land(folder, HEALTH, 7, "", 70)
+    main(watch)
+    for feed, expected in {MOBILITY: (10, 2, 10), HEALTH: (0, 2, 80)}.items():
+        stored = watched_table(lake, feed).read()
+        assert_rows(stored.select("file_id", "line_no", feed.measures[0]), [expected])
+    refused = lake.spark.table(f"{lake.database}.quarantine_files").first()
+    assert refused.file_name.endswith("health/delivery=7/1.csv") and refused.line_no == 2
+
+
+def test_a_failing_command_calls_its_notifier(lake, tmp_path):
+    tables = ["--database", lake.database, "--root", lake.root]
+    notify = ["--notify", f"{__name__}:take_notice"]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        main(["reload", "health", str(tmp_path / "absent.csv"), *tables, *notify])
+    assert NOTICES == ["reload_health"]
+
+
 def test_files_with_drifting_headers_load_by_header(spark, lake, tmp_path):
     land(tmp_path, MOBILITY, 0, "A", 1)
     drifted = f"note,{MOBILITY.measures[0]},location_key,date\r\nx,2,B,{DAY}\r\nx,3,cut off"

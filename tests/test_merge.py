@@ -97,3 +97,13 @@ def test_random_raw_batches_against_nested_loops(merged, seed):
         expected.append((*winner, "kept" if winner is row else "changed"))
     rule = MergeRule(("key",), version=("a",))
     assert_rows(merged(target, source, rule, Repeats.NEWEST), expected)
+
+
+@both_paths
+def test_assignments_may_compute_from_both_rows(merged, repeats):
+    update = {"a": "stored.a + incoming.a", "b": "coalesce(incoming.b, stored.b)"}
+    rule = MergeRule(("key",), update, {"b": "incoming.a * 10"}, delete_when="incoming.a < 0")
+    target = [("sum", 1, 1), ("same", 2, 2), ("gone", 3, 3)]
+    source = [("sum", 4, None), ("same", 0, None), ("gone", -1, 3), ("new", 5, 5), ("no", -1, 0)]
+    expected = [("sum", 5, 1, "changed"), ("same", 2, 2, "same"), ("new", None, 50, "inserted")]
+    assert_rows(merged(target, source, rule, repeats), [*expected, ("gone", 2, 3, "deleted")])

@@ -16,7 +16,11 @@ MOST_SHUFFLES = {
     "bronze_as_of_time": 1,
     "case_projection_backtest": 2,
     "csv_typed_scan": 1,
+    "cumulative_total_repair": 2,
+    "hospital_bed_strain": 9,
     "incremental_slice_since_yesterday": 0,
+    "left_join_fanout": 2,
+    "merge_null_and_repeated_keys": 6,
     "mobility_case_lag_correlation": 3,
     "outbreak_episodes": 3,
     "silver_join_coverage": 2,

@@ -2,25 +2,30 @@
 
 import pytest
 
+from epilake.feeds import MOBILITY
 from epilake.reports import REPORTS
 from epilake.specs import load_sql
 from tests.support import assert_same_table, run_sql
 
-# Estimates and fitted models are held to their error bounds in tests of their own.
+# Estimates, fitted models and file counts are held to their bounds in tests of their own.
 OPEN_RESULTS = {
     "admissions_forecast",
     "approx_incidence_quantiles",
     "approx_reporting_locations",
     "case_surge_classifier",
+    "cumulative_total_repair",
     "life_expectancy_imputation",
     "location_clusters",
+    "table_compaction",
     "transmission_model_fit",
 }
 
 # Reports that list fixed names, or take a decision from the data before they build their plan.
 SENSITIVE_TO_NO_DATA = [
+    "delivery_rollback",
     "feed_column_profile",
     "merge_ambiguous_matches",
+    "merge_computed_assignments",
     "merge_touched_partitions",
     "revision_nowcast",
     "silver_incremental_refresh",
@@ -47,6 +52,17 @@ def test_report_on_empty_feeds(spark, empty_archive, name):
     check(spark, empty_archive, name)
 
 
+def test_compaction_keeps_every_line_in_one_file_per_date(spark, awkward_archive):
+    finite = " + ".join(f"count(*) FILTER (isfinite({name}))" for name in MOBILITY.measures)
+    statement = f"""
+        SELECT date, count(*) AS row_count, count(DISTINCT line_id) AS distinct_lines,
+               {finite} AS filled_cells, count(DISTINCT delivery) AS files_before,
+               1::BIGINT AS files_after
+        FROM mobility GROUP BY date"""
+    found = REPORTS["table_compaction"](spark, awkward_archive).drop("bytes_before")
+    assert_same_table(found, run_sql(awkward_archive, statement))
+
+
 @pytest.mark.parametrize("name", sorted(OPEN_RESULTS))
 def test_estimate_from_empty_feeds_has_no_rows(spark, empty_archive, name):
     assert REPORTS[name](spark, empty_archive).collect() == []

@@ -54,10 +54,22 @@ def test_later_lines_win_when_a_file_is_split_among_tasks(spark, tmp_path):
     }
     with settings(spark, small_splits):
         lines = Landing(str(tmp_path)).read(spark, EPIDEMIOLOGY)
-        assert lines.rdd.getNumPartitions() > 10
+        assert spark.read.text(lines.inputFiles()).rdd.getNumPartitions() > 10
+        split_ids = lines.select("new_confirmed", "line_id").toArrow()
         in_order = [int(row.new_confirmed) for row in lines.orderBy("line_id").collect()]
         assert in_order == list(range(2_000))
         assert_rows(current(lines, EPIDEMIOLOGY, ["new_confirmed"]), [("A", DAY, 1_999)])
+    deliver(tmp_path, EPIDEMIOLOGY, 1, *sent)
+    together = Landing(str(tmp_path)).read(spark, EPIDEMIOLOGY).where("delivery = 0")
+    assert_same_table(together.select("new_confirmed", "line_id"), split_ids)
+
+
+def test_since_leaves_out_earlier_dates_but_not_undated_lines(spark, tmp_path):
+    days = ["2021-01-04", DAY, "soon"]
+    deliver(tmp_path, MOBILITY, 0, *({"date": day, "location_key": "A"} for day in days))
+    landing = Landing(str(tmp_path), since=DAY)
+    for lines in (landing.read(spark, MOBILITY), landing.read_by_header(spark, MOBILITY)):
+        assert_rows(lines.select("date"), [(DAY,), (None,)])
 
 
 def test_cutting_files_into_blocks_changes_no_line(spark, awkward_archive):

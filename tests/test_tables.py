@@ -4,11 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Catalog
 from pyspark.sql import functions as F
 
 from epilake.feeds import HOSPITALIZATIONS
 from epilake.operators.merge import MergeRule
 from epilake.plans.declared_tables import append_fitting, declared_table
+from epilake.storage.compaction import compact, partition_files
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import AmbiguousMatchError, append_new, load_or_merge, merge_into
 from epilake.storage.partitioning import (
@@ -18,6 +20,7 @@ from epilake.storage.partitioning import (
     BY_MONTH,
     Partitioning,
 )
+from epilake.storage.sink import Sink
 from epilake.storage.table import MissingTableError, Table
 from tests.support import assert_rows, frame, settings
 
@@ -103,8 +106,8 @@ def test_files_of_a_killed_write_are_not_committed_by_the_next(table, rows):
 
 
 def test_a_batch_that_changes_between_reads_cannot_empty_a_partition(table, rows, monkeypatch):
-    first_read = BY_DATE.named_by(rows(("C", JAN, 0)))
-    monkeypatch.setattr(Partitioning, "named_by", lambda *_: first_read)
+    first_read = BY_DATE.values_in(rows(("C", JAN, 0)))
+    monkeypatch.setattr(Partitioning, "values_in", lambda *_: first_read)
     with pytest.raises(ValueError, match="changed between two reads"):
         merge_into(table, rows(("C", FEB, 0)), RULE)
     assert_rows(table.read(), STORED)
@@ -112,7 +115,7 @@ def test_a_batch_that_changes_between_reads_cannot_empty_a_partition(table, rows
 
 @pytest.mark.parametrize("layout", [BY_MONTH, BY_LOCATION, BY_LOCATION_BUCKET])
 def test_every_layout_keeps_odd_keys_exact(spark, lake, rows, layout):
-    keys = ["NA", "007", " A", "a/b=c%", "É_ü", "null"]
+    keys = ["NA", "007", " A", "a/b=c%", "É_ü", "null", "it's \\${x}", "[a]*{b,c}?", "😀\n#"]
     table = lake.table("panel", COLUMNS, layout)
     load_or_merge(table, rows(*[(key, JAN, 1) for key in keys]), RULE)
     load_or_merge(table, rows(*[(key, JAN, 2) for key in keys[1:]]), RULE)
@@ -121,9 +124,70 @@ def test_every_layout_keeps_odd_keys_exact(spark, lake, rows, layout):
     assert_rows(spark.table(table.name).select(*COLUMNS), expected)
 
 
-def test_a_batch_with_too_many_partitions_to_list_names_them_all(rows):
-    named = BY_DATE.named_by(rows(("A", JAN, 0), ("A", MAR, 0)), most_listed=1)
-    assert_rows(rows(*STORED).where(named), STORED)
+def test_unnamed_partitions_keep_their_files_however_many_are_named(spark, table, rows):
+    before = data_files(table, f"date={JAN}")
+    for path in before:
+        path.write_text("made-up damage that any read would trip over")
+    later = spark.range(12_000).select(F.date_add(F.lit(FEB), F.col("id").cast("int")).alias("date"))
+    batch = later.withColumns({"location_key": F.lit("A"), "n": F.lit(0)})
+    assert merge_into(table, batch, replace(RULE, delete_when="true")).deleted == 1
+    assert data_files(table, f"date={JAN}") == before
+
+
+def test_a_merge_lists_no_partition_but_its_own(spark, table, rows, monkeypatch):
+    # Partition discovery would refuse this made-up folder.
+    stray = Path(table.path, "date=2020-01-01", "depth=2")
+    shutil.copytree(Path(table.path, f"date={JAN}"), stray)
+    monkeypatch.setattr(Catalog, "recoverPartitions", lambda *_: pytest.fail("listed the table"))
+    load_or_merge(table, rows(("A", FEB, 9), ("A", MAR, 4), ("A", None, 5)), RULE)
+    expected = [("A", JAN, 1), ("A", FEB, 9), ("B", FEB, 3), ("A", MAR, 4), ("A", None, 5)]
+    assert_rows(spark.table(table.name).select(*COLUMNS), expected)
+
+
+def test_deleting_its_last_row_empties_a_partition(spark, table, rows):
+    batch = rows(("A", JAN, None), ("B", FEB, None), ("A", FEB, 7), ("Z", MAR, None))
+    outcome = merge_into(table, batch, replace(RULE, delete_when="incoming.n IS NULL"))
+    assert (outcome.inserted, outcome.changed, outcome.deleted) == (0, 1, 2)
+    for stored in (table.read(), spark.table(table.name).select(*COLUMNS)):
+        assert_rows(stored, [("A", FEB, 7)])
+
+
+def test_compaction_rewrites_only_crowded_partitions(lake, table, rows):
+    added = [("A", FEB, 2), (None, None, None)]
+    for _ in range(3):
+        table.append(rows(*added))
+    january = data_files(table, f"date={JAN}")
+    assert compact(lake.stored_table("panel")) == 8
+    assert_rows(partition_files(table).drop("bytes"), [(JAN, 1), (FEB, 1), (None, 1)])
+    assert_rows(table.read(), STORED + added * 3)
+    assert january <= data_files(table) and not any(Path(table.path, ".merges").iterdir())
+    assert compact(table) == 0
+
+
+def test_a_stopped_compaction_loses_and_doubles_nothing(table, rows, monkeypatch):
+    def stop_between_delete_and_rename(self, _):
+        shutil.rmtree(Path(self.path, f"date={FEB}"))
+        raise KeyboardInterrupt
+
+    table.append(rows(*STORED))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "replace_partitions", stop_between_delete_and_rename)
+        compact(table)
+    compact(table)
+    assert_rows(table.read(), STORED * 2)
+    assert len(data_files(table)) == 2
+
+
+def test_a_failed_export_leaves_the_previous_snapshot(spark, tmp_path, rows):
+    sink = Sink.folder(str(tmp_path / "export"))
+    for row in STORED:
+        sink.write(rows(row))
+    failing = spark.range(3).select(F.assert_true(F.col("id") < 2, "made up").cast("int").alias("n"))
+    with pytest.raises(Exception, match="made up"):
+        sink.write(failing)
+    assert_rows(sink.read(spark), STORED[-1:])
+    sink.write(rows(*STORED))
+    assert_rows(sink.read(spark), STORED)
 
 
 def test_tables_work_in_another_file_format(lake, rows):
