@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,8 +24,8 @@ from epilake.llm.words import (
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# A task forgets the words that it has encoded when they hold more ids than this.
-MOST_REMEMBERED_IDS = 2_000_000
+# A worker forgets the words that it has encoded when they hold more ids than this.
+MOST_REMEMBERED_IDS = 4_000_000
 
 _TEXTS_PER_CALL = 2_000
 
@@ -41,12 +42,15 @@ def token_pieces(
     ``tokenizer_file`` is a JSON file of the tokenizers library. If that tokenizer splits at
     whitespace and drops it, ``by_word`` gives the same ids several times faster.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A broadcast is loaded once per worker, which keeps what it has encoded from task to task.
+    encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_file(tokenizer_file))
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_str(definition))
+        # A task has one core. A thread pool would only add a heap and a cache per thread.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = shared.value.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
@@ -101,23 +105,28 @@ class _WordEncoder(_Encoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, NOT_WHITESPACE)
-        entries = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))[words.codes]
+        entries = self._look_up(words.vocabulary)[words.codes]
         starts = self._bounds[entries]
         lengths = self._bounds[entries + 1] - starts
         bounds = bounds_of(lengths)
         sources = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
         return self._ids[sources], bounds[words.bounds]
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the remembered ones, which the new ones join."""
         if len(self._ids) > MOST_REMEMBERED_IDS:
             self._forget()
-        known, before = self._entries, len(self._entries)
-        entries = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        ids, bounds = self._tokenize(words[entries >= before].tolist())
+        met = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._tokenize(new.to_pylist())
+        self._words = pa.concat_arrays([self._words, new])
         self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
     def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
+        self._words = pa.array([], pa.large_string())
         self._ids, self._bounds = np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
