@@ -3,6 +3,9 @@
 Every word votes with the bits of its hash, and a window's fingerprint has the bits that most of its
 words voted for. The 63 vote counts are packed into nine longs of seven 9-bit lanes, so one addition
 counts seven bits. Votes are summed once per block of words, and a window adds up a few blocks.
+
+Short words are so common that their votes would make unrelated windows alike. So they are hashed
+together with the next word, except in the narrowest windows, whose passage may not have one.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ _COUNTERS = [f"votes_{shift}" for shift in range(LANE_BITS)]
 # Larger blocks are sums of two smaller ones.
 _LARGEST_DIRECT_BLOCK = 4
 
+_SHORT_WORD_BYTES = 4
+
 
 class Shape(NamedTuple):
     """Windows of ``width`` words that begin at every ``stride``-th word."""
@@ -40,8 +45,8 @@ class Shape(NamedTuple):
 
     @property
     def reach(self) -> int:
-        """Any passage of this many words holds a whole window, wherever it begins."""
-        return self.width + self.stride - 1
+        """Any passage of this many words holds all that some window reads, wherever it begins."""
+        return self.width + self.stride if self.stride > 1 else self.width
 
 
 # In the order of their reach. Each width occurs once, and fits a lane.
@@ -114,8 +119,8 @@ def hamming_distance(left: Column, right: Column) -> Column:
 def _blocks_by_stride(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """A row per ``stride``: the votes of its ``blocks``, and the ``spans`` of windows in blocks."""
     kept, strides = rows.columns, sorted({shape.stride for shape in shapes})
-    size = min(strides[0], _LARGEST_DIRECT_BLOCK)
-    rows = rows.withColumn(f"blocks_{size}", _blocks_of_words(F.col("words"), size))
+    for size in sorted({min(stride, _LARGEST_DIRECT_BLOCK) for stride in strides}):
+        rows = rows.withColumn(f"blocks_{size}", _blocks_of_words(F.col("words"), size))
     while size < strides[-1]:
         rows = rows.withColumn(f"blocks_{2 * size}", _merged_in_pairs(F.col(f"blocks_{size}")))
         size *= 2
@@ -135,9 +140,14 @@ def _blocks_by_stride(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 def _blocks_of_words(words: Column, size: int) -> Column:
     names = [f"word_{place}" for place in range(size)]
 
-    def members(block: Column) -> Column:
-        hashes = (F.xxhash64(words[block * size + at]).alias(name) for at, name in enumerate(names))
-        return F.struct(*hashes)
+    def hashed(place: Column) -> Column:
+        if size == 1:
+            return F.xxhash64(words[place])
+        is_short = F.octet_length(words[place]) <= _SHORT_WORD_BYTES
+        return F.xxhash64(words[place], F.when(is_short, F.get(words, place + 1)))
+
+    def members(start: Column) -> Column:
+        return F.struct(*(hashed(start + at).alias(name) for at, name in enumerate(names)))
 
     def votes(block: Column) -> Column:
         return _counters(
@@ -145,7 +155,9 @@ def _blocks_of_words(words: Column, size: int) -> Column:
             for shift in range(LANE_BITS)
         )
 
-    return F.transform(F.transform(indices((F.size(words) / size).cast("int")), members), votes)
+    last = F.size(words) - size
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(size))).otherwise(F.array())
+    return F.transform(F.transform(starts, members), votes)
 
 
 def _merged_in_pairs(blocks: Column) -> Column:

@@ -3,15 +3,16 @@
 import random
 import re
 from collections import Counter
+from itertools import zip_longest
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.llm import simhash
-from epilake.llm.corpus import read_table
+from epilake.llm import decontamination, simhash
 from epilake.llm.decontamination import LeakSearch, find_contamination
 from epilake.llm.queries import benchmark_contamination
+from epilake.session import materialize
 from tests.llm.support import (
     ODD_ROWS,
     assert_no_python,
@@ -21,7 +22,7 @@ from tests.llm.support import (
     write_documents,
     write_table,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 BENCHMARK = {"item_id": pa.int64(), "text": pa.string()}
 
@@ -44,17 +45,20 @@ def best_similarity(words, item):
 
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     shapes = [shape for shape in simhash.SHAPES if shape.width in (1, 5, 6, 16, 320)]
-    rows = frame(spark, "words array<string>", [(prose(1, 400, vocabulary=9).split(),), ([],)])
-    hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    words = prose(1, 400, vocabulary=200).split()
+    rows = frame(spark, "words array<string>", [(words,), ([],)])
+    pairs = [(a, b if len(a) <= 4 else None) for a, b in zip_longest(words, words[1:])]
+    both = frame(spark, "a string, b string", pairs).select(F.xxhash64("a"), F.xxhash64("a", "b"))
+    alone, paired = zip(*both.collect())
 
     def majority(window):
         votes = [sum(value >> bit & 1 for value in window) for bit in range(simhash.BITS)]
         return sum((2 * count > len(window)) << bit for bit, count in enumerate(votes))
 
     expected = [
-        (width, start, majority(hashes[start : start + width]))
+        (width, start, majority((paired if stride > 1 else alone)[start : start + width]))
         for width, stride in shapes
-        for start in range(0, len(hashes) - width + 1, stride)
+        for start in range(0, len(words) - width + 1, stride)
     ]
     windows = simhash.window_fingerprints(rows, shapes).drop("words")
     assert_rows(windows, expected)
@@ -92,7 +96,7 @@ def test_query_equals_brute_force(spark, small_archive, tmp_path):
 
 
 def test_copies_of_any_length_are_found_at_any_offset(spark):
-    items = [(length, prose(length, length)) for length in (2, 5, 7, 11, 30, 31, 100, 450)]
+    items = [(length, prose(length, length)) for length in (2, 5, 7, 8, 11, 12, 31, 32, 100, 450)]
     rows, expected = [], []
     for length, item in items:
         for offset in range(9):
@@ -107,12 +111,15 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
     assert_rows(found.select("doc_id", "item_id", "first_word", "similarity"), expected)
 
 
-def test_probing_stays_short_enough_for_the_jvm_to_compile(spark, small_archive, capsys):
-    texts = read_table(spark, small_archive, "documents").select(F.split("text", " ").alias("words"))
-    windows = simhash.window_fingerprints(texts, simhash.SHAPES[:13]).dropna(subset="fingerprint")
-    windows.select(F.explode(simhash.probe_keys(F.col("fingerprint"), F.col("width"), 4))).explain(
-        "codegen"
-    )
+def test_probing_is_native_and_short_enough_to_compile(spark, small_archive, monkeypatch, capsys):
+    def explained(rows, label):
+        assert_no_python(rows)
+        rows.explain("codegen")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(decontamination, "materialize", explained)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        benchmark_contamination(spark, small_archive)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000
 
