@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. A ``base`` one is reported wherever it stands, even within another."""
+    """A notice and its label. A ``base`` one is reported even where it lies within another."""
 
     label: str
     text: str
@@ -65,7 +65,7 @@ TEMPLATES = (
         "permission notice appear in all copies.",
     ),
     Template("mpl-2", "is subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense", "{free and unencumbered software} released into the public domain"),
     Template("cc0", "{CC0 1.0}"),
     Template("cc-by", "{CC BY 4.0}"),
     Template("cc-by", "{Creative Commons Attribution 4.0}"),

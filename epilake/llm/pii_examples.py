@@ -69,7 +69,7 @@ FAMILIES = (
     Family("secret", 'token = "|token: |"secret": "', f"a#{'&' * 38}|~#{'*' * 26}"),
     Family("secret", f"{_NO_CUE}|key ", f"AKIA{'^' * 16}|ghp_{'*' * 36}|sk-{'*' * 40}"),
     Family(None, "password: |token = |secret: ", "required|<hidden>|${TOKEN}|~~~~_~~~~~()|~~~~~~~"),
-    Family(None, f"{_NO_CUE}|commit |checksum ", f"{'&' * 40}|{'&' * 12}|sk-~~~~~-~~~~~~~-~~~~~~~~"),
+    Family(None, f"{_NO_CUE}|commit |checksum ", f"{'&' * 40}|sk-~~~~~-~~~~~~~-~~~~~~~~"),
     Family(None, f"{_NO_CUE}|version |total |call after ", "#.#.#|##|####|## ###|######|19##-20##"),
 )
 
@@ -114,7 +114,7 @@ def _filled(layout: Column) -> Column:
 
 
 def _with_check_digits(value: Column) -> Column:
-    """Two question marks become an IBAN's digits, one a Luhn digit, and ``!`` a wrong Luhn digit."""
+    """``??`` becomes an IBAN's digits, ``?`` a Luhn digit, and ``!`` a wrong Luhn digit."""
 
     def tried(mark: str, width: int) -> Column:
         numbers = F.lit([f"{number:0{width}}" for number in range(10**width)])

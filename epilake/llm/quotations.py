@@ -121,7 +121,8 @@ def _paragraphs(lines: Column) -> Column:
         return F.struct(lines[first]["depth"].alias("depth"), words.alias("words"))
 
     def between(bounds: Column) -> Column:
-        return F.transform(indices(F.size(bounds) - 1), lambda n: paragraph(bounds[n], bounds[n + 1]))
+        numbers = indices(F.size(bounds) - 1)
+        return F.transform(numbers, lambda n: paragraph(bounds[n], bounds[n + 1]))
 
     return bind(F.filter(indices(F.size(lines) + 1), is_bound), between)
 
@@ -164,7 +165,8 @@ def _with_branches(turns: DataFrame) -> DataFrame:
     turns = turns.withColumn("run", F.max(F.when(F.col("opens_run"), turn)).over(_in_page()))
     turns = materialize(turns, "runs")
 
-    first_replies = turns.where(parent.isNotNull()).groupBy(*answered).agg(F.min("turn").alias("run"))
+    replies = turns.where(parent.isNotNull())
+    first_replies = replies.groupBy(*answered).agg(F.min("turn").alias("run"))
     parents = turns.select("conv_id", turn.alias("parent_turn"), F.col("run").alias("branch"))
     continued = first_replies.join(parents, answered).join(
         turns.where("opens_run").select("conv_id", "run"), ["conv_id", "run"], "left_semi"

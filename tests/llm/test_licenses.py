@@ -37,7 +37,7 @@ def labels_of(spark, texts, **options):
 
 def test_base_places_equal_brute_force(spark, small_archive, tmp_path):
     chance = random.Random(0)
-    bits = "CC BY-|NC |cc_by\nnc |under the |MIT |License, |Apache License |version 2|.0 |é|K"
+    bits = "CC BY-|NC |cc_by\nnc |under the |MIT |License, |Apache License |version 2|.0 |é|\u212a"
     jumbles = [(30_000 + n, "".join(chance.choices(bits.split("|"), k=40))) for n in range(300)]
     split_phrase = [(40_000 + n, text) for n, text in enumerate(["cc by"] * 3 + ["nc"] * 3)]
     rows = stored_rows(small_archive, "documents", "doc_id", "text")

@@ -72,7 +72,7 @@ def test_format_and_context_decide_the_other_spans(spark, model):
         "set password=hunter2222 there": "set password=[SECRET] there",
         "seen from 2001:db8:85a3::7334 twice": "seen from [IP] twice",
         "room 12 4111111111111111 ok": "room 12 [CARD] ok",
-        "a@b.example﻿10.0.0.1@c.example!": "[EMAIL]﻿[EMAIL]!",
+        "a@b.example\ufeff10.0.0.1@c.example!": "[EMAIL]\ufeff[EMAIL]!",
     }
     harmless = [
         "Your order 2025550143 has shipped",
