@@ -32,7 +32,8 @@ def never_falling(values: Column) -> Column:
 
         def closed(standing: Column) -> Column:
             top = F.element_at(standing, -1)
-            return F.array_append(standing, pool(count, total, count - top["count"], mean_after(top)))
+            merged = pool(count, total, count - top["count"], mean_after(top))
+            return F.array_append(standing, merged)
 
         lower = F.filter(pools, lambda earlier: earlier["mean"] <= mean_after(earlier))
         standing = F.when(value >= last["mean"], pools).otherwise(lower)

@@ -172,7 +172,8 @@ def _weekly_evidence(readings: DataFrame, assumed: Assumptions) -> DataFrame:
     )
     series = Window.partitionBy("location_key", "signal")
     dispersion = ratio(F.sum("chi_square").over(series), F.sum("freedom").over(series))
-    weeks = weeks.withColumns({"dispersion": F.greatest(dispersion, F.lit(1.0)), **_growth(assumed)})
+    weeks = weeks.withColumn("dispersion", F.greatest(dispersion, F.lit(1.0)))
+    weeks = weeks.withColumns(_growth(assumed))
 
     weights = enumerate(assumed.generation_weights(), start=1)
     inverse_r = sum(weight * F.exp(-days * F.col("growth")) for days, weight in weights)

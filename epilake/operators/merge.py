@@ -168,7 +168,8 @@ def _resolve(pairs: DataFrame, target: DataFrame, rule: MergeRule) -> DataFrame:
         updates += f" AND struct({sent}) >= struct({stored})"
 
     def assigned(names: list[str], assignments: Assignments) -> dict[str, str]:
-        computed = {n: f"CAST(({sql}) AS {types[n]})" for n, sql in _expressions(assignments).items()}
+        given = _expressions(assignments)
+        computed = {name: f"CAST(({sql}) AS {types[name]})" for name, sql in given.items()}
         return {name: computed.get(name, _incoming(name)) for name in names}
 
     on_update = assigned(rule.updated(target.columns), rule.update)

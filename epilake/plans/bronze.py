@@ -134,7 +134,7 @@ def refresh_feeds(
     log: RunLog,
     deliveries: Deliveries = ALL_DELIVERIES,
 ) -> DataFrame:
-    """The merge-only job: validate each feed's landed batch and merge it into the table at its path.
+    """The merge-only job: validate each feed's batch and merge it into the table at its path.
 
     Nothing is merged if any table is missing, or holds several versions of a location, which a
     merge on the location alone would turn into copies. Returns a row of control figures per feed.

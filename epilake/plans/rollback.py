@@ -18,6 +18,7 @@ from epilake.operators.merge import ACTION, CHANGED, DELETED, MergeRule, Repeats
 from epilake.operators.skew import lookup_join
 from epilake.plans.bronze import LOAD_RULES, PER_DAY, bronze_table, collapse, store_lines
 from epilake.plans.silver import bronze_names, build_silver, export_silver, silver_table, wide_rows
+from epilake.plans.validation import not_withdrawn, withdrawals_table
 from epilake.session import materialize, run_together, scratch_folder
 from epilake.sources.archive import read_lines
 from epilake.storage.lakehouse import Lakehouse
@@ -45,15 +46,15 @@ def withdraw_delivery(
     ``lines`` holds all that was loaded of the four dated feeds, by ``rules``. The run log gets the
     rows restored (as ``updated``) and deleted per table. Returns what happened to silver.
     """
-    withdrawn = _record_withdrawal(lake, delivery)
+    entry = lake.spark.range(delivery, delivery + 1, 1, 1).toDF("delivery")
+    withdrawals_table(lake).create().append(entry)
 
     def restore_bronze(feed: Feed) -> DataFrame:
         with log.job(f"withdraw_{feed.name}") as figures:
             sent = clean(lines[feed], feed)
             named = sent.where(F.col("delivery") == delivery).select(*DAY_KEY).distinct()
             keys = materialize(named, "withdrawn-keys")
-            others = sent.where(~F.col("delivery").isin(withdrawn))
-            others = lookup_join(others, keys, DAY_KEY, ["line_id"], "left_semi")
+            others = lookup_join(not_withdrawn(lake, sent), keys, DAY_KEY, ["line_id"], "left_semi")
             outcome = _restore(bronze_table(lake, feed), keys, collapse(others, feed, rules[feed]))
             figures.update(updated=outcome.changed, deleted=outcome.deleted)
         return keys
@@ -92,13 +93,6 @@ def delivery_rollback(spark: SparkSession, data_dir: str, delivery: int = 5) ->
     return stored.select(*DAY_KEY, "change_type", *SILVER_MEASURES)
 
 
-def _record_withdrawal(lake: Lakehouse, delivery: int) -> list[int]:
-    """Note the delivery as withdrawn, and return all that are."""
-    table = lake.table("withdrawn_deliveries", {"delivery": "int"}).create()
-    table.append(lake.spark.range(delivery, delivery + 1, 1, 1).toDF("delivery"))
-    return [row.delivery for row in table.read().collect()]
-
-
 def _restore(table: Table, keys: DataFrame, rows: DataFrame, keep_actions: bool = False) -> Outcome:
     """Give each of the keys its row from ``rows``, and delete it if there is none."""
     batch = keys.join(rows.withColumn("survives", F.lit(True)), list(DAY_KEY), "left")

@@ -156,7 +156,8 @@ def defects(checked: DataFrame) -> DataFrame:
         {"column_name": F.lit(""), "raw_text": F.col("line")}
     )
     junk = measure_fields(checked).where("NOT is_number").withColumn("reason", F.lit("bad_number"))
-    return refused.select(*DEFECT_COLUMNS).unionByName(junk.select(*DEFECT_COLUMNS))
+    columns = [F.col(name).cast(kind) for name, kind in DEFECT_COLUMNS.items()]
+    return refused.select(columns).unionByName(junk.select(columns))
 
 
 def _text() -> Column:

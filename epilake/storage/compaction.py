@@ -20,7 +20,7 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 
 
 def partition_files(table: Table) -> DataFrame:
-    """Per partition the number of its data ``files`` and their ``bytes``. None of them is opened."""
+    """Per partition the number of its data ``files`` and their ``bytes``. None is opened."""
     layout = table.partitioning
     schema = f"{_FILE_COLUMNS}, {quoted(layout.column)} {layout.sql_type}"
     with table_settings(table.spark):

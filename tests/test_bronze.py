@@ -146,8 +146,8 @@ def test_a_reload_takes_a_large_reordered_file_with_an_added_column(spark, lake,
     load_feed(lake, landing, EPIDEMIOLOGY, RunLog(lake))
     lines = [f"{n}, note {n},L{n % 3},{DAY}" for n in range(3_000)]
     lines += ["", "1,,L0", f"n/a,,L1,{DAY}", "5,early,L2,2020-12-31"]
-    file = tmp_path / "full.csv"
-    file.write_text("\r\n".join(["New_Confirmed,Source.Note,location_key,date", *lines]), "utf-8-sig")
+    file, header = tmp_path / "full.csv", "New_Confirmed,Source.Note,location_key,date"
+    file.write_text("\r\n".join([header, *lines]), "utf-8-sig")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         table = reload_feed(lake, EPIDEMIOLOGY, str(file), RunLog(lake), since=DAY)
     shown = ["location_key", "new_confirmed", "`source.note`"]

@@ -146,6 +146,8 @@ def test_withdrawals_add_up_and_can_be_repeated(spark, lake, tmp_path):
     reports = RunLog(lake).reports().where("job = 'withdraw_silver'")
     expected = [("a", 0, 1), ("b", 1, 0), ("c", 0, 0)]
     assert_rows(reports.select("run_id", "updated", "deleted"), expected)
+    main(["load", "mobility", *common[:-2]])
+    assert_rows(bronze_table(lake, MOBILITY).read().select(MOBILITY.measures[0]), [(1,)])
 
 
 def test_a_watched_folder_ignores_the_order_of_arrival(lake, tmp_path):

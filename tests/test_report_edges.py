@@ -51,7 +51,8 @@ def test_a_gap_is_filled_for_fourteen_days_and_never_past_the_end(report):
 def test_an_episode_begins_at_exactly_150_and_ends_at_a_missing_day(report):
     sent = [cases("A", 0, 149), cases("A", 1, 1), cases("A", 2, 0), cases("A", 6, 2)]
     found = report("outbreak_episodes", people("A", 100_000), *sent, cases("A", 7, 146))
-    assert_rows(found, [("A", day(1), day(2), 2, 150, day(1)), ("A", day(6), day(6), 1, 152, day(6))])
+    expected = [("A", day(1), day(2), 2, 150, day(1)), ("A", day(6), day(6), 1, 152, day(6))]
+    assert_rows(found, expected)
 
 
 def test_tied_hotspots_rank_by_code_point_and_stop_at_ten(report):
@@ -85,8 +86,8 @@ def test_the_nowcast_learns_only_from_keys_two_deliveries_old(report):
 
 
 def test_a_weekday_pattern_needs_four_full_weeks(report):
-    counts = [0, 4, 2, 2, 2, 2, 2]
-    sent = [cases(key, n, counts[n % 7]) for key, days in [("A", 30), ("B", 27)] for n in range(days)]
+    counts, days = [0, 4, 2, 2, 2, 2, 2], {"A": 30, "B": 27}
+    sent = [cases(key, n, counts[n % 7]) for key in days for n in range(days[key])]
     expected = [("A", weekday, 4, count / 2) for weekday, count in enumerate(counts, 1)]
     assert_rows(report("case_weekday_pattern", *sent), expected)
 

@@ -128,7 +128,7 @@ def test_unnamed_partitions_keep_their_files_however_many_are_named(spark, table
     before = data_files(table, f"date={JAN}")
     for path in before:
         path.write_text("made-up damage that any read would trip over")
-    later = spark.range(12_000).select(F.date_add(F.lit(FEB), F.col("id").cast("int")).alias("date"))
+    later = spark.range(12_000).select(F.date_add(F.lit(FEB), F.col("id").cast("int"))).toDF("date")
     batch = later.withColumns({"location_key": F.lit("A"), "n": F.lit(0)})
     assert merge_into(table, batch, replace(RULE, delete_when="true")).deleted == 1
     assert data_files(table, f"date={JAN}") == before
@@ -182,7 +182,7 @@ def test_a_failed_export_leaves_the_previous_snapshot(spark, tmp_path, rows):
     sink = Sink.folder(str(tmp_path / "export"))
     for row in STORED:
         sink.write(rows(row))
-    failing = spark.range(3).select(F.assert_true(F.col("id") < 2, "made up").cast("int").alias("n"))
+    failing = spark.range(3).select(F.assert_true(F.col("id") < 2, "made up").cast("int")).toDF("n")
     with pytest.raises(Exception, match="made up"):
         sink.write(failing)
     assert_rows(sink.read(spark), STORED[-1:])
