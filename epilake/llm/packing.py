@@ -85,4 +85,6 @@ def _ranked(stored: DataFrame, counts: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     earlier = counts.select("length", "part", (so_far - F.col("count")).alias("earlier"))
     in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("arrival")) - 1
-    return stored.join(earlier, ["length", "part"]).withColumn("rank", F.col("earlier") + in_part)
+    # The window needs this shuffle anyway, so a broadcast would save nothing.
+    joined = stored.join(earlier.hint("merge"), ["length", "part"])
+    return joined.withColumn("rank", F.col("earlier") + in_part)

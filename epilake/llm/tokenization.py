@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,14 @@ from epilake.llm.words import (
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has encoded when they hold more ids than this.
+# Beyond so many ids, a worker forgets the later half of its words, which are the rarer ones.
 MOST_REMEMBERED_IDS = 4_000_000
 
-_TEXTS_PER_CALL = 2_000
+_SLICE_BYTES = 3 << 20
+_WORDS_PER_CALL = 500
+
+# Stands between the words of one call, to show where each one's ids end.
+_SEPARATOR = "^"
 
 
 def token_pieces(
@@ -42,15 +45,18 @@ def token_pieces(
     ``tokenizer_file`` is a JSON file of the tokenizers library. If that tokenizer splits at
     whitespace and drops it, ``by_word`` gives the same ids several times faster.
     """
-    # A broadcast is loaded once per worker, which keeps what it has encoded from task to task.
-    encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_file(tokenizer_file))
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    # A broadcast is loaded once per worker, which can keep its encoder there from task to task.
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core. A thread pool would only add a heap and a cache per thread.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in slices(batches):
-            ids, bounds = shared.value.encode(batch["text"])
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (_WordEncoder if by_word else _Encoder)(kept["tokenizer"])
+        for batch in slices(batches, _SLICE_BYTES):
+            ids, bounds = kept["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
@@ -83,17 +89,16 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
-        return self._tokenize(texts.to_pylist())
+        ids, lengths = self._one_by_one(texts.to_pylist())
+        return ids, bounds_of(lengths)
+
+    def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._ids_of(text) for text in texts]
+        return np.concatenate(ids), np.array([len(part) for part in ids])
 
-    def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
 
 
 class _WordEncoder(_Encoder):
@@ -101,7 +106,9 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self._forget()
+        self._separator = self._ids_of(_SEPARATOR)
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, NOT_WHITESPACE)
@@ -114,19 +121,34 @@ class _WordEncoder(_Encoder):
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word among the remembered ones, which the new ones join."""
-        if len(self._ids) > MOST_REMEMBERED_IDS:
+        while len(self._ids) > MOST_REMEMBERED_IDS:
             self._forget()
         met = pc.index_in(self._words, words)
         entries = np.full(len(words), -1)
         entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._tokenize(new.to_pylist())
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        if len(new):
+            self._remember(new)
         return entries
 
+    def _remember(self, words: pa.Array) -> None:
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        answers = [self._together(call.to_numpy(zero_copy_only=False)) for call in calls]
+        ids, lengths = map(np.concatenate, zip(*answers, strict=True))
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.concatenate([self._bounds, np.cumsum(lengths) + len(self._ids)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so words share one unless they hold the separator's id."""
+        ids = self._ids_of(f" {_SEPARATOR} ".join([*words, ""]))
+        is_separator = np.isin(ids, self._separator)
+        if is_separator.sum() != len(words):
+            return self._one_by_one(words)
+        return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
+
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
+        self._words = self._words[: len(self._words) // 2]
+        self._bounds = self._bounds[: len(self._words) + 1]
+        self._ids = self._ids[: self._bounds[-1]]

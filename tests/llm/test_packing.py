@@ -60,8 +60,9 @@ def test_plan_does_not_grow_with_the_corpus():
 
 
 def test_query_equals_the_tokenizer_and_plain_best_fit(spark, small_archive, tmp_path):
-    tricky = "it's<|endoftext|>e ́ ΟΔΟΣ a b\x1cc 'S 12,5 x"
+    tricky = "it's<|endoftext|>e \u0301 ΟΔΟΣ a\u00a0b\x1cc 'S 12,5\u2003x"
     edges = [(30_000 + size, "a " * size) for size in (4095, 4096, 8191)] + [(7000, tricky)]
+    edges.append((7001, "2 ^ 3 x^2 ^^"))
     rows = stored_rows(small_archive, "documents", "doc_id", "text") + edges + ODD_ROWS
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE)), []
     for doc_id, text in rows:
