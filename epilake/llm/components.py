@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.operators.skew import lookup_join
 from epilake.session import materialize
 
+_EDGES_PER_SLICE = 250
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` from links between a ``node`` and a ``peer``.
 
     A component is named after its smallest node, which itself gets no row. A node's neighbours are
-    only ever reduced by a partial aggregate, and adaptive execution splits the joins on a hub.
+    only ever reduced by a partial aggregate, and the edges of a hub are joined in slices.
     """
     ends = [F.greatest("node", "peer").alias("high"), F.least("node", "peer").alias("low")]
     edges = links.select(*ends)
@@ -24,20 +27,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
         if _only_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges), "stars"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return _with_least(edges, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(attached.alias("high"), F.col("least").alias("low"))
+    return _with_least(edges, "high").select(attached.alias("high"), F.col("least").alias("low"))
+
+
+def _with_least(edges: DataFrame, end: str) -> DataFrame:
+    """Each edge with the ``least`` of the smaller neighbours of one of its ends."""
+    least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    return lookup_join(edges, least, [end], ["high", "low"], slice_rows=_EDGES_PER_SLICE)
 
 
 def _only_stars(edges: DataFrame) -> bool:

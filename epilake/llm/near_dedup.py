@@ -5,9 +5,12 @@
    leader are its circle, so a text is fetched once per circle and not once per band or per pair.
 3. A circle is cut into chunks of bounded size. One task verifies a chunk, and returns only the
    links that join something not yet joined.
-4. In a circle of several chunks, the members outside its main class are strays. They are verified
-   against all other members, two chunks at a time. So no candidate pair is lost, while a large
-   group of near copies costs linear work.
+4. In a circle of several chunks, those members are set aside that have too many shingles of their
+   own to be near any other. Of the rest, those outside the main class are strays, and are verified
+   against all others, two chunks at a time.
+
+So no candidate pair is lost, while neither a large group of near copies nor a passage that many
+unlike texts share costs more than linear work.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ from epilake.llm.words import slices
 from epilake.operators.skew import lookup_join
 from epilake.session import materialize
 
+# A similarity exactly at the threshold must not be lost to rounding.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class NearSearch:
@@ -81,10 +87,11 @@ def _classes(documents: DataFrame, search: NearSearch) -> DataFrame:
 
     labelled = _labelled(nodes.select("digest", "node", "count", "first"), components)
     classes = labelled.groupBy("label").agg(
-        F.min("first").alias("keep"), F.sum("count").alias("class_size")
+        F.min("first").alias("keep"), F.sum("count").alias("count")
     )
-    copied = labelled.join(classes.where(F.col("class_size") > 1), "label")
-    copied = copied.select("digest", "keep", "class_size")
+    classes = materialize(classes.where(F.col("count") > 1), "classes")
+    copied = lookup_join(labelled.drop("count"), classes, ["label"], ["node"], "inner", classes)
+    copied = copied.select("digest", "keep", F.col("count").alias("class_size"))
     class_id = F.coalesce("keep.doc_id", "doc_id")
     return lookup_join(rows, copied, ["digest"], ["row"], key_counts=nodes).select(
         "doc_id",
@@ -143,7 +150,7 @@ def _verified_components(members: DataFrame, texts: DataFrame, search: NearSearc
     if large.isEmpty():
         return components
     crowd = lookup_join(members, large, ["leader"], ["node"], "left_semi", large)
-    crowd = materialize(_labelled(crowd, components), "crowd")
+    crowd = materialize(_labelled(_linkable(crowd, large, texts, search), components), "crowd")
     further = materialize(_links(_stray_pairings(crowd, large), texts, search), "further-links")
     if further.isEmpty():
         return components
@@ -169,6 +176,39 @@ def _own_chunks(members: DataFrame, large: DataFrame) -> DataFrame:
     return seats.withColumn("other_chunk", F.col("chunk"))
 
 
+def _linkable(
+    crowd: DataFrame, large: DataFrame, texts: DataFrame, search: NearSearch
+) -> DataFrame:
+    """The members that can reach the threshold with the least peculiar one of their circle.
+
+    A text can share at most the weight of its shingles that any other text of the crowd has. With
+    such shares a and b, two texts are no more similar than 1 / (1/a + 1/b - 1).
+    """
+
+    def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = weighted_shingles(batch["text"], search.shingle_words)
+            columns = [batch["node"].take(found.owners()), found.hashes.view("i8"), found.weights]
+            yield pa.record_batch(columns, names=["node", "shingle", "weight"])
+
+    own_weights = (
+        texts.join(crowd, "node", "left_semi")
+        .mapInArrow(shingle_rows, "node long, shingle long, weight double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("weight").alias("own"))
+        .where(F.col("texts") == 1)
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+    )
+    share = 1 - F.coalesce("own", F.lit(0.0)) + _ROUNDING
+    rated = crowd.join(own_weights, "node", "left").withColumn("share", share)
+    rated = materialize(rated, "shares")
+    best = rated.groupBy("leader").agg(F.max("share").alias("best"))
+    bound = 1 / (1 / F.col("share") + 1 / F.col("best") - 1)
+    compared = lookup_join(rated, best, ["leader"], ["node"], "inner", large)
+    return compared.where(bound >= search.threshold).select("leader", "node", "load")
+
+
 def _stray_pairings(crowd: DataFrame, large: DataFrame) -> DataFrame:
     """Seat every chunk of strays with every other chunk. Those of the strays are numbered first."""
     classes = crowd.groupBy("leader", "label").agg(F.sum("load").alias("load"))
@@ -207,8 +247,7 @@ def _links(seats: DataFrame, texts: DataFrame, search: NearSearch) -> DataFrame:
 def _spanning_links(seated: pa.Table, search: NearSearch) -> pa.Table:
     """Link each ``label`` to the smallest one that similar texts connect it with."""
     shingles = weighted_shingles(seated["text"].combine_chunks(), search.shingle_words)
-    # A similarity exactly at the threshold must not be lost to rounding.
-    least = search.threshold - 1e-9
+    least = search.threshold - _ROUNDING
     possible = np.triu(similarity_bounds(shingles) >= least)
     before = seated["label"].to_numpy()
     labels = before.copy()

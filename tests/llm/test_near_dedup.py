@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epilake.llm import probminhash
+from epilake.llm import near_dedup, probminhash
 from epilake.llm.components import connected_components
 from epilake.llm.near_dedup import NearSearch, find_near_duplicates
 from epilake.llm.queries import near_duplicates
@@ -24,7 +24,10 @@ def shingles_of(text, size=5):
 
 
 def similarity(x, y):
-    weights = Counter((x[key], y[key]) for key in x | y)
+    shared = x.keys() & y.keys()
+    weights = Counter((x[key], y[key]) for key in shared)
+    weights[1, 0] = x.total() - sum(x[key] for key in shared)
+    weights[0, 1] = y.total() - sum(y[key] for key in shared)
     return sum(
         count / sum(n * max(a / own_x, b / own_y) for (a, b), n in weights.items())
         for (own_x, own_y), count in weights.items()
@@ -38,7 +41,8 @@ def classes_by_all_pairs(rows):
         for shingle in shingles:
             holders[shingle].append(number)
     labels = np.arange(len(rows))
-    for a, b in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for group in groups for pair in combinations(group, 2)}:
         if labels[a] != labels[b] and similarity(sets[a], sets[b]) >= 0.8 - 1e-9:
             labels[labels == labels[b]] = labels[a]
     for (doc_id, _), label in zip(rows, labels):
@@ -109,3 +113,16 @@ def test_cutting_crowded_buckets_into_chunks_loses_no_link(spark):
     rows = list(enumerate([*texts, *[base] * 50]))
     found = find_near_duplicates(documents(spark, rows), NearSearch(chunk_texts=6))
     assert_rows(found, classes_by_all_pairs(rows))
+
+
+def test_a_shared_passage_alone_pairs_no_chunks(spark, monkeypatch):
+    def no_pairings(crowd, large):
+        assert not large.isEmpty() and crowd.isEmpty()
+        checked.append(True)
+        return pairings(crowd, large)
+
+    pairings, checked = near_dedup._stray_pairings, []
+    monkeypatch.setattr(near_dedup, "_stray_pairings", no_pairings)
+    rows = [(seed, f"{prose(-500, 140)} {prose(seed, 30)}") for seed in range(100)]
+    found = find_near_duplicates(documents(spark, rows), NearSearch(chunk_texts=6))
+    assert checked and found.where("kept").count() == len(rows)
