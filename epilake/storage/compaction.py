@@ -23,8 +23,10 @@ def partition_files(table: Table) -> DataFrame:
     """Per partition the number of its data ``files`` and their ``bytes``. None is opened."""
     layout = table.partitioning
     schema = f"{_FILE_COLUMNS}, {quoted(layout.column)} {layout.sql_type}"
+    # Without any partition, the source for binary files would refuse the partition column.
+    source = table.file_format if table.is_empty() else "binaryFile"
     with table_settings(table.spark):
-        listed = table.spark.read.load(table.path, "binaryFile", schema)
+        listed = table.spark.read.load(table.path, source, schema)
     sizes = [F.count("*").alias("files"), F.sum("length").alias("bytes")]
     return listed.groupBy(layout.column).agg(*sizes)
 
