@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.corpus import once_each
-from epilake.llm.fetch import fetch_texts, located_texts
+from epilake.llm.fetch import drop_copies, fetch_texts, located_texts
 from epilake.llm.golomb import decode, encode
 from epilake.llm.words import bounds_of, run_bounds
 from epilake.operators.skew import lookup_join
@@ -41,13 +40,12 @@ def find_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFra
     text all count in ``group_size`` and share one verdict. About one in ``2 ** spare_bits`` unique
     texts is shuffled in vain, which never changes the result.
     """
-    return _verdicts(documents, spare_bits).drop("row_key", "keep_key")
+    return _verdicts(documents, spare_bits).drop("home", "row_key", "keep_key")
 
 
 def drop_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFrame:
     """Exactly one row for each set of equal texts: the one with the smallest id."""
-    verdicts = _verdicts(documents, spare_bits)
-    return once_each(documents, verdicts.where(F.col("row_key") != F.col("keep_key")))
+    return drop_copies(documents, _verdicts(documents, spare_bits))
 
 
 def _normalised() -> Column:
@@ -67,6 +65,7 @@ def _verdicts(documents: DataFrame, spare_bits: int) -> DataFrame:
         F.coalesce("count", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
+        "home",
         "row_key",
         "keep_key",
     )

@@ -1,8 +1,9 @@
-"""Going back to the corpus for a few of its texts, without shuffling the others.
+"""Going back to the corpus to fetch or drop some of its rows, without shuffling it.
 
-The wanted rows are listed in the shared folder under the file that they came from. Each task of a
-second scan then reads only the lists of its own files. Nothing is broadcast, and the result does
-not depend on how files are split into tasks.
+These rows are listed in the shared folder under the file that they came from. Each task of a second
+scan then reads only the lists of its own files. Nothing is broadcast, and the result does not
+depend on how files are split into tasks. A plain join does the same work if the documents are not
+read straight from files, or if the shared folder is in a store that Arrow cannot open.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.corpus import keyed_texts
-from epilake.session import scratch_folder
+from epilake.llm.corpus import keyed_texts, row_key, unused_name
+from epilake.session import materialize, scratch_folder
 from epilake.storage.files import Folder
 
 
@@ -33,34 +34,70 @@ def open_store(location: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 def located_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``row_key``, ``text`` and ``home``, by which :func:`fetch_texts` finds a row."""
+    """``doc_id`` and ``text``, with the ``home`` and ``row_key`` by which a row is found again."""
     path = _file_path(documents)
     return keyed_texts(documents, F.xxhash64(F.lit("") if path is None else path).alias("home"))
 
 
 def fetch_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of :func:`located_texts` that ``wanted`` names by ``home`` and ``row_key``.
-
-    This is a plain semi-join if the documents are not read from files, or if the shared folder is
-    in a store that Arrow cannot open.
-    """
-    spark, rows = documents.sparkSession, located_texts(documents)
-    folder = Folder(spark, scratch_folder(spark, "wanted")).absolute()
-    if _file_path(documents) is None or not _arrow_can_open(folder):
-        return rows.join(wanted.select("row_key"), "row_key", "left_semi")
-    ticket = F.xxhash64("row_key").alias("ticket")
-    lists = wanted.select("home", ticket).hint("rebalance", "home")
+    """``doc_id``, ``row_key`` and ``text`` of the rows that ``wanted`` names."""
+    return keyed_texts(_select(documents, wanted, keep_listed=True))
+
+
+def drop_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that ``rejected`` does not name."""
+    return _select(documents, rejected, keep_listed=False)
+
+
+def drop_copies(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Of the rows to which ``verdicts`` gives a ``keep_key``, keep one that has this key itself."""
+    grouped = verdicts.where(F.col("keep_key").isNotNull())
+    stays = (F.col("row_key") == F.col("keep_key")).alias("stays")
+    grouped = materialize(grouped.groupBy("home", "row_key", stays).count(), "copies")
+    totals = grouped.where("stays").groupBy("row_key").agg(F.sum("count").alias("total"))
+    repeated = grouped.join(totals.where("total > 1"), "row_key", "left_semi")
+    single = drop_rows(documents, grouped.where("NOT stays").unionByName(repeated))
+    if repeated.isEmpty():
+        return single
+    return single.union(_one_of_each(_select(documents, repeated, keep_listed=True)))
+
+
+def _one_of_each(documents: DataFrame) -> DataFrame:
+    rank = unused_name()
+    repeats = Window.partitionBy(row_key()).orderBy(F.struct("*").cast("string"))
+    return documents.withColumn(rank, F.row_number().over(repeats)).where(f"{rank} = 1").drop(rank)
+
+
+def _select(documents: DataFrame, listed: DataFrame, keep_listed: bool) -> DataFrame:
+    spark, path = documents.sparkSession, _file_path(documents)
+    folder = Folder(spark, scratch_folder(spark, "listed")).absolute()
+    if path is None or not _arrow_can_open(folder):
+        key = unused_name()
+        keys = materialize(listed.select(F.col("row_key").alias(key)), "listed")
+        return documents.join(keys, row_key() == keys[key], "semi" if keep_listed else "anti")
+
+    lists = listed.select("home", F.xxhash64("row_key").alias("ticket")).hint("rebalance", "home")
     lists.write.partitionBy("home").parquet(folder)
-    return rows.select("*", ticket).mapInArrow(partial(_listed_rows, folder), rows.schema)
+    # Under numbers, the caller's columns cannot clash with the two that are added.
+    numbers = [f"column_{place}" for place in range(len(documents.columns))]
+    rows = documents.select("*", F.xxhash64(path), F.xxhash64(row_key()))
+    chosen = rows.toDF(*numbers, "home", "ticket").mapInArrow(
+        partial(_by_lists, folder, keep_listed), documents.toDF(*numbers).schema
+    )
+    return chosen.toDF(*documents.columns)
 
 
 def _file_path(documents: DataFrame) -> Column | None:
+    """Each row's file, if that is the same in every scan. After a deduplication it need not be."""
+    plan = documents._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
     try:
-        path = documents.metadataColumn("_metadata")["file_path"]
-        documents.select(path)
+        return documents.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
         return None
-    return path
 
 
 def _arrow_can_open(folder: str) -> bool:
@@ -71,7 +108,9 @@ def _arrow_can_open(folder: str) -> bool:
     return True
 
 
-def _listed_rows(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_lists(
+    folder: str, keep_listed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, root = open_store(folder)
     if store.get_file_info(root).type == pa.fs.FileType.NotFound:
         raise FileNotFoundError(f"this executor cannot see the shared folder {folder}")
@@ -92,4 +131,4 @@ def _listed_rows(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for home in np.unique(homes):
             here = homes == home
             listed[here] = np.isin(tickets[here], tickets_of(int(home)))
-        yield batch.drop_columns("ticket").filter(listed)
+        yield batch.drop_columns(["home", "ticket"]).filter(listed == keep_listed)

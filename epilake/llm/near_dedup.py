@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.components import connected_components
-from epilake.llm.corpus import once_each
-from epilake.llm.fetch import fetch_texts, located_texts
+from epilake.llm.fetch import drop_copies, fetch_texts, located_texts
 from epilake.llm.probminhash import (
     band_keys,
     probability_jaccard,
@@ -67,13 +66,12 @@ def find_near_duplicates(documents: DataFrame, search: NearSearch = NearSearch()
     if all their words agree, and texts without words, null and empty ones too, only if they are
     equal. Rows that repeat both id and text all count in ``class_size`` and share one verdict.
     """
-    return _classes(documents, search).drop("row_key", "keep_key")
+    return _classes(documents, search).drop("home", "row_key", "keep_key")
 
 
 def drop_near_duplicates(documents: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
     """Exactly one row of each class: the one with the smallest id."""
-    classes = _classes(documents, search)
-    return once_each(documents, classes.where(F.col("row_key") != F.col("keep_key")))
+    return drop_copies(documents, _classes(documents, search))
 
 
 def _classes(documents: DataFrame, search: NearSearch) -> DataFrame:
@@ -98,6 +96,7 @@ def _classes(documents: DataFrame, search: NearSearch) -> DataFrame:
         class_id.alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         class_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "home",
         "row_key",
         F.col("keep.row_key").alias("keep_key"),
     )

@@ -26,7 +26,7 @@ TOKEN_TYPE = np.dtype("<u4")
 # Beyond so many ids, a worker forgets the later half of its words, which are the rarer ones.
 MOST_REMEMBERED_IDS = 4_000_000
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 500
 
 # Stands between the words of one call, to show where each one's ids end.

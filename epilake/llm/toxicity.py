@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.corpus import keyed_texts, without
+from epilake.llm.corpus import keyed_texts
+from epilake.llm.fetch import drop_rows, located_texts
 from epilake.llm.network_training import Schedule, fit_network
 from epilake.llm.text_network import Architecture, TextNetwork
 from epilake.llm.words import slices
@@ -65,12 +66,12 @@ def score_toxicity(documents: DataFrame, network: TextNetwork) -> DataFrame:
 
     Null and empty texts get the network's score for a text without words.
     """
-    return _scores(documents, network).drop("row_key")
+    return _scores(documents, network).drop("home", "row_key")
 
 
 def drop_toxic(documents: DataFrame, network: TextNetwork, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold."""
-    return without(documents, _scores(documents, network).where(F.col("score") >= threshold))
+    return drop_rows(documents, _scores(documents, network).where(F.col("score") >= threshold))
 
 
 def _scores(documents: DataFrame, network: TextNetwork) -> DataFrame:
@@ -79,5 +80,5 @@ def _scores(documents: DataFrame, network: TextNetwork) -> DataFrame:
             scores = pa.array(network.score(batch["text"]))
             yield batch.drop_columns("text").append_column("score", scores)
 
-    texts = keyed_texts(documents)
+    texts = located_texts(documents)
     return texts.mapInArrow(score, f"{texts.drop('text').schema.toDDL()}, score double")

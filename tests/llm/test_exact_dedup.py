@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from epilake.llm.corpus import read_table
 from epilake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from epilake.llm.fetch import fetch_texts, located_texts
+from epilake.llm.fetch import drop_rows, fetch_texts, located_texts
 from epilake.llm.golomb import decode, encode
 from epilake.llm.queries import exact_duplicates
 from epilake.llm.statements import EXACT_DUPLICATES
@@ -64,3 +64,12 @@ def test_fetching_shuffles_no_text_and_ignores_splits(spark, tmp_path, split_byt
         fetched = fetch_texts(table, wanted).select("text")
         assert_rows(fetched, [("text 4",), ("text 6",), ("text 250",)])
     assert "Exchange" not in fetched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_dropped_from_derived_tables_too(spark, tmp_path):
+    rows = [(number // 3, f"text {number // 3}") for number in range(9)]
+    table = read_table(spark, write_documents(tmp_path, rows), "documents")
+    narrowed = table.where("doc_id < 2").selectExpr("doc_id", "upper(text) AS text")
+    for derived, expected in [(narrowed, [(0,)] * 3), (table.distinct(), [(0,), (2,)])]:
+        kept = drop_rows(derived, located_texts(derived).where("doc_id = 1"))
+        assert_rows(kept.select("doc_id"), expected)
