@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epilake.llm.batches import map_texts
 from epilake.llm.corpus import keyed_texts, row_key, unused_name
 from epilake.session import materialize, scratch_folder
 from epilake.storage.files import Folder
@@ -81,8 +82,10 @@ def _select(documents: DataFrame, listed: DataFrame, keep_listed: bool) -> DataF
     # Under numbers, the caller's columns cannot clash with the two that are added.
     numbers = [f"column_{place}" for place in range(len(documents.columns))]
     rows = documents.select("*", F.xxhash64(path), F.xxhash64(row_key()))
-    chosen = rows.toDF(*numbers, "home", "ticket").mapInArrow(
-        partial(_by_lists, folder, keep_listed), documents.toDF(*numbers).schema
+    chosen = map_texts(
+        rows.toDF(*numbers, "home", "ticket"),
+        partial(_by_lists, folder, keep_listed),
+        documents.toDF(*numbers).schema,
     )
     return chosen.toDF(*documents.columns)
 

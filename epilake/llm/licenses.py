@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from epilake.llm.batches import map_texts
 from epilake.llm.corpus import keyed_texts
 from epilake.llm.license_templates import TEMPLATES, Template
 from epilake.llm.words import run_numbers, slices, split_words
@@ -59,7 +60,7 @@ def scan_licenses(
     notices = pa.array([template.text for template in templates], pa.string())
     vocabulary = split_words(pc.ascii_lower(notices)).vocabulary
     index = _Index(templates, vocabulary, _rarities(texts, vocabulary), min_score)
-    return texts.mapInArrow(partial(_scan, index), from_arrow_schema(_RESULT))
+    return map_texts(texts, partial(_scan, index), from_arrow_schema(_RESULT))
 
 
 def _coded(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def _rarities(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             holders += held.sum(axis=0)
         yield pa.record_batch({"word": np.arange(size + 1), "holders": holders})
 
-    counts = texts.select("text").mapInArrow(count, "word long, holders long")
+    counts = map_texts(texts.select("text"), count, "word long, holders long")
     totals = np.zeros(size + 1)
     for word, total in counts.groupBy("word").agg(F.sum("holders")).collect():
         totals[word] = total

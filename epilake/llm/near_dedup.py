@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.llm.batches import map_texts
 from epilake.llm.components import connected_components
 from epilake.llm.fetch import drop_copies, fetch_texts, located_texts
 from epilake.llm.probminhash import (
@@ -116,7 +117,7 @@ def _signed(documents: DataFrame, search: NearSearch) -> DataFrame:
     rows = located_texts(documents).withColumns(
         {"digest": F.unhex(F.sha2("text", 256)), "load": F.least(load, F.lit(1.0))}
     )
-    signed = rows.mapInArrow(sign, f"{rows.drop('text').schema.toDDL()}, buckets array<long>")
+    signed = map_texts(rows, sign, f"{rows.drop('text').schema.toDDL()}, buckets array<long>")
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -190,9 +191,9 @@ def _linkable(
             columns = [batch["node"].take(found.owners()), found.hashes.view("i8"), found.weights]
             yield pa.record_batch(columns, names=["node", "shingle", "weight"])
 
+    crowded = texts.join(crowd, "node", "left_semi")
     own_weights = (
-        texts.join(crowd, "node", "left_semi")
-        .mapInArrow(shingle_rows, "node long, shingle long, weight double")
+        map_texts(crowded, shingle_rows, "node long, shingle long, weight double")
         .groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("weight").alias("own"))
         .where(F.col("texts") == 1)

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from epilake.llm.batches import map_texts
 from epilake.llm.corpus import keyed_texts
 from epilake.llm.words import (
     NOT_WHITESPACE,
@@ -62,7 +63,7 @@ def token_pieces(
 
     texts = keyed_texts(documents).drop("row_key")
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return texts.mapInArrow(cut, schema)
+    return map_texts(texts, cut, schema)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.llm.batches import map_texts
 from epilake.llm.corpus import keyed_texts
 from epilake.llm.fetch import drop_rows, located_texts
 from epilake.llm.network_training import Schedule, fit_network
@@ -81,4 +82,4 @@ def _scores(documents: DataFrame, network: TextNetwork) -> DataFrame:
             yield batch.drop_columns("text").append_column("score", scores)
 
     texts = located_texts(documents)
-    return texts.mapInArrow(score, f"{texts.drop('text').schema.toDDL()}, score double")
+    return map_texts(texts, score, f"{texts.drop('text').schema.toDDL()}, score double")
