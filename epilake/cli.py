@@ -111,6 +111,11 @@ def build_parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--database", required=True)
     lake.add_argument("--root", required=True, help="the folder of the database's tables")
+    lake.add_argument(
+        "--discard-replaced",
+        action="store_true",
+        help="keep no partition that a merge supersedes, at the price of a second write",
+    )
 
     notified = ArgumentParser(add_help=False, parents=[lake])
     notified.add_argument(
@@ -203,7 +208,7 @@ def _option(text: str) -> tuple[str, str]:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.database, args.root)
+    return Lakehouse(spark, args.database, args.root, keep_replaced=not args.discard_replaced)
 
 
 def _log(lake: Lakehouse, args: Namespace) -> RunLog:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
-from epilake.operators.merge import ACTION, CHANGED
 from epilake.session import materialize
 from epilake.storage.merging import finish_interrupted_merge, new_staging, publishing
 from epilake.storage.table import Table
@@ -34,7 +33,8 @@ def partition_files(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the partitions that have more files than their size needs. Returns their rows.
 
-    The rows are staged like those of a merge, so a stop at any point loses and doubles nothing.
+    The rows are staged first, so a stop at any point loses and doubles nothing. They are then
+    written over the small files, of which none is kept.
     """
     finish_interrupted_merge(table.open())
     layout = table.partitioning
@@ -45,7 +45,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     if not values:
         return 0
 
-    rows = layout.add_to(table.read_partitions(values)).withColumn(ACTION, F.lit(CHANGED))
+    rows = layout.add_to(table.read_partitions(values))
     with new_staging(table) as staging:
         rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(staging.path)
     dealt = (
@@ -54,7 +54,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         .repartition(F.col(layout.column), F.pmod(F.xxhash64("_row"), "_files"))
     )
     # The table's own clustering would deal the rows out anew, by another target size.
-    as_dealt = replace(table, partitioning=replace(layout, cluster_by=()))
+    as_dealt = replace(table, partitioning=layout.unclustered())
     with publishing(staging):
         written = as_dealt.replace_partitions(dealt)
     staging.remove()

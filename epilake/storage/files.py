@@ -50,6 +50,12 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move a subfolder into another folder, under the same name."""
+        old, new = self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}")
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def mark(self, marker: str, note: str = "") -> None:
         """Put a file of this name into the folder, empty unless there is a note."""
         with closing(self._system.create(self._path.suffix(f"/{marker}"))) as file:

@@ -18,12 +18,16 @@ from epilake.storage.table import MissingTableError, Table
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Where the jobs keep their tables. The database is created if it is absent."""
+    """Where the jobs keep their tables. The database is created if it is absent.
+
+    ``file_format`` and ``keep_replaced`` are handed on to every :class:`Table`.
+    """
 
     spark: SparkSession
     database: str
     root: str
     file_format: str = "parquet"
+    keep_replaced: bool = True
 
     def __post_init__(self) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root"
@@ -51,6 +55,7 @@ class Lakehouse:
             name=f"{quoted(self.database)}.{quoted(name)}",
             constraints=constraints,
             file_format=self.file_format,
+            keep_replaced=self.keep_replaced,
         )
 
     def stored_table(self, name: str) -> Table:

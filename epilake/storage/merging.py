@@ -1,19 +1,21 @@
 """Merges into stored tables that rewrite only what changes and survive a stop at any point.
 
-A merge reads the partitions that its batch names and stages their merged rows inside the table's
-folder, hidden from readers. Only then does it replace those partitions in which a row changed.
-A stop before the staged copy is complete leaves the table as it was. After a later stop the copy
-still holds every row, and the next merge publishes it before doing anything else.
+A merge reads the partitions that its batch names and writes their merged rows, in the table's own
+layout, to a hidden folder inside the table. Only then do those partitions in which a row changed
+take the place of the stored ones. A stop before the staged copy is complete leaves the table as it
+was. After a later stop every new partition is either staged or in place, and the next merge
+publishes the rest before doing anything else.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epilake.functions.values import quoted
@@ -28,11 +30,14 @@ from epilake.operators.merge import (
     Repeats,
     merge,
 )
+from epilake.session import materialize
 from epilake.storage.files import Folder, WorkFolder
+from epilake.storage.partitioning import Value
 from epilake.storage.table import Table
 from epilake.tuning import table_settings
 
 _STAGING = ".merges"
+_PLAN = "_PLAN"
 _PENDING = "_PENDING"
 _RECOVERED = "_RECOVERED"
 
@@ -89,8 +94,8 @@ def merge_into(
 ) -> Outcome:
     """Merge a batch into an existing table. Columns that a reload has added keep their values.
 
-    With ``keep_actions`` the staged copy stays and is returned: all rows of the partitions that
-    the batch named, each with its ``row_action``.
+    ``keep_actions`` also stores and returns all rows of the partitions that the batch named, each
+    with its ``row_action``.
     """
     if not table.partitioning or not set(table.partitioning.inputs) <= set(rule.keys):
         raise ValueError(f"the table at {table.path} is not partitioned by its keys {rule.keys}")
@@ -99,17 +104,18 @@ def merge_into(
 
     named = table.partitioning.values_in(batch)
     merged = table.partitioning.add_to(merge(table.read_partitions(named), batch, rule, repeats))
-    with new_staging(table) as staging:
-        counts = _stage(merged, table.partitioning.among(named), staging)
-    staged = table.spark.read.schema(merged.schema).parquet(staging.path)
-    outcome = Outcome("merge", **counts, actions=staged if keep_actions else None)
-
-    if any(counts[kind] for kind in _DIFFERENCES):
+    with new_staging(table) as staging, _naming_ambiguous_keys(), table_settings(table.spark):
+        if keep_actions:
+            merged = materialize(merged, "row-actions")
+        counts, differing = _stage(table, merged, named, staging)
+
+    if differing:
+        has_rows = {v: staging.holds(table.partitioning.folder_name(v)) for v in sorted(differing)}
+        staging.mark(_PLAN, json.dumps(has_rows))
         with publishing(staging):
-            _publish(table, staged)
-    if not keep_actions:
-        staging.remove()
-    return outcome
+            _publish(table, staging)
+    staging.remove()
+    return Outcome("merge", **counts, actions=merged if keep_actions else None)
 
 
 @contextmanager
@@ -147,7 +153,7 @@ def finish_interrupted_merge(table: Table) -> None:
     """Publish the staged rows of a merge that was stopped while it replaced partitions."""
     for staging in Folder(table.spark, f"{table.path}/{_STAGING}").subfolders():
         if staging.holds(_PENDING) and not staging.holds(_RECOVERED):
-            _publish(_with_added_columns(table.open()), table.spark.read.parquet(staging.path))
+            _publish(_with_added_columns(table.open()), staging)
             staging.mark(_RECOVERED)
 
 
@@ -155,37 +161,49 @@ def _with_added_columns(table: Table) -> Table:
     return replace(table, columns={**table.columns, **table.added_columns()})
 
 
-def _stage(merged: DataFrame, named: Column, staging: Folder) -> dict[str, int]:
-    """Write the merged rows of the ``named`` partitions, and count their actions on the way."""
-    seen = Observation()
-    counted = merged.observe(
-        seen,
-        F.count_if(~named.eqNullSafe(True)).alias("strays"),
-        *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (*_DIFFERENCES, SAME)),
-    )
+def _staged_table(table: Table, staging: Folder) -> Table:
+    layout = table.partitioning.unclustered()
+    return replace(table, path=staging.path, name=None, partitioning=layout)
+
+
+@contextmanager
+def _naming_ambiguous_keys() -> Iterator[None]:
     try:
-        with table_settings(merged.sparkSession):
-            counted.write.parquet(staging.path)
+        yield
     except Exception as error:
         if found := re.search(rf"{AMBIGUOUS_MATCH} {{.*}}", str(error)):
             raise AmbiguousMatchError(found.group()) from error
         raise
+
+
+def _stage(
+    table: Table, merged: DataFrame, named: Sequence[Value], staging: Folder
+) -> tuple[dict[str, int], list[Value]]:
+    """Write the ``named`` partitions. Returns the rows per action, and which partitions differ."""
+    layout, action, seen = table.partitioning, F.col(ACTION), Observation()
+    # After the shuffle, a row counts once even if the executor that merged it is lost.
+    counted = layout.cluster(merged).observe(
+        seen,
+        F.count_if(~layout.among(named).eqNullSafe(True)).alias("strays"),
+        layout.values_where(action.isin(*_DIFFERENCES)).alias("differing"),
+        *(F.count_if(action == kind).alias(kind) for kind in (*_DIFFERENCES, SAME)),
+    )
+    _staged_table(table, staging).append(counted.where(action != DELETED))
     counts = dict(seen.get)
     # Publishing a partition whose stored rows were not read would lose them.
     if counts.pop("strays"):
         raise ValueError("the batch changed between two reads; store it before merging it")
-    return counts
+    differing = json.loads(counts.pop("differing"))
+    return counts, differing
 
 
-def _publish(table: Table, staged: DataFrame) -> None:
-    layout, stays = table.partitioning, F.col(ACTION) != DELETED
-    partitions = staged.groupBy(layout.column).agg(
-        F.bool_or(F.col(ACTION).isin(*_DIFFERENCES)).alias("differs"),
-        F.bool_or(stays).alias("has_rows"),
-    )
-    differing = partitions.where("differs").select(F.col(layout.column).cast("string"), "has_rows")
-    has_rows = dict(differing.collect())
-    table.replace_partitions(staged.where(layout.among(list(has_rows)) & stays))
+def _publish(table: Table, staging: Folder) -> None:
+    """A merge has staged partitions and a plan for them; a compaction has staged plain rows."""
+    if not staging.holds(_PLAN):
+        table.replace_partitions(table.spark.read.parquet(staging.path))
+        return
+    has_rows = json.loads(staging.note(_PLAN))
+    table.take_partitions(_staged_table(table, staging), list(filter(has_rows.get, has_rows)))
     for value in has_rows:
         if not has_rows[value]:
             table.clear_partition(value)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +42,26 @@ class Partitioning:
         """The rows with their partition column."""
         return rows.withColumn(self.column, F.expr(self.expression)) if self.expression else rows
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be written. Adaptive execution splits a cluster that is large."""
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that write them. Adaptive execution splits a large cluster."""
         rows = self.add_to(rows)
         if self.cluster_by:
             clusters = {f"_cluster_{n}": F.expr(key) for n, key in enumerate(self.cluster_by)}
             rows = rows.withColumns(clusters).hint("rebalance", *clusters).drop(*clusters)
-        return rows.sortWithinPartitions(self.column, *self.sort_by)
+        return rows
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written."""
+        return self.cluster(rows).sortWithinPartitions(self.column, *self.sort_by)
+
+    def unclustered(self) -> Partitioning:
+        """The same folders, for rows that are in the right tasks already."""
+        return replace(self, cluster_by=())
+
+    def values_where(self, condition: Column) -> Column:
+        """Aggregates the partitions of such rows to a JSON list, with the empty text for null."""
+        value = F.coalesce(F.col(self.column).cast("string"), F.lit(""))
+        return F.to_json(F.collect_set(F.when(condition, value)))
 
     def values_in(self, rows: DataFrame) -> list[Value]:
         """The partitions into which ``rows`` would go: one short entry per folder."""

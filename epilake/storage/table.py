@@ -7,6 +7,7 @@ import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from epilake.storage.partitioning import Partitioning, Value
 from epilake.tuning import table_settings
 
 _SCHEMA_NOTE = "_columns.json"
+_REPLACED = ".replaced"
 
 
 class MissingTableError(FileNotFoundError):
@@ -30,6 +32,9 @@ class Table:
 
     The files are the table's state. The catalog entry is there for readers, and is made again
     from the files when a session's catalog lacks it.
+
+    With ``keep_replaced`` a merge writes its rows once, and the partitions that it supersedes are
+    kept under ``.replaced/<day>``. Without it nothing is kept, at the price of a second write.
     """
 
     spark: SparkSession
@@ -39,6 +44,7 @@ class Table:
     name: str | None = None
     constraints: tuple[Required, ...] = ()
     file_format: str = "parquet"
+    keep_replaced: bool = True
 
     def __post_init__(self) -> None:
         self._check_partitioning(self.columns)
@@ -113,6 +119,15 @@ class Table:
             raise ValueError(f"the table at {self.path} has no partitions")
         return self._write(rows, "overwrite")
 
+    def take_partitions(self, staged: Table, values: Sequence[Value]) -> None:
+        """Replace these partitions by those of a table of the same layout. Safe to repeat."""
+        if not self.keep_replaced:
+            self.replace_partitions(staged.read_partitions(values))
+        else:
+            self._swap_folders(Folder(self.spark, staged.path), values)
+        if self.name:
+            self._add_to_catalog(values)
+
     def clear_partition(self, value: Value) -> None:
         """Replace a partition by one without rows, which ``replace_partitions`` cannot."""
         nothing = self.read_partitions([]).drop(self.partitioning.column)
@@ -125,6 +140,16 @@ class Table:
         """Add rows without looking at the stored ones. Returns the number of rows."""
         return self._write(rows, "append")
 
+    def _swap_folders(self, staged: Folder, values: Sequence[Value]) -> None:
+        live = Folder(self.spark, self.path)
+        kept = Folder(self.spark, f"{self.path}/{_REPLACED}/{date.today()}/{secrets.token_hex(16)}")
+        kept.make()
+        # A partition that has left the staged table is in its place already.
+        for name in filter(staged.holds, map(self.partitioning.folder_name, values)):
+            if live.holds(name):
+                live.hand_over(name, kept)
+            staged.hand_over(name, live)
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         conformed = rows.selectExpr(
             *(f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in self.columns.items())
@@ -144,8 +169,7 @@ class Table:
         partition_by, figures = [], [F.count("*").alias("rows")]
         if self.partitioning:
             rows, partition_by = self.partitioning.arrange(rows), [self.partitioning.column]
-            value = F.coalesce(F.col(self.partitioning.column).cast("string"), F.lit(""))
-            figures.append(F.to_json(F.collect_set(value)).alias("partitions"))
+            figures.append(self.partitioning.values_where(F.lit(True)).alias("partitions"))
         counted = rows.observe(written, *figures)
         writer = counted.write.format(self.file_format).partitionBy(*partition_by)
         # Under the default id, a commit would also pick up the finished tasks of a killed write.

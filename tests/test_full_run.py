@@ -102,17 +102,18 @@ def test_failures_stop_dependent_jobs_only_and_restarts_do_the_rest(spark, lake,
 
 
 def test_build_and_export_complete_stopped_merges(spark, lake, tmp_path, monkeypatch):
-    publish, days = Table.replace_partitions, [DAY, date(2021, 2, 5)]
+    publish, days = Table.take_partitions, [DAY, date(2021, 2, 5)]
 
     def stopped(name, *command):
-        def stop_after_one_date(table, rows):
+        def stop_after_one_date(table, staged, values):
             if not table.path.endswith(name):
-                return publish(table, rows)
-            publish(table, rows.where(rows.date == DAY))
+                return publish(table, staged, values)
+            assert len(values) == len(days)
+            publish(table, staged, values[:1])
             raise KeyboardInterrupt
 
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(Table, "replace_partitions", stop_after_one_date)
+            patch.setattr(Table, "take_partitions", stop_after_one_date)
             main([*command, *tables])
 
     tables = ["--database", lake.database, "--root", lake.root]

@@ -4,13 +4,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Catalog
+from pyspark.sql import Catalog, DataFrameWriter
 from pyspark.sql import functions as F
 
 from epilake.feeds import HOSPITALIZATIONS
 from epilake.operators.merge import MergeRule
 from epilake.plans.declared_tables import append_fitting, declared_table
 from epilake.storage.compaction import compact, partition_files
+from epilake.storage.files import Folder
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import AmbiguousMatchError, append_new, load_or_merge, merge_into
 from epilake.storage.partitioning import (
@@ -82,14 +83,17 @@ def test_rows_of_the_null_partition_survive_its_rewrite(table, rows):
     assert_rows(table.read(), [*STORED, ("A", None, 5), ("A", None, 6)])
 
 
-def test_a_stop_that_loses_whole_partitions_is_made_good(table, rows, monkeypatch):
-    def stop_between_delete_and_rename(self, _):
+@pytest.mark.parametrize("keep_replaced", [True, False])
+def test_a_stop_that_loses_whole_partitions_is_made_good(table, rows, monkeypatch, keep_replaced):
+    table = replace(table, keep_replaced=keep_replaced)
+
+    def stop_between_delete_and_rename(self, *_):
         for day in (JAN, FEB):
             shutil.rmtree(Path(self.path, f"date={day}"))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "replace_partitions", stop_between_delete_and_rename)
+        patch.setattr(Table, "take_partitions", stop_between_delete_and_rename)
         merge_into(table, rows(("A", JAN, 8), ("A", FEB, 9)), RULE)
     assert table.is_empty()
 
@@ -98,6 +102,44 @@ def test_a_stop_that_loses_whole_partitions_is_made_good(table, rows, monkeypatc
     assert_rows(table.read(), [("A", JAN, 8), ("A", FEB, 10), ("B", FEB, 3), ("C", MAR, 0)])
 
 
+@pytest.mark.parametrize("moves", range(3))
+def test_a_stop_between_any_two_moves_is_made_good(spark, table, rows, monkeypatch, moves):
+    hand_over, done = Folder.hand_over, []
+
+    def stopping(*arguments):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(hand_over(*arguments))
+
+    assert spark.table(table.name).count() == len(STORED)
+    batch = rows(("A", JAN, None), ("A", FEB, 9), ("A", MAR, 4))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "hand_over", stopping)
+        merge_into(table, batch, replace(RULE, delete_when="incoming.n IS NULL"))
+    load_or_merge(table, rows(), RULE)
+    for stored in (table.read(), spark.table(table.name).select(*COLUMNS)):
+        assert_rows(stored, [("A", FEB, 9), ("B", FEB, 3), ("A", MAR, 4)])
+
+
+def test_a_merge_writes_once_and_keeps_what_it_replaces(spark, table, rows, monkeypatch):
+    save, writes = DataFrameWriter.save, []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *given: writes.append(save(*given)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("a second write"))
+    merge_into(table, rows(("A", JAN, 1), ("A", FEB, 9)), RULE)
+    assert len(writes) == 1
+    (kept,) = Path(table.path).glob(".replaced/*/*")
+    assert_rows(spark.read.parquet(str(kept)).select(*COLUMNS), STORED[1:])
+
+
+def test_a_table_can_do_without_replaced_partitions(spark, lake, rows):
+    table = replace(lake, keep_replaced=False).table("panel", COLUMNS, BY_DATE)
+    for batch in (STORED, [("A", FEB, 9), ("A", None, 4)]):
+        load_or_merge(table, rows(*batch), RULE)
+    expected = [("A", JAN, 1), ("A", FEB, 9), ("B", FEB, 3), ("A", None, 4)]
+    assert_rows(spark.table(table.name).select(*COLUMNS), expected)
+    assert set(Path(table.path).rglob("*.parquet")) == data_files(table)
+
+
 def test_files_of_a_killed_write_are_not_committed_by_the_next(table, rows):
     leftover = Path(table.path, "_temporary", "0", "task_202101050000_0000_m_000000", f"date={JAN}")
     shutil.copytree(Path(table.path, f"date={JAN}"), leftover)
