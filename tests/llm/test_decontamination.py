@@ -111,6 +111,30 @@ def test_copies_of_any_length_are_found_at_any_offset(spark):
     assert_rows(found.select("doc_id", "item_id", "first_word", "similarity"), expected)
 
 
+def test_recall_on_edited_copies_against_brute_force(spark):
+    chance, items, rows, copies = random.Random(0), [], [], set()
+    for item_id, length in enumerate([20, 30, 40, 55, 80, 150] * 10):
+        words, at = prose(item_id, length).split(), chance.randrange(length)
+        items.append((item_id, " ".join(words)))
+        for edited in (
+            [*words[:at], "other", *words[at + 1 :]],
+            [*words[:at], "other", *words[at:]],
+            words[:at] + words[at + 1 :],
+            words[1 + at // 10 :],
+            words[: -1 - at // 10],
+        ):
+            before, after = prose(1_000 + len(rows), chance.randrange(25)), prose(999, 20)
+            text = " ".join([before, *edited, after])
+            if best_similarity(words_of(text), words) >= 0.8:
+                copies.add(len(rows))
+            rows.append((len(rows), text))
+    benchmark = frame(spark, "item_id long, text string", items)
+    verdicts = find_contamination(documents(spark, rows), benchmark)
+    flagged = {row.doc_id for row in verdicts.where("contaminated").collect()}
+    assert 100 < len(copies) < len(rows)
+    assert flagged <= copies and len(flagged) >= 0.98 * len(copies)
+
+
 def test_probing_is_native_and_short_enough_to_compile(spark, small_archive, monkeypatch, capsys):
     def explained(rows, label):
         assert_no_python(rows)
