@@ -177,11 +177,14 @@ def _with_branches(turns: DataFrame) -> DataFrame:
 
 
 def _followed_to_roots(pointers: DataFrame) -> DataFrame:
-    """Point each ``run`` at the head of its chain. Every round doubles the distance covered."""
+    """Point each ``run`` at the head of its chain. Every round doubles the distance covered.
+
+    All runs of a long dialogue come to point at one head, so that key is joined in slices.
+    """
     while True:
         pointers = materialize(pointers, "branches")
         onward = pointers.select("conv_id", "run", "branch").toDF("conv_id", "branch", "further")
-        stepped = pointers.join(onward, ["conv_id", "branch"], "left")
+        stepped = lookup_join(pointers, onward, ["conv_id", "branch"], ["run"])
         if stepped.where(F.col("further").isNotNull()).isEmpty():
             return pointers
         pointers = stepped.select("conv_id", "run", F.coalesce("further", "branch").alias("branch"))

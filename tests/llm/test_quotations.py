@@ -53,6 +53,14 @@ def test_a_random_reply_tree_is_recovered(spark, page_turns):
     assert_rows(link_replies(frame(spark, MESSAGES, rows), page_turns), expected)
 
 
+def test_two_long_dialogues_in_one_conversation_are_told_apart(spark):
+    turns = range(11_000)
+    rows = [(1, turn, "user", f"> point {turn - 2}\npoint {turn}") for turn in turns]
+    # Turn 1 has answered turn 0 first, so turn 2 opens the second dialogue.
+    expected = [(turn, 2 if turn and turn % 2 == 0 else 0) for turn in turns]
+    assert_rows(link_replies(frame(spark, MESSAGES, rows)).select("turn", "branch"), expected)
+
+
 def test_query_keeps_every_message_of_an_odd_table(spark, small_archive, tmp_path):
     given = sorted(stored_rows(small_archive, "conversations", *STORED))
     long_text = "\n".join(prose(line, 5) for line in range(20_000))
