@@ -104,6 +104,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _register(spark: SparkSession) -> None:
+    # Spark looks a Python source up in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -123,3 +124,12 @@ def test_archives_of_other_tools_need_no_index(tmp_path):
     (tmp_path / "plain.warc").write_bytes(record[:-9])
     with pytest.raises(DamagedArchive):
         read(tmp_path / "plain.warc")
+
+
+def test_archives_work_from_any_thread(spark, small_archive):
+    def count_records():
+        return web_archive_records(spark, small_archive).count()
+
+    with ThreadPoolExecutor(1) as pool:
+        found = pool.submit(count_records).result()
+    assert found == len(stored_rows(small_archive, "pages", "page_id"))
