@@ -5,6 +5,8 @@
    share their windows and every copy of an item holds a whole one.
 2. A multi-index over the items' windows returns all fingerprints within a Hamming radius.
 3. Each hit is widened to the item's full length and verified by weighted shingle similarity.
+4. Edits can move a fingerprint beyond any useful radius, and a copy away from the hit's alignment.
+   The exact search of :mod:`epilake.llm.edited_copies` adds those copies, down to the threshold.
 
 Everything is done by built-in functions, and the windows never leave the task that made them.
 """
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm import simhash
+from epilake.llm import edited_copies, simhash
 from epilake.llm.corpus import keyed_texts, text_or_empty, without
 from epilake.llm.expressions import bind, indices
 from epilake.operators.frames import union_all
@@ -31,10 +33,11 @@ class LeakSearch:
     """What counts as a copy of an item, and how it is searched for.
 
     A passage is a copy if its weighted Jaccard similarity to the item reaches ``threshold``, where
-    a shingle weighs as much as it occurs. Verbatim copies are always found, edited ones if a window
-    stays within ``radius`` bits. The index is broadcast in shares of about ``index_rows`` keys, and
-    the corpus is scanned once per share. For a large benchmark, a radius below ``parts`` makes the
-    index 17 times smaller than the defaults do.
+    a shingle weighs as much as it occurs. A passage has the item's length, unless the document
+    begins or ends within it. Copies are found whatever the ``radius``. Fingerprints and anchors are
+    broadcast in shares of about ``index_rows`` keys, and the corpus is scanned once per share. For
+    a large benchmark, a radius below ``parts`` makes the index of fingerprints 17 times smaller
+    than the defaults do.
     """
 
     threshold: float = 0.8
@@ -84,6 +87,14 @@ def _words() -> Column:
 
 def _copies(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = materialize(_items(benchmark, search.shingle_words), "items")
+    texts = keyed_texts(documents).select("row_key", _words().alias("words"))
+    return union_all(
+        find(texts, items, search).select("row_key", "item", "item_id", "first_word", "similarity")
+        for find in (_by_fingerprints, _by_anchors)
+    ).where(F.col("similarity") >= search.threshold)
+
+
+def _by_fingerprints(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     in_use = sorted(row.shape for row in items.select("shape").distinct().collect())
     shapes = [simhash.SHAPES[place] for place in in_use or [-1]]
     targets = materialize(_item_windows(items, shapes), "item-windows")
@@ -91,7 +102,6 @@ def _copies(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> D
     shares = max(1, math.ceil(keys / search.index_rows))
     share = F.pmod(F.xxhash64("item", "offset"), F.lit(shares))
 
-    texts = keyed_texts(documents).select("row_key", _words().alias("words"))
     windows = simhash.window_fingerprints(texts, shapes)
     hits = union_all(_hits(windows, targets.where(share == n), search) for n in range(shares))
     candidates = materialize(hits.distinct(), "leak-candidates")
@@ -99,7 +109,20 @@ def _copies(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> D
     pairs = lookup_join(candidates, items.drop("words"), ["item"], ["row_key"], "inner")
     found = _shingles(F.col("passage"), search.shingle_words)
     similarity = bind(found, lambda shingles: _jaccard(shingles, F.col("shingles")))
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= search.threshold)
+    return pairs.withColumn("similarity", similarity)
+
+
+def _by_anchors(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    size = search.shingle_words
+    anchors = materialize(edited_copies.anchors_of(items, size, search.threshold), "item-anchors")
+    shares = max(1, math.ceil(anchors.count() / search.index_rows))
+    share = F.pmod("key", F.lit(shares))
+    hits = union_all(
+        edited_copies.surroundings(texts, anchors.where(share == n), size) for n in range(shares)
+    )
+    contexts = materialize(hits.distinct(), "leak-contexts")
+    pairs = lookup_join(contexts, items.drop("shingles"), ["item"], ["row_key"], "inner")
+    return edited_copies.closest_passages(pairs, size)
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -148,8 +171,6 @@ def _hits(windows: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFra
 
 def _shingles(words: Column, size: int) -> Column:
     """Each shingle with the number of its occurrence, so that set overlap respects the weights."""
-    starts = indices(F.greatest(F.size(words) - size + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, size), " "))
 
     def numbered(ordered: Column) -> Column:
         return F.transform(
@@ -157,7 +178,7 @@ def _shingles(words: Column, size: int) -> Column:
             lambda shingle, at: F.concat_ws("#", shingle, at - F.array_position(ordered, shingle)),
         )
 
-    return bind(F.sort_array(shingles), numbered)
+    return bind(F.sort_array(edited_copies.shingles_of(words, size)), numbered)
 
 
 def _jaccard(left: Column, right: Column) -> Column:

@@ -135,6 +135,45 @@ def test_recall_on_edited_copies_against_brute_force(spark):
     assert flagged <= copies and len(flagged) >= 0.98 * len(copies)
 
 
+def assert_closest_copies(spark, items, texts, search=LeakSearch()):
+    known = [(words_of(text), shingles_of(words_of(text)).keys()) for _, text in items]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        present = shingles_of(words).keys()
+        scores = [best_similarity(words, item) for item, own in known if present & own]
+        scores = [score for score in scores if score >= search.threshold]
+        expected.append((doc_id, len(scores), max(scores, default=0.0)))
+    assert len(texts) / 4 < sum(count > 0 for _, count, _ in expected) < len(texts)
+    rows = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
+    found = find_contamination(rows, frame(spark, "item_id long, text string", items), search)
+    assert_rows(found.select("doc_id", "n_items", "similarity"), expected)
+
+
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark, large_archive):
+    # The edits and the text around them are made up for the test.
+    items = stored_rows(large_archive, "benchmark", "item_id", "text")
+    chance, texts = random.Random(0), []
+    for words in (words_of(text) for _, text in items):
+        at = chance.randrange(len(words))
+        for edited in (
+            [*words[:at], "other", *words[at + 1 :]],
+            [*words[:at], "other", *words[at:]],
+            words[:at] + words[at + 1 :],
+            words[1 + at // 5 :],
+            words[: -1 - at // 5],
+        ):
+            before, after = (prose(len(texts), chance.choice([0, 0, 3, 70])) for _ in range(2))
+            texts.append([*before.split(), *edited, *after.split()])
+    assert_closest_copies(spark, items, texts)
+
+
+def test_repeated_shingles_count_as_often_as_the_item_has_them(spark):
+    # Texts of two distinct words, made up for the test.
+    items = [(length, prose(length, length, vocabulary=2)) for length in (9, 14, 25, 40)]
+    texts = [prose(100 + length, length, vocabulary=2).split() for length in range(1, 120)]
+    assert_closest_copies(spark, items, texts, LeakSearch(threshold=0.6))
+
+
 def test_probing_is_native_and_short_enough_to_compile(spark, small_archive, monkeypatch, capsys):
     def explained(rows, label):
         assert_no_python(rows)
