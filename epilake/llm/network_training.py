@@ -25,6 +25,10 @@ Batch = tuple[Windows, np.ndarray]
 # The likelihood-ratio statistic that a word's link to the labels needs to count as more than luck.
 _CONVINCING = 16.0
 
+# An untrained network ranks a long text's windows at random, and would memorise the wrong one. For
+# this share of the steps, the seeded embeddings choose the window instead.
+_GUIDED = 0.25
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -60,8 +64,10 @@ def fit_network(
 
     _seed_embeddings(network.weights, map(batch, parts))
     optimiser = _Adam(network.weights, schedule)
-    for part in islice(cycle(parts), schedule.steps):
+    for step, part in enumerate(islice(cycle(parts), schedule.steps)):
         windows, truth = batch(part)
+        if step < _GUIDED * schedule.steps:
+            windows = network.most_telling(windows)
         optimiser.update(network.loss_gradients(_garbled(windows, schedule.dropout, random), truth))
     return network
 

@@ -2,12 +2,14 @@
 
 A word enters as its own vector next to the sum of the vectors of its character n-grams, so that
 unseen spellings still carry a signal. The network reads a text in overlapping windows. Attention
-pools the states of all windows into one summary, so a passage counts wherever it stands.
+pools the states of each window into that window's score, and a text gets the highest of them, so a
+passage counts however much text surrounds it. Training fits that maximum to the labels, which
+pushes down even the most suspicious window of a long clean text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -117,32 +119,28 @@ class TextNetwork:
     weights: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Per text the probability of the label 1. Texts without words all get the same one."""
+        """Per text the highest score of its windows. Texts without words all get the same one."""
         windows = cut_windows(texts, self.shape)
-        vectors, sums, masses = self._word_vectors(windows), [], []
-        for first in range(0, windows.codes.shape[1], _WINDOWS_PER_PASS):
-            part = slice(first, first + _WINDOWS_PER_PASS)
-            states = self._states(_inputs(vectors, windows.codes[:, part]))
-            attention = self._attention(states, windows.shares[:, part])
-            sums.append(np.einsum("tfw,tw->fw", states, attention))
-            masses.append(attention.sum(axis=0))
-        summaries, _ = _pooled(np.hstack(sums), np.hstack(masses), windows.counts)
-        return sigmoid(self._logits(summaries).astype(np.float64))
+        logits = self._window_logits(self._word_vectors(windows), windows)
+        return sigmoid(logits[_highest(logits, windows.counts)].astype(np.float64))
 
     def loss_gradients(self, windows: Windows, labels: np.ndarray) -> Weights:
-        """The gradient of the mean cross-entropy by every weight."""
-        weights, text = self.weights, run_numbers(windows.counts)
-        inputs = _inputs(self._word_vectors(windows), windows.codes)
+        """The gradient of the mean cross-entropy by every weight.
+
+        A text's loss depends only on its highest-scoring window.
+        """
+        weights, vectors = self.weights, self._word_vectors(windows)
+        deciding = _highest(self._window_logits(vectors, windows), windows.counts)
+        codes = windows.codes[:, deciding]
+        inputs = _inputs(vectors, codes)
         tapes: dict[str, Tape] = {direction: [] for direction in _DIRECTIONS}
         states = self._states(inputs, tapes)
-        attention = self._attention(states, windows.shares)
-        sums = np.einsum("tfw,tw->fw", states, attention)
-        summaries, masses = _pooled(sums, attention.sum(axis=0), windows.counts)
-        attention /= masses[text]
+        attention = self._attention(states, windows.shares[:, deciding])
+        summaries = np.einsum("tfw,tw->fw", states, attention)
 
         errors = ((sigmoid(self._logits(summaries)) - labels) / len(labels)).astype(states.dtype)
-        pull = attention * errors[text]
-        by_score = pull * (weights["output"] @ states - (weights["output"] @ summaries)[text])
+        pull = attention * errors
+        by_score = pull * (weights["output"] @ states - weights["output"] @ summaries)
         found = {
             "output": summaries @ errors,
             "output_bias": errors.sum(keepdims=True),
@@ -158,7 +156,23 @@ class TextNetwork:
             found[f"{name}_input"] = (by_drive @ inputs[order].transpose(0, 2, 1)).sum(axis=0)
             found[f"{name}_bias"] = by_drive.sum(axis=(0, 2))[:, None]
             by_inputs += (weights[f"{name}_input"].T @ by_drive)[order]
-        return found | self._embedding_gradients(windows, by_inputs)
+        return found | self._embedding_gradients(windows, codes, by_inputs)
+
+    def most_telling(self, windows: Windows) -> Windows:
+        """Of each text, only the window whose embeddings lean furthest along their first axis."""
+        leaning = self._word_vectors(windows)[:: self.shape.vector_size].sum(axis=0).clip(min=0)
+        kept = _highest(leaning[windows.codes].sum(axis=0), windows.counts)
+        codes, shares = windows.codes[:, kept], windows.shares[:, kept]
+        return replace(windows, codes=codes, shares=shares, counts=np.ones_like(windows.counts))
+
+    def _window_logits(self, vectors: np.ndarray, windows: Windows) -> np.ndarray:
+        logits = []
+        for first in range(0, windows.codes.shape[1], _WINDOWS_PER_PASS):
+            part = slice(first, first + _WINDOWS_PER_PASS)
+            states = self._states(_inputs(vectors, windows.codes[:, part]))
+            attention = self._attention(states, windows.shares[:, part])
+            logits.append(self._logits(np.einsum("tfw,tw->fw", states, attention)))
+        return np.concatenate(logits)
 
     def _word_vectors(self, windows: Windows) -> np.ndarray:
         """A column per distinct word, and one of zeros for padding."""
@@ -167,9 +181,11 @@ class TextNetwork:
         spelled = _sum_by(windows.gram_owners, grams, len(windows.word_rows))
         return np.pad(np.vstack([own, spelled]), ((0, 0), (0, 1)))
 
-    def _embedding_gradients(self, windows: Windows, by_inputs: np.ndarray) -> Weights:
+    def _embedding_gradients(
+        self, windows: Windows, codes: np.ndarray, by_inputs: np.ndarray
+    ) -> Weights:
         by_place = by_inputs.transpose(1, 0, 2).reshape(by_inputs.shape[1], -1)
-        by_word = _sum_by(windows.codes.ravel(), by_place, len(windows.word_rows) + 1)
+        by_word = _sum_by(codes.ravel(), by_place, len(windows.word_rows) + 1)
         own, spelled = np.vsplit(by_word[:, :-1], 2)
         rows = 1 << self.shape.hash_bits
         return {
@@ -186,8 +202,10 @@ class TextNetwork:
         return np.concatenate(halves, axis=1)
 
     def _attention(self, states: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Weights that add up to 1 over the words of each window. Padding gets none."""
         scores = np.clip(self.weights["attention"] @ states, -_MOST_ATTENTION, _MOST_ATTENTION)
-        return shares * np.exp(scores)
+        masses = (shares > 0) * np.exp(scores)
+        return masses / np.maximum(masses.sum(axis=0), 1e-30)
 
     def _logits(self, summaries: np.ndarray) -> np.ndarray:
         return self.weights["output"] @ summaries + self.weights["output_bias"]
@@ -197,13 +215,9 @@ def _inputs(vectors: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.take(vectors, codes, axis=1).transpose(1, 0, 2))
 
 
-def _pooled(
-    sums: np.ndarray, masses: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the mean state under the attention of all its windows, and that attention's sum."""
-    firsts = bounds_of(counts)[:-1]
-    masses = np.maximum(np.add.reduceat(masses, firsts), 1e-30)
-    return np.add.reduceat(sums, firsts, axis=1) / masses, masses
+def _highest(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text the number of its window with the highest logit."""
+    return np.lexsort((-logits, run_numbers(counts)))[bounds_of(counts)[:-1]]
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -32,16 +32,21 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     sample_documents: int = 12_000,
-    sample_text_bytes: int = 6_000,
+    sample_text_bytes: int | None = None,
     shape: Architecture = Architecture(),
     schedule: Schedule = Schedule(),
 ) -> TextNetwork:
     """Fit a network to ``labels``, which has ``doc_id`` and ``toxic``, 0 or 1.
 
-    The sample is the ``sample_documents`` labelled ids with the smallest hashes, less the texts of
-    more than ``sample_text_bytes``. Rows with a null id or label are left out. Equal texts count
-    once, as toxic if any of their labels says so. Without examples nothing scores as toxic.
+    The sample is the ``sample_documents`` labelled ids with the smallest hashes. Their texts are
+    collected whole, since long clean ones teach the network how high a window may score by chance.
+    If they would not fit in memory, ``sample_text_bytes`` leaves out the longer ones. Rows with a
+    null id or label are left out. Equal texts count once, as toxic if any of their labels says so.
+    Without examples nothing scores as toxic.
     """
+    texts = keyed_texts(documents)
+    if sample_text_bytes is not None:
+        texts = texts.where(F.octet_length("text") <= sample_text_bytes)
     verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -50,9 +55,7 @@ def train_toxicity(
         .limit(sample_documents)
     )
     sample = (
-        keyed_texts(documents)
-        .where(F.octet_length("text") <= sample_text_bytes)
-        .join(F.broadcast(verdicts), "doc_id")
+        texts.join(F.broadcast(verdicts), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("text"))

@@ -67,6 +67,24 @@ def test_a_passage_at_the_end_of_a_long_text_counts(network):
     assert clean < 0.5 < rude
 
 
+def test_one_passage_is_not_diluted_by_the_text_around_it(network):
+    # The lengths are multiples of the stride, so the passage always fills the same window.
+    passage = f"{prose(999, 23)} zyxoid zyxwit {prose(998, 23)}"
+    around = [prose(1000, length) for length in (0, 200, 2_000, 400_000)]
+    scores = network.score(pa.array([f"{text} {passage} {text}" for text in around]))
+    odds = scores / (1 - scores)
+    assert odds[0] > 1 and odds.min() >= 0.99 * odds[0]
+    assert network.score(pa.array(around)).max() < 0.5
+
+
+def test_training_learns_from_long_texts(spark):
+    rows = [(number, f"{prose(2_000 + number, 800)} {example(number)}") for number in range(80)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 4 == 0)) for n, _ in rows])
+    trained = train_toxicity(documents(spark, rows), labels)
+    clean, rude = trained.score(pa.array([f"{prose(999, 800)} {example(n)}" for n in (101, 100)]))
+    assert clean < 0.5 < rude
+
+
 def test_a_score_does_not_depend_on_its_neighbours(network):
     texts = [example(number) for number in range(6)] + [""]
     alone = [network.score(pa.array([text]))[0] for text in texts]
