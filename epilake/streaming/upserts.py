@@ -23,6 +23,7 @@ from epilake.storage.merging import load_or_merge
 from epilake.storage.partitioning import BY_MONTH, by_month
 from epilake.storage.table import Table
 from epilake.streaming.runner import start
+from epilake.tuning import table_settings
 
 _PER_WEEK = MergeRule(("location_key", "week_start"))
 _WEEKLY_SUMS = {"confirmed": "new_confirmed", "deceased": "new_deceased"}
@@ -64,7 +65,9 @@ def maintain_silver(
             upsert_lines(lake, feed, own, label)
             return bronze_table(lake, feed).read()
 
-        with cached(batch):
+        # Each feed caches its own typed lines. A cache of the whole batch would pad every line to
+        # the columns of all feeds, and be many times the size of the files that it came from.
+        with table_settings(batch.sparkSession):
             bronze = dict(zip(DATED_FEEDS, run_together(lake.spark, upsert, DATED_FEEDS)))
             refresh_silver(silver_table(lake), bronze, batch.where(has_key()))
 
