@@ -63,6 +63,16 @@ def test_merge_does_not_read_partitions_that_it_does_not_name(table, rows):
     assert merge_into(table, rows(("A", FEB, 9)), RULE).changed == 1
 
 
+def test_listed_keys_name_the_partitions_and_must_cover_the_batch(table, rows):
+    batch, january = rows(("A", FEB, 9)), data_files(table, f"date={JAN}")
+    with pytest.raises(ValueError, match="changed between two reads"):
+        merge_into(table, batch, RULE, keys=rows(STORED[0]))
+    assert_rows(table.read(), STORED)
+    assert load_or_merge(table, batch, RULE, keys=rows(*STORED)).changed == 1
+    assert january <= data_files(table)
+    assert_rows(table.read(), [("A", JAN, 1), ("A", FEB, 9), ("B", FEB, 3)])
+
+
 def test_an_empty_batch_changes_nothing(table, rows):
     before = data_files(table)
     outcome = merge_into(table, rows(), RULE)
