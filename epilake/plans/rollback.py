@@ -15,7 +15,7 @@ from epilake.feeds import DATED_FEEDS, DAY_KEY, SILVER_MEASURES, Feed
 from epilake.operators.cleaning import clean
 from epilake.operators.frames import union_all
 from epilake.operators.merge import ACTION, CHANGED, DELETED, MergeRule, Repeats
-from epilake.operators.skew import lookup_join
+from epilake.operators.sieve import sieved
 from epilake.plans.bronze import LOAD_RULES, PER_DAY, bronze_table, collapse, store_lines
 from epilake.plans.silver import bronze_names, build_silver, export_silver, silver_table, wide_rows
 from epilake.plans.validation import not_withdrawn, withdrawals_table
@@ -54,16 +54,18 @@ def withdraw_delivery(
             sent = clean(lines[feed], feed)
             named = sent.where(F.col("delivery") == delivery).select(*DAY_KEY).distinct()
             keys = materialize(named, "withdrawn-keys")
-            others = lookup_join(not_withdrawn(lake, sent), keys, DAY_KEY, ["line_id"], "left_semi")
+            others = sieved(not_withdrawn(lake, sent), keys)
             outcome = _restore(bronze_table(lake, feed), keys, collapse(others, feed, rules[feed]))
             figures.update(updated=outcome.changed, deleted=outcome.deleted)
         return keys
 
     keys = union_all(run_together(lake.spark, restore_bronze, DATED_FEEDS)).distinct()
+    keys = materialize(keys, "withdrawn-keys")
     silver = silver or silver_table(lake)
     with log.job("withdraw_silver") as figures:
         bronze = {feed: bronze_table(lake, feed).read_partitions_of(keys) for feed in DATED_FEEDS}
-        outcome = _restore(silver, keys, wide_rows(bronze), keep_actions)
+        rebuilt = wide_rows({feed: sieved(rows, keys) for feed, rows in bronze.items()})
+        outcome = _restore(silver, keys, rebuilt, keep_actions)
         figures.update(updated=outcome.changed, deleted=outcome.deleted)
     export_silver(silver, sink, log)
     return outcome
@@ -89,11 +91,12 @@ def delivery_rollback(spark: SparkSession, data_dir: str, delivery: int = 5) ->
     outcome = withdraw_delivery(lake, lines, delivery, sink, log, rules=rules, keep_actions=True)
     change = F.when(F.col(ACTION) == DELETED, "deleted").otherwise("restored").alias("change_type")
     affected = outcome.actions.where(F.col(ACTION).isin(CHANGED, DELETED)).select(*DAY_KEY, change)
-    stored = affected.join(silver.read(), list(DAY_KEY), "left")
+    candidates = sieved(silver.read_partitions_of(affected), affected.select(*DAY_KEY))
+    stored = affected.join(candidates, list(DAY_KEY), "left")
     return stored.select(*DAY_KEY, "change_type", *SILVER_MEASURES)
 
 
 def _restore(table: Table, keys: DataFrame, rows: DataFrame, keep_actions: bool = False) -> Outcome:
     """Give each of the keys its row from ``rows``, and delete it if there is none."""
     batch = keys.join(rows.withColumn("survives", F.lit(True)), list(DAY_KEY), "left")
-    return merge_into(table, batch, _RESTORE, Repeats.ABSENT, keep_actions)
+    return merge_into(table, batch, _RESTORE, Repeats.ABSENT, keep_actions, keys)
