@@ -25,6 +25,7 @@ from epilake.sources.archive import read_current, read_line_keys
 from epilake.sources.deliveries import ALL_DELIVERIES, HISTORY, Deliveries
 from epilake.storage.lakehouse import Lakehouse
 from epilake.storage.merging import Outcome
+from epilake.storage.partitioning import BY_DATE
 from epilake.storage.run_log import RunLog
 from epilake.storage.sink import Sink
 from epilake.storage.table import Table
@@ -52,9 +53,11 @@ def silver_wide_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if outcome.actions is None:
         return silver.read().withColumn("change_type", F.lit(INSERTED))
     changes = outcome.actions.where(F.col(ACTION).isin(INSERTED, CHANGED)).select(*DAY_KEY, ACTION)
+    stored, has_changes = silver.read(), BY_DATE.among(BY_DATE.values_in(changes))
     return (
-        silver.read()
+        stored.where(has_changes)
         .join(changes, list(DAY_KEY), "left")
+        .unionByName(stored.where(~has_changes), allowMissingColumns=True)
         .withColumn("change_type", F.coalesce(ACTION, F.lit(SAME)))
         .drop(ACTION)
     )

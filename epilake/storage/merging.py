@@ -110,7 +110,8 @@ def merge_into(
     with new_staging(table) as staging, _naming_ambiguous_keys(), table_settings(table.spark):
         if keep_actions:
             merged = materialize(merged, "row-actions")
-        counts, differing = _stage(table, merged, named, staging)
+        stage = _stage_differing if keep_actions else _stage
+        counts, differing = stage(table, merged, named, staging)
 
     if differing:
         has_rows = {v: staging.holds(table.partitioning.folder_name(v)) for v in sorted(differing)}
@@ -200,6 +201,17 @@ def _stage(
     return counts, differing
 
 
+def _stage_differing(
+    table: Table, merged: DataFrame, named: Sequence[Value], staging: Folder
+) -> tuple[dict[str, int], list[Value]]:
+    """:func:`_stage` for stored rows, whose actions tell beforehand which partitions to write."""
+    layout, action = table.partitioning, F.col(ACTION)
+    counts, differing = dict.fromkeys(_DIFFERENCES, 0), []
+    if values := layout.values_in(merged.where(action.isin(*_DIFFERENCES))):
+        counts, differing = _stage(table, merged.where(layout.among(values)), named, staging)
+    return counts | {SAME: merged.where(action == SAME).count()}, differing
+
+
 def _publish(table: Table, staging: Folder) -> None:
     """A merge has staged partitions and a plan for them; a compaction has staged plain rows."""
     if not staging.holds(_PLAN):

@@ -141,6 +141,17 @@ def test_a_merge_writes_once_and_keeps_what_it_replaces(spark, table, rows, monk
     assert_rows(spark.read.parquet(str(kept)).select(*COLUMNS), STORED[1:])
 
 
+def test_a_merge_that_keeps_its_actions_stages_only_what_differs(table, rows, monkeypatch):
+    append, staged = Table.append, []
+    monkeypatch.setattr(Table, "append", lambda *given: staged.append(append(*given)))
+    for expected in ((1, 1), (0, 2)):
+        outcome = merge_into(table, rows(("A", JAN, 1), ("A", FEB, 9)), RULE, keep_actions=True)
+        assert (outcome.changed, outcome.same) == expected
+        assert outcome.actions.count() == len(STORED)
+    assert staged == [2]
+    assert_rows(table.read(), [("A", JAN, 1), ("A", FEB, 9), ("B", FEB, 3)])
+
+
 def test_a_table_can_do_without_replaced_partitions(spark, lake, rows):
     table = replace(lake, keep_replaced=False).table("panel", COLUMNS, BY_DATE)
     for batch in (STORED, [("A", FEB, 9), ("A", None, 4)]):
