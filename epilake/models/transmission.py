@@ -28,7 +28,7 @@ from epilake.feeds import DAY_KEY, EPIDEMIOLOGY, HOSPITALIZATIONS, VACCINATIONS
 from epilake.functions.values import clipped, ratio
 from epilake.operators.frames import total
 from epilake.operators.joins import left_join_all
-from epilake.sources.archive import read_current, read_populations
+from epilake.sources.archive import read_current, read_lines, read_populations
 
 _SIGNALS = {
     "cases": "new_confirmed",
@@ -38,6 +38,10 @@ _SIGNALS = {
 _CASES_SO_FAR = "cumulative_confirmed"
 _VACCINATED = "cumulative_persons_fully_vaccinated"
 
+# A day takes some 20 bytes in a shuffle, but about a thousand in the sorts behind the windows. So
+# tasks that are sized by their shuffled bytes get far too many.
+DAYS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Assumptions:
@@ -69,16 +73,23 @@ class Assumptions:
 
 
 def fit_transmission(
-    days: DataFrame, populations: DataFrame, assumed: Assumptions = Assumptions()
+    days: DataFrame,
+    populations: DataFrame,
+    assumed: Assumptions = Assumptions(),
+    most_days: int | None = None,
 ) -> DataFrame:
     """Per location and week, the reproduction number with its credible interval.
 
     ``days`` has one row per location and date, as silver does. Every week with a count of zero or
     more gets a row. Its ``basis`` is daily, weekly or prior: the finest evidence that it had.
     ``cases``, ``admissions`` and ``deaths`` are the week's counts. The two columns on immunity are
-    null where the population is unknown.
+    null where the population is unknown. ``most_days`` is an upper bound on the rows of ``days``,
+    which are counted otherwise. It only sets the number of tasks.
     """
-    evidence = _weekly_evidence(_pressures(days, assumed), assumed)
+    tasks = math.ceil((days.count() if most_days is None else most_days) / DAYS_PER_TASK)
+    tasks = max(tasks, days.sparkSession.sparkContext.defaultParallelism)
+    by_location = days.repartition(tasks, "location_key")
+    evidence = _weekly_evidence(_pressures(by_location, assumed), assumed)
     prior_rate = assumed.prior_mean / assumed.prior_deviation**2
     weeks = evidence.groupBy("location_key", "week_start").agg(
         (assumed.prior_mean * prior_rate + total("shape")).alias("shape"),
@@ -109,7 +120,9 @@ def transmission_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_current(spark, data_dir, feed, [name for name in measures if name in feed.measures])
         for feed in (EPIDEMIOLOGY, HOSPITALIZATIONS, VACCINATIONS)
     )
-    return fit_transmission(left_join_all(base, others, DAY_KEY), read_populations(spark, data_dir))
+    days = left_join_all(base, others, DAY_KEY)
+    lines = read_lines(spark, data_dir, EPIDEMIOLOGY).count()
+    return fit_transmission(days, read_populations(spark, data_dir), most_days=lines)
 
 
 def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
@@ -121,11 +134,8 @@ def _pressures(days: DataFrame, assumed: Assumptions) -> DataFrame:
     signals = ", ".join(
         f"'{name}', {delay}, {daily}" for (name, daily), delay in zip(_SIGNALS.items(), delays)
     )
-    counts = (
-        days.repartition("location_key")
-        .selectExpr("*", f"stack({len(_SIGNALS)}, {signals}) AS (signal, delay, observed)")
-        .where("observed >= 0")
-    )
+    stacked = f"stack({len(_SIGNALS)}, {signals}) AS (signal, delay, observed)"
+    counts = days.selectExpr("*", stacked).where("observed >= 0")
 
     # Days may be missing, so each earlier row finds its weight by its distance in days.
     weights = f"array({', '.join(f'{weight}D' for weight in assumed.generation_weights())})"

@@ -6,9 +6,10 @@ import pytest
 
 from epilake.analytics.incidence import rolling_incidence, weekly_hotspots
 from epilake.feeds import DATED_FEEDS, EPIDEMIOLOGY
+from epilake.models import transmission
 from epilake.plans.silver import wide_rows
 from epilake.reports import REPORTS
-from epilake.sources.archive import read_current
+from epilake.sources.archive import read_current, read_lines
 from epilake.sources.deliveries import UPDATES
 from tests.support import settings
 
@@ -67,6 +68,13 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, empty_archive, plan_of):
     assert steps[steps.index("Exchange") + 1] == "WindowGroupLimit"
 
 
+def test_the_transmission_fit_gets_tasks_by_its_rows(spark, awkward_archive, plan_of, monkeypatch):
+    monkeypatch.setattr(transmission, "DAYS_PER_TASK", 1)
+    lines = read_lines(spark, awkward_archive, EPIDEMIOLOGY).count()
+    plan = plan_of(transmission.transmission_model_fit(spark, awkward_archive))
+    assert re.search(rf"\(location_key#\d+, {lines}\), REPARTITION_BY_NUM", plan)
+
+
 @pytest.mark.parametrize("name", MOST_SHUFFLES)
 def test_report_stays_parallel_and_within_its_shuffles(spark, empty_archive, plan_of, name):
     plan = plan_of(REPORTS[name](spark, empty_archive))
