@@ -13,6 +13,7 @@ from epilake.feeds import DATED_FEEDS, DAY_KEY, DEMOGRAPHICS, HEALTH, SILVER_MEA
 from epilake.operators.cleaning import has_key
 from epilake.operators.frames import control_totals
 from epilake.operators.merge import ACTION, CHANGED, INSERTED, SAME
+from epilake.operators.sieve import sieved
 from epilake.plans.silver import (
     build_silver,
     refresh_silver,
@@ -20,7 +21,7 @@ from epilake.plans.silver import (
     wide_rows,
     with_location_profile,
 )
-from epilake.session import scratch_folder
+from epilake.session import materialize, scratch_folder
 from epilake.sources.archive import read_current, read_line_keys
 from epilake.sources.deliveries import ALL_DELIVERIES, HISTORY, Deliveries
 from epilake.storage.lakehouse import Lakehouse
@@ -75,8 +76,9 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _build(lake, silver, _bronze_rows(spark, data_dir, Deliveries(last=latest - 1)))
 
     keys = lines.where((F.col("delivery") == latest) & has_key()).select(*DAY_KEY).distinct()
+    keys = materialize(keys, "refreshed-keys")
     refresh_silver(silver, _bronze_rows(spark, data_dir), keys)
-    return silver.read_partitions_of(keys).join(keys, list(DAY_KEY), "left_semi")
+    return sieved(silver.read_partitions_of(keys), keys).join(keys, list(DAY_KEY), "left_semi")
 
 
 def silver_warehouse_export(
