@@ -41,7 +41,9 @@ def decimal(name: str) -> Column:
 
 def integer(name: str) -> Column:
     """The text of a column that is declared as bigint, of any size, with or without ``.0``."""
-    return F.expr(rf"try_cast(regexp_replace({quoted(name)}, r'[.]0\z', '') AS BIGINT)")
+    text = quoted(name)
+    whole_part = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    return F.expr(f"try_cast({whole_part} AS BIGINT)")
 
 
 def finite(name: str) -> Column:

@@ -3,8 +3,8 @@
 import math
 import sys
 
-from epilake.functions.values import finite
-from tests.support import frame
+from epilake.functions.values import finite, integer
+from tests.support import assert_rows, frame
 
 
 def test_finite_keeps_every_finite_double_bit_for_bit(spark):
@@ -19,3 +19,13 @@ def test_finite_keeps_every_finite_double_bit_for_bit(spark):
 def test_finite_parses_its_text_once(spark, capsys):
     spark.range(1).selectExpr("string(id) AS text").select(finite("text")).explain("codegen")
     assert capsys.readouterr().out.count("Double.valueOf(") == 1
+
+
+def test_integer_drops_one_trailing_zero_without_a_regular_expression(spark, capsys):
+    # Made-up spellings, most of them damaged on purpose.
+    expected = {"12": 12, "-12.0": -12} | dict.fromkeys(["12.00", "1.0.0", ".0", "1.0\n", "", None])
+    rows = frame(spark, "text string", [(text,) for text in expected]).coalesce(1)
+    parsed = rows.select("text", integer("text"))
+    assert_rows(parsed, list(expected.items()))
+    parsed.explain()
+    assert "regexp" not in capsys.readouterr().out
